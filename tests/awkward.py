@@ -37,6 +37,15 @@ LOOKUPS = (
     "laudos_achados_tipos"
 ).split()
 
+# What the rows with the hot id 1 hold, so that no extract drops them and their many children.
+SOUND_VALUES = {
+    **dict.fromkeys(["cd_sala", "cd_medico", "cd_paciente", "cd_atendimento", "nr_controle"], 1),
+    **dict.fromkeys(["cd_procedimento", "cd_plano", "cd_fornecedor", "cd_conta"], 1),
+    "cd_empresa": 3,
+    "dt_data": date(2022, 5, 30),
+    "dt_hora": "00:30:00",
+}
+
 
 class _Maker(random.Random):
     def maybe(self, values, null_share=0.08):
@@ -59,6 +68,8 @@ class _Maker(random.Random):
             for run in RUNS:
                 if self.random() < 0.4:
                     values = values | dict(self.sample(list(make().items()), 2))
+                if number == 1:
+                    values = {name: SOUND_VALUES.get(name, value) for name, value in values.items()}
                 if number == 1 or self.random() < 0.9:
                     yield {key: number, "run_no": run, **fixed, **values}
 

@@ -14,6 +14,7 @@ from wardhouse.functions.coercion import strict_flag, strict_integer, strict_tim
 from wardhouse.functions.text import names_where
 from wardhouse.operators.merge import keep_first
 from wardhouse.operators.nested import absent_keys, as_record, child_items, parse_json_pages
+from wardhouse.operators.sizing import on_all_cores
 from wardhouse.sources import Landing, Sources
 from wardhouse.sources.schemas import (
     CUSTOM_FIELD_KEYS,
@@ -55,10 +56,9 @@ def _judge(item: Column, record: Column, required: Iterable[str], id_key: str) -
     return F.when(is_rejected, _reject(reason, absent, F.to_json(item)))
 
 
-def _custom_field(element: Column) -> Column:
-    record = as_record(element)
+def _custom_field(element: Column, record: Column) -> Column:
     reject = _judge(element, record, CUSTOM_FIELD_KEYS, "id")
-    return F.struct(record.alias("record"), reject.alias("reject"))
+    return F.struct(*(record[key].alias(key) for key in CUSTOM_FIELD_KEYS), reject.alias("reject"))
 
 
 def page_items(pages: DataFrame) -> DataFrame:
@@ -70,17 +70,18 @@ def page_items(pages: DataFrame) -> DataFrame:
     is_unusable = F.col("items").isNull()
     bad_page = _reject(F.lit("bad_page"), F.lit(None).cast("string"), F.col("body"))
     item, record = F.col("item"), F.col("record")
+    fields = F.zip_with("elements", F.transform("elements", as_record), _custom_field)
     return (
-        parse_json_pages(pages, PAGE_ITEMS_KEY, PAGE_TOTAL_KEY)
+        parse_json_pages(on_all_cores(pages, "fetch_id"), PAGE_ITEMS_KEY, PAGE_TOTAL_KEY)
         .select(*PAGE, "items", F.when(is_unusable, bad_page).alias("reject"))
         .select(*PAGE, "reject", F.posexplode_outer("items").alias("item_pos", "item"))
         .where(F.col("item_pos").isNotNull() | F.col("reject").isNotNull())
-        .withColumn("record", as_record(item))
+        .withColumns({"record": as_record(item), "elements": child_items(item, CUSTOM_FIELDS_KEY)})
         .select(
             *PAGE,
             "item_pos",
             *(f"record.{key}" for key in TICKET_KEYS),
-            F.transform(child_items(item, CUSTOM_FIELDS_KEY), _custom_field).alias("fields"),
+            fields.alias("fields"),
             F.coalesce("reject", _judge(item, record, TICKET_KEYS, "idchamado")).alias("reject"),
         )
     )
@@ -108,7 +109,7 @@ def extract_custom_fields(items: DataFrame) -> DataFrame:
         accepted(items)
         .select("*", F.posexplode("fields").alias("field_pos", "field"))
         .where(F.col("field.reject").isNull())
-        .select("idchamado", *(f"field.record.{key}" for key in CUSTOM_FIELD_KEYS), *order)
+        .select("idchamado", *(f"field.{key}" for key in CUSTOM_FIELD_KEYS), *order)
     )
     return keep_first(fields, CUSTOM_FIELDS.keys, order).drop(*order)
 

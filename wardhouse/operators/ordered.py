@@ -162,4 +162,5 @@ def _with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
         further = F.col("_slice") + 2**power
         is_reached = F.get("_cuts", further - 1) <= F.col("_position")
         placed = placed.withColumn("_slice", F.when(is_reached, further).otherwise(F.col("_slice")))
-    return placed.drop("_cuts", "_position")
+    # No filter is pushed below a generator. Pushed through the steps, it would triple at each.
+    return placed.drop("_cuts", "_position").withColumn("_slice", F.explode(F.array("_slice")))

@@ -36,6 +36,13 @@ def reusable(rows: DataFrame, purpose: str) -> DataFrame:
     return rows if is_small(rows) else materialize(rows, purpose)
 
 
+def on_all_cores(rows: DataFrame, key: str) -> DataFrame:
+    """Spread a small input, which Spark would read in one or two tasks, before costly work."""
+    if not is_small(rows):
+        return rows
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The session's shuffle width.
 

@@ -21,7 +21,11 @@ from wardhouse.sources.schemas import SCHEMAS
 Landing = str | Mapping[str, DataFrame]
 
 # Lookups are broadcast while their files are within this size, and shuffled beyond it.
-LOOKUP_BROADCAST_BYTES = 32 * 1024 * 1024
+LOOKUP_BYTES = 32 * 1024 * 1024
+
+
+def table_path(landing: str, name: str) -> str:
+    return f"{landing}/{name}.parquet"
 
 
 class Site(NamedTuple):
@@ -83,18 +87,20 @@ class Sources:
     def _open(self, name: str) -> DataFrame:
         if name in self._stand_ins:
             return self._stand_ins[name]
-        if isinstance(self.landing, Mapping):
-            return self.landing[name]
         if name not in self._opened:
-            path = f"{self.landing}/{name}.parquet"
-            self._opened[name] = self.spark.read.schema(SCHEMAS[name]).parquet(path)
+            if isinstance(self.landing, Mapping):
+                rows = self.landing[name]
+            else:
+                rows = self.spark.read.schema(SCHEMAS[name]).parquet(table_path(self.landing, name))
+            is_lookup = name in ("cadastros", "medicos")
+            self._opened[name] = broadcast_within(rows, LOOKUP_BYTES) if is_lookup else rows
         return self._opened[name]
 
     def stream(self, name: str) -> DataFrame:
         """One source table as a stream of the files that land in it."""
         if isinstance(self.landing, Mapping):
             return self.landing[name]
-        path = f"{self.landing}/{name}.parquet"
+        path = table_path(self.landing, name)
         if not Folder(self.spark, path).exists():
             # A stream takes a folder or a pattern. Braces make a pattern of a single file's name.
             path = f"{self.landing}/{{{name}.parquet}}"
@@ -116,7 +122,7 @@ class Sources:
         """A table without the source databases that have no site, to spare them a shuffle."""
         if self.databases is not None:
             return self.table(name)
-        register = broadcast_within(self.table("site_registry"), LOOKUP_BROADCAST_BYTES)
+        register = broadcast_within(self.table("site_registry"), LOOKUP_BYTES)
         return self.table(name).join(register, "source_db", "left_semi")
 
     def lookup(
@@ -134,18 +140,18 @@ class Sources:
         names = {"cd_item": key, "ds_item": label, "cd_pai": parent, "sn_despesa": is_expense}
         wanted = (f"{column} AS {alias}" for column, alias in names.items() if alias)
         rows = self.table("cadastros").where(F.col("ds_tabela") == name)
-        return _dimension(rows.selectExpr("source_db", *wanted), key)
+        return Dimension(rows.selectExpr("source_db", *wanted), ["source_db", key])
 
     def doctors(self, key: str, **wanted: str) -> Dimension:
         """The doctors in one role, to be joined on the fact column `key`.
 
         Each keyword names a column to add. Its value is a doctor's column or `licence`.
         """
-        rows = self.table("medicos").withColumn(
-            "licence", licence_id(F.col("ds_crm_nr"), F.col("ds_crm_uf"))
-        )
+        rows = self.table("medicos")
+        if "licence" in wanted.values():
+            rows = rows.withColumn("licence", licence_id(F.col("ds_crm_nr"), F.col("ds_crm_uf")))
         renamed = (f"{column} AS {alias}" for alias, column in {key: "cd_medico", **wanted}.items())
-        return _dimension(rows.selectExpr("source_db", *renamed), key)
+        return Dimension(rows.selectExpr("source_db", *renamed), ["source_db", key])
 
     def site_of_room(self) -> Dimension:
         """The warehouse id, as `cd_empresa`, of each room whose company exists and is a site."""
@@ -157,8 +163,4 @@ class Sources:
             .join(rooms, companies.on)
             .select("source_db", "cd_sala", F.col("warehouse_id").alias("cd_empresa"))
         )
-        return _dimension(rows, "cd_sala")
-
-
-def _dimension(rows: DataFrame, key: str) -> Dimension:
-    return Dimension(broadcast_within(rows, LOOKUP_BROADCAST_BYTES), ["source_db", key])
+        return Dimension(broadcast_within(rows, LOOKUP_BYTES), ["source_db", "cd_sala"])

@@ -7,7 +7,7 @@ yet. Calling its `publish` makes the change visible.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Literal
 
@@ -113,7 +113,7 @@ def fold_rows(table: Table, rows: DataFrame, reduce: Callable[[DataFrame], DataF
     `reduce` turns rows with the table's columns into one per key. It is applied to the new rows,
     and again to them and the stored ones, so it must not matter how its input was grouped before.
     """
-    load = _stage(table, reduce(table.spec.conform(rows)))
+    load = _stage(table, reduce(table.spec.conform(rows)), check_keys=False)
     shared = _shared(load)
     if not shared:
         return load
@@ -121,28 +121,28 @@ def fold_rows(table: Table, rows: DataFrame, reduce: Callable[[DataFrame], DataF
     return _changing(load, table.stage(reduce(together)))
 
 
-def _stage(table: Table, rows: DataFrame) -> Load:
+def _stage(table: Table, rows: DataFrame, check_keys: bool = True) -> Load:
     """Compute the extract once, count it and check its keys.
 
     The load returned replaces exactly the partitions in which the extract has rows.
     """
-    before = table.version()
+    before, keys = table.version(), table.spec.keys if check_keys else ()
     extract = table.stage(rows)
-    extracted, is_unique = _count(table, extract)
+    extracted, is_unique = _count(table, extract, keys)
     if not is_unique:
         extract = table.stage(table.rows_in(extract).distinct())
-        extracted, is_unique = _count(table, extract)
+        extracted, is_unique = _count(table, extract, keys)
     if not is_unique:
-        raise DuplicateKeyError(f"{table.spec.name}: {table.spec.keys} must be unique and not null")
+        raise DuplicateKeyError(f"{table.spec.name}: {keys} must be unique and not null")
     filled = {part: extract[part] for part in extracted}
     return Load(table, before, filled, extracted, changes=filled)
 
 
-def _count(table: Table, staged: Partitions) -> tuple[dict[int, int], bool]:
-    """The rows per partition, and whether each has a key of its own."""
-    spec = table.spec
-    keys = F.count_distinct(*spec.keys) if spec.keys else F.count("*")
-    counts = sorted(table.rows_in(staged).groupBy(spec.partition()).agg(F.count("*"), keys).collect())
+def _count(table: Table, staged: Partitions, keys: Sequence[str]) -> tuple[dict[int, int], bool]:
+    """The rows per partition, and whether each row has a key of its own."""
+    distinct_keys = F.count_distinct(*keys) if keys else F.count("*")
+    partitions = table.rows_in(staged).groupBy(table.spec.partition())
+    counts = sorted(partitions.agg(F.count("*"), distinct_keys).collect())
     return {part: rows for part, rows, _ in counts}, all(rows == own for _, rows, own in counts)
 
 

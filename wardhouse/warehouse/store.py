@@ -24,13 +24,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardhouse.files import Folder
-from wardhouse.operators.sizing import is_small
+from wardhouse.operators.sizing import is_small, on_all_cores
 from wardhouse.scratch import scratch_path
 
 # For each partition that has rows, its folders relative to the table.
 Partitions = Mapping[int, tuple[str, ...]]
 
 WHOLE_TABLE = 0
+WRITERS_PER_PARTITION = 8
 
 _publishing = threading.Lock()
 
@@ -124,7 +125,7 @@ class Table:
             rows.write.parquet(f"{folder}/part={WHOLE_TABLE}")
         else:
             rows = rows.withColumn("part", self.spec.partition())
-            _grouped_for_writing(rows).write.partitionBy("part").parquet(folder)
+            _grouped_for_writing(rows, self.spec.keys).write.partitionBy("part").parquet(folder)
         written = (name for name in Folder(self.spark, folder).names() if name.startswith("part="))
         return {int(name.removeprefix("part=")): (f"{batch}/{name}",) for name in written}
 
@@ -165,15 +166,16 @@ class Table:
         ]
 
 
-def _grouped_for_writing(rows: DataFrame) -> DataFrame:
+def _grouped_for_writing(rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """Bring each partition's rows together, so that it gets a few full files and not many scraps.
 
-    Rebalancing spreads a large partition over many tasks, but would leave all the files of a
-    small load to a single one.
+    A small load writes one file per partition. In a large one every partition has several
+    writers, and rebalancing splits those of a very large partition further.
     """
     if is_small(rows):
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "part")
-    return rows.hint("rebalance", "part")
+        return on_all_cores(rows, "part")
+    writer = F.pmod(F.xxhash64(*(keys or rows.columns)), F.lit(WRITERS_PER_PARTITION))
+    return rows.withColumn("_writer", writer).hint("rebalance", "part", "_writer").drop("_writer")
 
 
 def _version_file(number: int) -> str:
