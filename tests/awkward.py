@@ -146,7 +146,7 @@ class _Maker(random.Random):
 
     def stock_row(self, source):
         lot = self.maybe(["L1", "l1", " L1 ", "L2", "", " ", "É"])
-        return {"source_db": source, "cd_exame": self.id(90), "cd_material": self.id(8), "ds_lote": lot}
+        return dict(source_db=source, cd_exame=self.id(90), cd_material=self.id(8), ds_lote=lot)
 
     def log_row(self):
         return {
@@ -163,7 +163,8 @@ class _Maker(random.Random):
         return {"cd_fornecedor": self.id(3), "cd_conta": self.id(8), "cd_empresa": company}
 
     def payment(self):
-        posted = date(2022, 12, 31) - timedelta(self.choice([-1, 0, 1, 3, 4, 7, 30, 31, 60, 90, 91]))
+        age = self.choice([-1, 0, 1, 3, 4, 7, 30, 31, 60, 90, 91])
+        posted = date(2022, 12, 31) - timedelta(days=age)
         return {
             "cd_lancamento": self.id(40),
             "cd_forma": self.id(8),
@@ -226,7 +227,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
     visits = per_source("cd_atendimento", 120, maker.visit)
     return {
         "site_registry": [
-            dict(warehouse_id=site, site_name="s", source_db=db, source_id=company, clear_first=clear)
+            dict(warehouse_id=site, source_db=db, source_id=company, clear_first=clear)
             for site, db, company, clear in sites
         ],
         "cadastros": [row for source in SOURCES for row in maker.lookups(source)],

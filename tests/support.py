@@ -19,9 +19,9 @@ from wardhouse.sources.schemas import SCHEMAS, TICKET_KEYS
 
 def frame(spark: SparkSession, schema: str, rows) -> DataFrame:
     """A DataFrame of tuples whose size Spark knows, so that it counts as small."""
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-    records = [dict(zip(arrow_schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema))
+    columns = StructType.fromDDL(schema)
+    records = [dict(zip(columns.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
 
 
 def land(folder, table: str, rows: list[dict]) -> None:

@@ -1,20 +1,27 @@
-"""Every job with an exact result gives what its plain SQL statement gives."""
+"""Every job with an exact result gives what its plain SQL statement gives, by a sound plan."""
 
+import re
 from functools import partial
 
 import pytest
 
-from tests.support import all_at_once, assert_same, expected, selected, write_landing
+from tests.support import all_at_once, assert_same, expected, plan_of, selected, write_landing
 from wardhouse.catalog import JOBS
 from wardhouse.plain_sql import has_plain_sql
 
 EXACT_JOBS = [name for name in JOBS if has_plain_sql(name)]
 
+# Joins without a key, Python in the row path, and windows over a single partition.
+UNSCALABLE_STEPS = (
+    r"CartesianProduct|NestedLoopJoin|EvalPython|Window .*\n.*Sort .*\n.*Exchange SinglePartition"
+)
+
 
 def run_selected_jobs(request, spark, landing):
     def run(name):
-        result = JOBS[name](spark, str(landing)).toArrow()
-        return result, expected(landing, name) if has_plain_sql(name) else None
+        result = JOBS[name](spark, str(landing))
+        assert not re.search(UNSCALABLE_STEPS, plan_of(result))
+        return result.toArrow(), expected(landing, name) if has_plain_sql(name) else None
 
     return all_at_once({name: partial(run, name) for name in selected(request, "job")})
 

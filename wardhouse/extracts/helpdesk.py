@@ -122,7 +122,10 @@ def extract_rejects(items: DataFrame) -> DataFrame:
         items.select("*", F.posexplode(verdicts).alias("position", "verdict"))
         .where(F.col("verdict").isNotNull())
         .select(
-            *PAGE, "item_pos", F.when(~is_rejected, F.col("position")).alias("field_pos"), "verdict.*"
+            *PAGE,
+            "item_pos",
+            F.when(~is_rejected, F.col("position")).alias("field_pos"),
+            "verdict.*",
         )
     )
 

@@ -26,6 +26,13 @@ def with_patient(sources: Sources, visits: DataFrame, *columns: str) -> DataFram
     return join_parent(visits, patients, PATIENT_KEY, spread_by=["cd_atendimento"])
 
 
+def with_presence_flags(sources: Sources, visits: DataFrame) -> DataFrame:
+    """Add `has_doctor` and `has_patient`, which are true if that row exists and null if not."""
+    patients = sources.table("pacientes").select(*PATIENT_KEY, F.lit(True).alias("has_patient"))
+    visits = join_parent(visits, patients, PATIENT_KEY, "left", spread_by=["cd_atendimento"])
+    return join_optional(visits, sources.doctors("cd_medico").flagged("has_doctor"))
+
+
 def complete_visits(sources: Sources) -> DataFrame:
     """The visits that the warehouse takes: those with a site, a performing doctor and a patient."""
     visits = with_patient(sources, site_visits(sources))

@@ -5,7 +5,9 @@ WITH cells AS (
             COLUMNS(* EXCLUDE (source_db, cd_atendimento, run_no))::VARCHAR
         FROM atendimentos
     )
-    UNPIVOT INCLUDE NULLS (text FOR name IN (COLUMNS(* EXCLUDE (source_db, cd_atendimento, run_no))))
+    UNPIVOT INCLUDE NULLS (
+        text FOR name IN (COLUMNS(* EXCLUDE (source_db, cd_atendimento, run_no)))
+    )
 ),
 differences AS (
     SELECT source_db, cd_atendimento, string_agg(name, ',' ORDER BY name) AS changed_columns

@@ -3,7 +3,8 @@ WITH work AS (
         (SELECT count(*) FROM atendimentos v
             WHERE run_no = 2 AND v.source_db = d.source_db AND v.cd_medico = d.cd_medico) AS did,
         (SELECT count(*) FROM atendimentos v
-            WHERE run_no = 2 AND v.source_db = d.source_db AND v.cd_revisor = d.cd_medico) AS checked,
+            WHERE run_no = 2 AND v.source_db = d.source_db AND v.cd_revisor = d.cd_medico)
+            AS checked,
         (SELECT count(*) FROM exames e
             WHERE run_no = 2 AND e.source_db = d.source_db AND e.cd_medico = d.cd_medico) AS asked
     FROM ${licensed_doctors} d

@@ -69,7 +69,8 @@ def _outcomes() -> dict[str, Column]:
     a, b = F.col("a"), F.col("b")
     is_close = {
         "name": F.levenshtein(a["name"], b["name"], MAX_EDITS) > 0,
-        "birth": (F.levenshtein(a["birth"], b["birth"], 1) > 0) | (_day_first(a["birth"]) == b["birth"]),
+        "birth": (F.levenshtein(a["birth"], b["birth"], 1) > 0)
+        | (_day_first(a["birth"]) == b["birth"]),
         "tax": F.levenshtein(a["tax"], b["tax"], MAX_EDITS) > 0,
     }
     return {
@@ -148,7 +149,9 @@ def undecided_pairs(records: DataFrame) -> DataFrame:
         .where(F.col("a") < F.col("b"))
     )
 
-    sole_bearers = people.groupBy("name").agg(F.count("*").alias("bearers"), F.min("record").alias("b"))
+    sole_bearers = people.groupBy("name").agg(
+        F.count("*").alias("bearers"), F.min("record").alias("b")
+    )
     undated = named.where(birth.isNull()).select("name", F.col("record").alias("a"))
     missing_dates = join_parent(
         undated, sole_bearers.where(F.col("bearers") == 1), ["name"], spread_by=["a"]

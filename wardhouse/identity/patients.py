@@ -73,7 +73,7 @@ def patient_identity_clusters(
             # The set is bounded by the number of source databases.
             F.size(F.collect_set("source_db")).cast("bigint").alias("sources"),
         )
-        .withColumns({"person_source": F.col("first.source_db"), "person_id": F.col("first.cd_paciente")})
+        .selectExpr("*", "first.source_db AS person_source", "first.cd_paciente AS person_id")
     )
     return join_parent(records, persons, ["person"], spread_by=RECORD).select(
         *RECORD, "person_source", "person_id", "records", "sources"
@@ -97,7 +97,9 @@ def similar_patient_names(
     )
     name_pairs = reusable(similar_strings(names, born, "name").unionByName(namesakes), "name-pairs")
 
-    halves = join_parent(records.toDF(born, "text_a", "a"), name_pairs, [born, "text_a"], spread_by=["a"])
+    halves = join_parent(
+        records.toDF(born, "text_a", "a"), name_pairs, [born, "text_a"], spread_by=["a"]
+    )
     halves = reusable(halves.repartition(shuffle_partitions(halves), "a"), "half-pairs")
     pairs = join_parent(
         halves,

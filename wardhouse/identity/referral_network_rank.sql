@@ -12,7 +12,8 @@ WITH RECURSIVE edges AS (
 doctors AS (
     SELECT licence,
         (SELECT coalesce(sum(weight), 0) FROM edges WHERE sender = licence)::BIGINT AS referred_out,
-        (SELECT coalesce(sum(weight), 0) FROM edges WHERE receiver = licence)::BIGINT AS referred_in,
+        (SELECT coalesce(sum(weight), 0) FROM edges WHERE receiver = licence)::BIGINT
+            AS referred_in,
         count(*) OVER () AS n
     FROM (SELECT sender AS licence FROM edges UNION SELECT receiver FROM edges)
 ),

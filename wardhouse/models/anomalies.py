@@ -104,11 +104,13 @@ def flag_anomalies(days: DataFrame, threshold: float) -> DataFrame:
     visits = F.col("visits")
     silence = Window.partitionBy("cd_empresa", "active_days").orderBy("dt_data")
     missed = F.sum(F.when(visits == 0, F.col("expected_visits"))).over(silence)
+    # Billing is judged as the number of exams that it would pay for at the usual price.
+    priced_exams = F.when(F.isnotnull("price"), F.col("exams"))
     days = _with_expectations(days).withColumns(
         {
             "visits_score": _residual(visits, F.col("expected_visits")),
             "exams_score": _residual(F.col("exams"), F.col("expected_exams")),
-            "billed_score": _residual(F.col("billed") / F.col("price"), F.when(F.isnotnull("price"), F.col("exams"))),
+            "billed_score": _residual(F.col("billed") / F.col("price"), priced_exams),
             "silence_score": _residual(visits, missed),
         }
     )
@@ -131,7 +133,7 @@ def flag_anomalies(days: DataFrame, threshold: float) -> DataFrame:
         .when(F.col("billed_score") < -threshold, "missing_billing")
         .when(F.col("visits_score") > threshold, "excess_visits")
     )
-    details = (column for name in MEASURES for column in (name, f"expected_{name}", f"{name}_score"))
+    details = (one for name in MEASURES for one in (name, f"expected_{name}", f"{name}_score"))
     return scored.select("cd_empresa", "dt_data", *details, anomaly.alias("anomaly"))
 
 

@@ -61,8 +61,10 @@ def predict_cancellations(
         learner = LogisticRegression(
             regParam=PENALTY / examples, standardization=False, maxIter=MAX_ITERATIONS
         )
-        model = learner.fit(past.select("features", F.col("cancelled").cast("double").alias("label")))
+        model = learner.fit(past.selectExpr("features", "double(cancelled) AS label"))
         coming, probability = model.transform(coming), vector_to_array(F.col("probability"))[1]
     else:
         probability = F.lit(cancellations / examples if examples else 0.5)
-    return coming.select("source_db", "cd_atendimento", "cancelled", probability.alias("probability"))
+    return coming.select(
+        "source_db", "cd_atendimento", "cancelled", probability.alias("probability")
+    )

@@ -38,11 +38,12 @@ def patient_activity(sources: Sources, as_of: date) -> DataFrame:
 
 
 def _standardized(rows: DataFrame, features: list[Column]) -> list[Column]:
-    """The features with mean 0 and deviation 1 over the rows; a constant one becomes 0."""
+    """The features with mean 0 and deviation 1 over the rows, leaving out constant ones."""
     moments = (F.struct(F.avg(one), F.stddev_pop(one), F.min(one) < F.max(one)) for one in features)
     return [
-        (feature - mean) / deviation if varies else F.lit(0.0)
+        (feature - mean) / deviation
         for feature, (mean, deviation, varies) in zip(features, rows.agg(*moments).first())
+        if varies
     ]
 
 
@@ -59,12 +60,13 @@ def segment_patients(
     The features are logarithms, so that a placeholder patient does not dwarf everyone else.
     """
     patients = materialize(patient_activity(Sources(spark, landing, run), as_of), "activity")
-    if patients.isEmpty():
-        return patients.withColumn("segment", F.lit(0))
     billing = F.log1p(F.greatest(F.col("billed").cast("double"), F.lit(0.0)))
     features = _standardized(patients, [billing, F.log("visits"), F.log1p("days_since_last")])
+    if not features:
+        return patients.withColumn("segment", F.lit(0))
     points = patients.withColumn("features", array_to_vector(F.array(*features)))
-    model = KMeans(k=segments, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE).fit(points)
+    learner = KMeans(k=segments, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE, solver="row")
+    model = learner.fit(points)
     by_billing = sorted(enumerate(model.clusterCenters()), key=lambda cluster: tuple(cluster[1]))
     numbering = {cluster: segment for segment, (cluster, _) in enumerate(by_billing)}
     segment = decode(F.col("prediction"), numbering)

@@ -31,7 +31,10 @@ def classify_tickets(
     words = F.regexp_extract_all(name_key(F.col("titulo")), F.lit(r"[\p{L}\p{N}]+"), 0)
     tickets = current_tickets(Sources(spark, landing, run), "titulo", "categoria", "data_criacao")
     tickets = tickets.select(
-        "idchamado", "categoria", words.alias("words"), is_example.eqNullSafe(True).alias("is_example")
+        "idchamado",
+        "categoria",
+        words.alias("words"),
+        is_example.eqNullSafe(True).alias("is_example"),
     )
     counter = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_SLOTS)
     tickets = counter.transform(materialize(tickets, "titles"))

@@ -70,7 +70,9 @@ def predict_report_turnaround(
         learner = LinearRegression(
             regParam=PENALTY / examples, standardization=False, maxIter=MAX_ITERATIONS
         )
-        coming = learner.fit(past.select("features", F.log(actual).alias("label"))).transform(coming)
+        model = learner.fit(past.select("features", F.log(actual).alias("label")))
+        coming = model.transform(coming)
+        # A prediction stays within the times seen in training, and so is positive and finite.
         at_least = F.greatest("prediction", F.lit(math.log(shortest)))
         predicted = F.exp(F.least(at_least, F.lit(math.log(longest))))
     return coming.select("cd_exame", actual, predicted.alias("predicted_minutes"))

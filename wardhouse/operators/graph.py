@@ -14,7 +14,7 @@ ITERATIONS_PER_CHECKPOINT = 5
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each `node` on an edge between different `a` and `b`, with one node that names its `component`.
+    """Each `node` that an edge `a`, `b` ties to another, with a node that names its `component`.
 
     This is randomised contraction (Boegeholz, Brand and Todor, 2020). Every node merges into the
     neighbour, or itself, that a fresh hash puts first. The graph shrinks by a constant factor per
@@ -73,7 +73,8 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     next_score = ((1 - damping) * even_share + damping * received).alias("score")
     scores = flows.groupBy("target").agg(even_share.alias("score"))
     for iteration in range(1, iterations + 1):
-        scores = flows.join(scores.toDF("source", "score"), "source").groupBy("target").agg(next_score)
+        passed_on = flows.join(scores.toDF("source", "score"), "source")
+        scores = passed_on.groupBy("target").agg(next_score)
         if iteration % ITERATIONS_PER_CHECKPOINT == 0 and iteration < iterations:
             scores = materialize(scores, "scores")
     return nodes.join(scores.select("target.node", "score"), "node")

@@ -23,6 +23,10 @@ class Dimension(NamedTuple):
     rows: DataFrame
     on: list[str]
 
+    def flagged(self, name: str) -> "Dimension":
+        """The dimension with a true column, which tells a match from a miss after an outer join."""
+        return Dimension(self.rows.withColumn(name, F.lit(True)), self.on)
+
 
 def join_required(facts: DataFrame, *dimensions: Dimension) -> DataFrame:
     """Add each dimension's columns, dropping facts whose id is null or matches nothing."""
@@ -93,9 +97,10 @@ def _hot_keys(rows: DataFrame, keys: list[str], rows_per_salt: int | None) -> Da
         .where(F.col("_salts") > 1)
         .orderBy(F.desc("_salts"))
         .limit(MAX_SALTED_KEYS)
-        .toArrow()
     )
-    return F.broadcast(spark.createDataFrame(heaviest)) if heaviest.num_rows else None
+    # Collected, so that both sides of the join and every retried task see the same keys.
+    found = heaviest.toArrow()
+    return F.broadcast(spark.createDataFrame(found, heaviest.schema)) if found.num_rows else None
 
 
 def join_children(parents: DataFrame, children: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -56,6 +56,23 @@ def changed_columns(columns: Iterable[str]) -> Column:
     return F.when(old.isNotNull() & new.isNotNull(), differing)
 
 
+def drifted(stored: DataFrame, extract: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `pair_up` rows of stored keys that are out of date, with `drift` and `stale_columns`.
+
+    The drift is `gone` if the extract lacks the key, and `stale` if it has other values.
+    """
+    return (
+        pair_up(stored, extract, keys)
+        .where(F.isnotnull("old") & ~F.equal_null("old", "new"))
+        .withColumns(
+            {
+                "drift": F.when(F.isnull("new"), "gone").otherwise("stale"),
+                "stale_columns": changed_columns(set(stored.columns) - set(keys)),
+            }
+        )
+    )
+
+
 def upsert_columns(
     stored: DataFrame, batch: DataFrame, keys: Sequence[str], update: Sequence[str]
 ) -> DataFrame:

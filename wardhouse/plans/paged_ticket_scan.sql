@@ -5,13 +5,15 @@ WITH responses AS (
 ),
 listings AS (
     SELECT account_id, run_no,
-        if(regexp_full_match(total::VARCHAR, '[0-9]+'), (TRY_CAST(total AS BIGINT) + 49) // 50, NULL)
+        CASE WHEN regexp_full_match(total::VARCHAR, '[0-9]+')
+            THEN (TRY_CAST(total AS BIGINT) + 49) // 50 END
             AS page_count
     FROM (SELECT DISTINCT account_id, run_no, 1 AS page_no FROM ticket_pages)
     LEFT JOIN responses USING (account_id, run_no, page_no)
 )
 SELECT account_id, run_no, page_no, page_count,
-    CASE WHEN fetch_id IS NOT NULL THEN 'read' WHEN came THEN 'broken' ELSE 'missing' END AS outcome,
+    CASE WHEN fetch_id IS NOT NULL THEN 'read' WHEN came THEN 'broken' ELSE 'missing' END
+        AS outcome,
     fetch_id, len(items)::INTEGER AS item_count
 FROM (SELECT *, unnest(generate_series(1, page_count))::INTEGER AS page_no FROM listings)
 LEFT JOIN responses USING (account_id, run_no, page_no)

@@ -11,13 +11,12 @@ from wardhouse.extracts.ledger import booked_payments
 from wardhouse.extracts.patients import extract_patients
 from wardhouse.extracts.teleradiology import reported_exams
 from wardhouse.extracts.vaccinations import given_doses
-from wardhouse.extracts.visits import complete_visits, site_visits
+from wardhouse.extracts.visits import complete_visits, site_visits, with_presence_flags
 from wardhouse.functions.amounts import billed_amount
 from wardhouse.functions.times import month_start
-from wardhouse.operators.joins import join_optional, join_parent
 from wardhouse.operators.merge import union_all
 from wardhouse.sources import Landing, Sources
-from wardhouse.sources.schemas import PATIENT_KEY, VISIT_KEY
+from wardhouse.sources.schemas import VISIT_KEY
 from wardhouse.warehouse import tables
 from wardhouse.warehouse.store import TableSpec
 
@@ -38,7 +37,8 @@ def extract_row_counts(spark: SparkSession, landing: Landing, run: int = CURRENT
         )
 
     stock = sources.table("estoques_controle").groupBy(*STOCK_KEY).count()
-    signings = sources.table("laudos_assinados").groupBy(F.col("cd_laudo").alias("cd_exame")).count()
+    signed = sources.table("laudos_assinados")
+    signings = signed.groupBy(F.col("cd_laudo").alias("cd_exame")).count()
     exams = billable_exams(sources).join(stock, STOCK_KEY, "left")
     production = reported_exams(sources).join(signings, "cd_exame", "left")
     return union_all(
@@ -55,10 +55,8 @@ def extract_row_counts(spark: SparkSession, landing: Landing, run: int = CURRENT
 
 def visits_with_gaps(sources: Sources) -> DataFrame:
     """The site visits that the visits table leaves out, with the `reason`."""
-    patients = sources.table("pacientes").select(*PATIENT_KEY, F.lit(True).alias("has_patient"))
-    visits = join_optional(site_visits(sources), sources.doctors("cd_medico", doctor="cd_medico"))
-    visits = join_parent(visits, patients, PATIENT_KEY, "left", spread_by=["cd_atendimento"])
-    no_doctor, no_patient = F.isnull("doctor"), F.isnull("has_patient")
+    visits = with_presence_flags(sources, site_visits(sources))
+    no_doctor, no_patient = F.isnull("has_doctor"), F.isnull("has_patient")
     reason = F.when(~no_patient, "no_doctor").when(~no_doctor, "no_patient").otherwise("both")
     return visits.where(no_doctor | no_patient).withColumn("reason", reason)
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wardhouse.defaults import CURRENT_RUN, PREVIOUS_RUN
 from wardhouse.extracts.ledger import payment_ledger, payments_with_entry
 from wardhouse.operators.joins import join_parent
-from wardhouse.operators.merge import changed_columns, pair_up, upsert_columns
+from wardhouse.operators.merge import drifted, upsert_columns
 from wardhouse.operators.ordered import count_before, min_before, ordered_scan
 from wardhouse.operators.sizing import reusable
 from wardhouse.sources import Landing, Sources
@@ -16,24 +16,6 @@ from wardhouse.warehouse.tables import LEDGER
 SAME_BILL = ["cd_empresa", "cd_fornecedor", "nr_realizado"]
 
 
-def ledger_drift(stored: DataFrame, extract: DataFrame) -> DataFrame:
-    """The stored ledger rows that are `gone` from the extract, or `stale` beside it."""
-    compared = [name for name in LEDGER.schema.names if name not in LEDGER.keys]
-    is_gone = F.isnull("new")
-    return (
-        pair_up(stored, extract, LEDGER.keys)
-        .where(F.isnotnull("old") & (is_gone | (F.col("old") != F.col("new"))))
-        .select(
-            *LEDGER.keys,
-            F.when(is_gone, "gone").otherwise("stale").alias("drift"),
-            changed_columns(compared).alias("stale_columns"),
-            "old.nr_realizado",
-            F.col("old.dt_realizacao").alias("stored_settled"),
-            F.col("new.dt_realizacao").alias("current_settled"),
-        )
-    )
-
-
 def warehouse_ledger_drift(
     spark: SparkSession,
     landing: Landing,
@@ -41,17 +23,26 @@ def warehouse_ledger_drift(
     warehouse: str | None = None,
     previous_run: int = PREVIOUS_RUN,
 ) -> DataFrame:
-    """Where the stored ledger differs from its source.
+    """The stored ledger rows that are `stale` or `gone` at their source.
 
     The load updates two columns and never deletes, so settlements and deletions go unnoticed.
     Without a `warehouse`, the ledger checked is what loading `previous_run` and `run` would store.
     """
-    if warehouse is not None:
+    extract = payment_ledger(spark, landing, run)
+    if warehouse is None:
+        extract = reusable(extract, "ledger")
+        earlier = payment_ledger(spark, landing, previous_run)
+        stored = upsert_columns(earlier, extract, LEDGER.keys, LEDGER.update)
+    else:
         stored = Table(spark, warehouse, LEDGER).read()
-        return ledger_drift(stored, payment_ledger(spark, landing, run))
-    extract = reusable(payment_ledger(spark, landing, run), "ledger")
-    earlier = payment_ledger(spark, landing, previous_run)
-    return ledger_drift(upsert_columns(earlier, extract, LEDGER.keys, LEDGER.update), extract)
+    return drifted(stored, extract, LEDGER.keys).selectExpr(
+        *LEDGER.keys,
+        "drift",
+        "stale_columns",
+        "old.nr_realizado",
+        "old.dt_realizacao AS stored_settled",
+        "new.dt_realizacao AS current_settled",
+    )
 
 
 def _contested_days(payments: DataFrame, within_days: int) -> DataFrame:

@@ -12,7 +12,11 @@ from wardhouse.reports.exams import (
     top_requesting_doctors,
 )
 from wardhouse.reports.finance import monthly_cash_flow, open_payment_aging
-from wardhouse.reports.helpdesk import ticket_custom_field_pivot, ticket_sla_report
+from wardhouse.reports.helpdesk import (
+    ticket_backlog_daily,
+    ticket_custom_field_pivot,
+    ticket_sla_report,
+)
 from wardhouse.reports.materials import exam_material_lots, material_lot_exposure
 from wardhouse.reports.patients import (
     patient_cohort_retention,
@@ -57,6 +61,7 @@ __all__ = [
     "room_busy_time",
     "shared_patients_between_sites",
     "site_peak_occupancy",
+    "ticket_backlog_daily",
     "ticket_custom_field_pivot",
     "ticket_sla_report",
     "top_requesting_doctors",

@@ -74,7 +74,8 @@ def exam_price_outliers(
         Sources(spark, landing, run)
         .table("exames")
         .where(F.isnotnull("cd_procedimento"))
-        .select("source_db", "cd_exame", "cd_procedimento", "cd_plano", billed_amount().alias("billed"))
+        .withColumn("billed", billed_amount())
+        .select("source_db", "cd_exame", "cd_procedimento", "cd_plano", "billed")
     )
     usual_prices = (
         ranked_values(exams, procedure, billed)

@@ -1,11 +1,12 @@
-"""Helpdesk service levels, and tickets with their custom fields as columns."""
+"""Helpdesk service levels and backlog, and tickets with their custom fields as columns."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardhouse.defaults import CURRENT_RUN
+from wardhouse.defaults import CLOSING_DATE, CURRENT_RUN
 from wardhouse.extracts.helpdesk import (
     current_tickets,
     extract_custom_fields,
@@ -14,6 +15,7 @@ from wardhouse.extracts.helpdesk import (
     typed,
 )
 from wardhouse.functions.times import elapsed_minutes, month_start
+from wardhouse.operators.backlog import daily_backlog
 from wardhouse.operators.quantiles import quantile, ranked_values
 from wardhouse.operators.sizing import reusable
 from wardhouse.sources import Landing, Sources
@@ -62,6 +64,20 @@ def ticket_sla_report(spark: SparkSession, landing: Landing, run: int = CURRENT_
     )
 
 
+def ticket_backlog_daily(
+    spark: SparkSession,
+    landing: Landing,
+    run: int = CURRENT_RUN,
+    start: date = CLOSING_DATE.replace(month=1, day=1),
+    end: date = CLOSING_DATE,
+) -> DataFrame:
+    """For every department and day of the period, the tickets opened, closed and still open."""
+    times = ["data_criacao", "dataencerramento"]
+    tickets = current_tickets(Sources(spark, landing, run), "departamento", *times)
+    created, closed = (typed(name).cast("date") for name in times)
+    return daily_backlog(tickets, ["departamento"], created, closed, start, end)
+
+
 def ticket_custom_field_pivot(
     spark: SparkSession,
     landing: Landing,

@@ -149,7 +149,11 @@ def peer_review_sample(
     )
     return (
         ordered_scan(
-            population, stratum, ["lot", "cd_exame"], drawn=count_before(), stratum_size=group_size()
+            population,
+            stratum,
+            ["lot", "cd_exame"],
+            drawn=count_before(),
+            stratum_size=group_size(),
         )
         .where(F.col("drawn") * one_in < F.col("stratum_size"))
         .select("cd_exame", *stratum, "stratum_size")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
@@ -40,6 +40,13 @@ class Site(NamedTuple):
     clear_first: bool = True
 
 
+def site_register(spark: SparkSession, sites: Sequence[Site]) -> DataFrame:
+    """The sites as rows of `site_registry`, without names."""
+    kinds = (pa.int64(), pa.string(), pa.int64(), pa.bool_())
+    records = [site._asdict() for site in sites]
+    return spark.createDataFrame(pa.Table.from_pylist(records, pa.schema(zip(Site._fields, kinds))))
+
+
 @dataclass(frozen=True)
 class Sources:
     """A view of the source tables, optionally narrowed to one run and to some source databases.
@@ -67,13 +74,10 @@ class Sources:
         """The same tables, except that `rows`, which may be a stream, stands for one of them."""
         return replace(self, _stand_ins={**self._stand_ins, name: rows})
 
-    def with_sites(self, sites: Iterable[Site]) -> Sources:
+    def with_sites(self, sites: Sequence[Site]) -> Sources:
         """The tables as far as the given sites need them, with these sites as the register."""
-        records = [site._asdict() for site in sites]
-        kinds = (pa.int64(), pa.string(), pa.int64(), pa.bool_())
-        register = pa.Table.from_pylist(records, pa.schema(zip(Site._fields, kinds)))
-        narrowed = self.of(*sorted({record["source_db"] for record in records}))
-        return narrowed.with_table("site_registry", self.spark.createDataFrame(register))
+        narrowed = self.of(*sorted({site.source_db for site in sites}))
+        return narrowed.with_table("site_registry", site_register(self.spark, sites))
 
     def table(self, name: str) -> DataFrame:
         """One source table, read with its declared schema."""

@@ -74,7 +74,9 @@ def stream_log_activity(
 
     def merge(rows: DataFrame) -> Load:
         arrival = open_arrival(table)
-        tally = rows.groupBy(*EVENT).agg(F.count("*").alias("copies"), F.lit(arrival).alias("arrival"))
+        tally = rows.groupBy(*EVENT).agg(
+            F.count("*").alias("copies"), F.lit(arrival).alias("arrival")
+        )
         events = append_rows(seen, tally).publish()
         # Rows with this arrival's number can only be left from an attempt that was stopped.
         earlier = events.stored(events.extract).where(F.col("arrival") < arrival)
@@ -133,5 +135,7 @@ def stream_edit_sessions(
     )
     as_sessions = ("*", "dt_log AS session_start", "dt_log AS session_end", "1 AS log_rows")
     unite = partial(merge_sessions, gap_seconds=60 * gap_minutes)
-    recurring_load(changes, table, lambda rows: fold_rows(table, rows.selectExpr(*as_sessions), unite))
+    recurring_load(
+        changes, table, lambda rows: fold_rows(table, rows.selectExpr(*as_sessions), unite)
+    )
     return table.read()

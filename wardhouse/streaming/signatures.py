@@ -77,7 +77,8 @@ def stream_report_milestones(
         )
         return fold_rows(table, milestones, _earliest)
 
-    events = logged(sources.stream("audit_log"), is_integration() | is_signature(), "cd_exame").select(
+    log = logged(sources.stream("audit_log"), is_integration() | is_signature(), "cd_exame")
+    events = log.select(
         "cd_exame",
         "dt_log",
         is_integration().alias("is_integration"),
@@ -125,7 +126,8 @@ def stream_signature_matching(
     A signature with a null `logged_at` has not been logged so far. Either side may land first.
     """
     sources, warehouse = Sources(spark, landing), warehouse_or_trial(spark, warehouse)
-    table, times = Table(spark, warehouse, SIGNATURE_MATCHES), Table(spark, warehouse, SIGNATURE_TIMES)
+    table = Table(spark, warehouse, SIGNATURE_MATCHES)
+    times = Table(spark, warehouse, SIGNATURE_TIMES)
 
     def merge(rows: DataFrame) -> Load:
         touched = list(merge_rows(times, rows.distinct()).publish().extract)

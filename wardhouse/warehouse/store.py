@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardhouse.files import Folder
+from wardhouse.operators.schema import conform, no_rows
 from wardhouse.operators.sizing import is_small, on_all_cores
 from wardhouse.scratch import scratch_path
 
@@ -67,8 +68,7 @@ class TableSpec:
 
     def conform(self, rows: DataFrame, *extra: str) -> DataFrame:
         """The table's columns, in its order and with its types, followed by the `extra` ones."""
-        cast = (f"CAST(`{c.name}` AS {c.dataType.simpleString()}) `{c.name}`" for c in self.schema)
-        return rows.selectExpr(*cast, *extra)
+        return conform(rows, self.schema, *extra)
 
 
 @dataclass(frozen=True)
@@ -112,8 +112,7 @@ class Table:
         wanted = partitions if only is None else only
         paths = [f"{self.location}/{path}" for part in wanted for path in partitions.get(part, ())]
         if not paths:
-            nulls = (f"NULL AS `{name}`" for name in self.spec.schema.names)
-            return self.spec.conform(self.spark.range(0).selectExpr(*nulls).limit(0))
+            return no_rows(self.spark, self.spec.schema)
         return self.spark.read.schema(self.spec.schema).parquet(*paths)
 
     def stage(self, rows: DataFrame) -> Partitions:
