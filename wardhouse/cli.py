@@ -56,8 +56,11 @@ def run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run any job, and show its first rows or write them all."""
     job = JOBS[options.job]
     arguments = job_arguments(job, options.set)
-    if "run" in inspect.signature(job).parameters and "run" not in arguments:
+    needs_one_run = _defaults(job).get("run") is not None
+    if needs_one_run and "run" not in arguments:
         arguments["run"] = max(Sources(spark, options.landing).runs(*TABLES_WITH_RUNS), default=0)
+    if "previous_run" in _defaults(job):
+        arguments.setdefault("previous_run", arguments["run"] - 1)
     result = job(spark, options.landing, **arguments)
     if options.output:
         result.write.parquet(options.output)
@@ -75,17 +78,20 @@ def list_superseded(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def job_arguments(job: Callable, settings: Sequence[str]) -> dict[str, object]:
     """Turn `name=value` texts into a job's keyword arguments, typed like their defaults."""
-    parameters = list(inspect.signature(job).parameters.values())[2:]
-    defaults = {parameter.name: parameter.default for parameter in parameters}
-    arguments = {}
+    defaults, arguments = _defaults(job), {}
     for setting in settings:
         name, _, text = setting.partition("=")
         if name not in defaults:
             raise SystemExit(f"{job.__name__} has no {name!r}; it takes: {', '.join(defaults)}")
-        arguments[name] = _typed_like(defaults[name], text)
+        arguments[name] = int(text) if name == "run" else _typed_like(defaults[name], text)
     return arguments
 
 
+def _defaults(job: Callable) -> dict[str, object]:
+    _spark, _landing, *options = inspect.signature(job).parameters.values()
+    return {option.name: option.default for option in options}
+
+
 def _typed_like(default: object, text: str) -> object:
     if isinstance(default, tuple):
         return tuple(_typed_like(default[0], piece) for piece in text.split(","))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wardhouse.defaults import CURRENT_RUN
 from wardhouse.functions.coercion import strict_flag, strict_integer, strict_time
+from wardhouse.functions.evaluation import computed_once
 from wardhouse.functions.text import names_where
 from wardhouse.operators.merge import keep_first
 from wardhouse.operators.nested import absent_keys, as_record, child_items, parse_json_pages
@@ -44,16 +45,20 @@ COERCIONS = {
 PAGE = ["fetch_id", "run_no", "page_no"]
 
 
-def _reject(reason: Column, absent: Column, raw_text: Column) -> Column:
-    return F.struct(reason.alias("reason"), absent.alias("absent_keys"), raw_text.alias("raw_text"))
+def _reject(reason: str, raw_text: Column, absent: Column | None = None) -> Column:
+    return F.struct(
+        F.lit(reason).alias("reason"),
+        F.lit(absent).cast("string").alias("absent_keys"),
+        raw_text.alias("raw_text"),
+    )
 
 
 def _judge(item: Column, record: Column, required: Iterable[str], id_key: str) -> Column:
     """Why a ticket or custom field cannot be loaded; null if it can."""
     absent = absent_keys(record, required)
-    reason = F.when(absent.isNotNull(), "missing_keys").otherwise("null_id")
-    is_rejected = absent.isNotNull() | record[id_key].isNull()
-    return F.when(is_rejected, _reject(reason, absent, F.to_json(item)))
+    incomplete = _reject("missing_keys", F.to_json(item), F.array_join(absent, ","))
+    unidentified = _reject("null_id", F.to_json(item))
+    return F.when(F.size(absent) > 0, incomplete).when(record[id_key].isNull(), unidentified)
 
 
 def _custom_field(element: Column, record: Column) -> Column:
@@ -68,7 +73,7 @@ def page_items(pages: DataFrame) -> DataFrame:
     `reject`, which is null for an accepted ticket.
     """
     is_unusable = F.col("items").isNull()
-    bad_page = _reject(F.lit("bad_page"), F.lit(None).cast("string"), F.col("body"))
+    bad_page = _reject("bad_page", F.col("body"))
     item, record = F.col("item"), F.col("record")
     fields = F.zip_with("elements", F.transform("elements", as_record), _custom_field)
     return (
@@ -76,7 +81,8 @@ def page_items(pages: DataFrame) -> DataFrame:
         .select(*PAGE, "items", F.when(is_unusable, bad_page).alias("reject"))
         .select(*PAGE, "reject", F.posexplode_outer("items").alias("item_pos", "item"))
         .where(F.col("item_pos").isNotNull() | F.col("reject").isNotNull())
-        .withColumns({"record": as_record(item), "elements": child_items(item, CUSTOM_FIELDS_KEY)})
+        .withColumn("record", computed_once(as_record(item)))
+        .withColumn("elements", child_items(item, CUSTOM_FIELDS_KEY))
         .select(
             *PAGE,
             "item_pos",

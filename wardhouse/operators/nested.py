@@ -5,8 +5,6 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardhouse.functions.text import empty_as_null
-
 END_OF_BODY = "wardhouse:end-of-body"
 
 
@@ -45,7 +43,6 @@ def child_items(item: Column, key: str) -> Column:
 
 
 def absent_keys(record: Column, required: Iterable[str]) -> Column:
-    """The required keys that a record lacks, sorted and joined by commas; null if it has all."""
+    """The sorted array of the required keys that a record lacks. A null record lacks them all."""
     wanted = F.split(F.lit(",".join(sorted(required))), ",")
-    present = F.coalesce(F.map_keys(record), F.array())
-    return empty_as_null(F.array_join(F.array_except(wanted, present), ","))
+    return F.coalesce(F.array_except(wanted, F.map_keys(record)), wanted)

@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from wardhouse.functions.evaluation import computed_once
 from wardhouse.operators.sizing import is_small, shuffle_partitions
 from wardhouse.scratch import materialize
 
@@ -162,5 +163,5 @@ def _with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
         further = F.col("_slice") + 2**power
         is_reached = F.get("_cuts", further - 1) <= F.col("_position")
         placed = placed.withColumn("_slice", F.when(is_reached, further).otherwise(F.col("_slice")))
-    # No filter is pushed below a generator. Pushed through the steps, it would triple at each.
-    return placed.drop("_cuts", "_position").withColumn("_slice", F.explode(F.array("_slice")))
+    # A filter that was pushed through these steps would triple in size at each.
+    return placed.drop("_cuts", "_position").withColumn("_slice", computed_once(F.col("_slice")))

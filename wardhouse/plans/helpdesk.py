@@ -17,7 +17,7 @@ from wardhouse.session import side_by_side
 from wardhouse.sources import Landing, Sources
 from wardhouse.sources.paged import LISTING, PageSource, RecordedPages, scan_pages
 from wardhouse.warehouse.loads import full_refresh, merge_rows
-from wardhouse.warehouse.store import Mark, Table, warehouse_or_trial
+from wardhouse.warehouse.store import Mark, Table, TableSpec, warehouse_or_trial
 from wardhouse.warehouse.tables import CUSTOM_FIELDS, TICKET_QUARANTINE, TICKETS
 
 logger = logging.getLogger(__name__)
@@ -64,25 +64,25 @@ def refresh_helpdesk(
     return counts
 
 
-def _load_every_run(sources: Sources, warehouse: str | None) -> str:
+def _load_runs(returned: TableSpec, sources: Sources, warehouse: str | None) -> DataFrame:
     warehouse = warehouse_or_trial(sources.spark, warehouse)
     for run in sources.runs("ticket_pages"):
         refresh_helpdesk(sources, warehouse, run)
-    return warehouse
+    return Table(sources.spark, warehouse, returned).read()
 
 
 def load_helpdesk_tickets(
-    spark: SparkSession, landing: Landing, warehouse: str | None = None
+    spark: SparkSession, landing: Landing, warehouse: str | None = None, run: int | None = None
 ) -> DataFrame:
-    """Load every landed run of helpdesk pages, and return the ticket table."""
-    return Table(spark, _load_every_run(Sources(spark, landing), warehouse), TICKETS).read()
+    """Load the helpdesk pages of one run, or of every run, and return the ticket table."""
+    return _load_runs(TICKETS, Sources(spark, landing, run), warehouse)
 
 
 def load_ticket_custom_fields(
-    spark: SparkSession, landing: Landing, warehouse: str | None = None
+    spark: SparkSession, landing: Landing, warehouse: str | None = None, run: int | None = None
 ) -> DataFrame:
-    """Load every landed run of helpdesk pages, and return the table of custom fields."""
-    return Table(spark, _load_every_run(Sources(spark, landing), warehouse), CUSTOM_FIELDS).read()
+    """Load the helpdesk pages of one run, or of every run, and return the custom field table."""
+    return _load_runs(CUSTOM_FIELDS, Sources(spark, landing, run), warehouse)
 
 
 def ticket_rejects(

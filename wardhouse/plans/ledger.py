@@ -23,13 +23,13 @@ def refresh_ledger(sources: Sources, warehouse: str, run: int, mark: Mark | None
 
 
 def load_payment_ledger(
-    spark: SparkSession, landing: Landing, warehouse: str | None = None
+    spark: SparkSession, landing: Landing, warehouse: str | None = None, run: int | None = None
 ) -> DataFrame:
-    """Load every landed run into the ledger, and return the table.
+    """Load one run, or every landed run, into the ledger, and return the table.
 
     Nothing is deleted, so a payment that moves to another entry is listed under both.
     """
-    sources, warehouse = Sources(spark, landing), warehouse_or_trial(spark, warehouse)
+    sources, warehouse = Sources(spark, landing, run), warehouse_or_trial(spark, warehouse)
     for run in sources.runs("pagamentos"):
         refresh_ledger(sources, warehouse, run)
     return Table(spark, warehouse, LEDGER).read()

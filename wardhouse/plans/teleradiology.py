@@ -41,11 +41,12 @@ def load_teleradiology_production(
     spark: SparkSession,
     landing: Landing,
     warehouse: str | None = None,
+    run: int | None = None,
     start: date = PRODUCTION_START,
     end: date = PRODUCTION_END,
 ) -> DataFrame:
-    """Load every landed run into the teleradiology table, and return the table."""
-    sources, warehouse = Sources(spark, landing), warehouse_or_trial(spark, warehouse)
+    """Load one run, or every landed run, into the teleradiology table, and return the table."""
+    sources, warehouse = Sources(spark, landing, run), warehouse_or_trial(spark, warehouse)
     for run in sources.of(TELERADIOLOGY_SOURCE).runs("atendimentos"):
         refresh_production(sources, warehouse, run, start, end)
     return Table(spark, warehouse, TELERADIOLOGY).read()

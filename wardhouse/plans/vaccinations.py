@@ -26,13 +26,14 @@ def load_vaccinations(
     spark: SparkSession,
     landing: Landing,
     warehouse: str | None = None,
+    run: int | None = None,
     company: int = VACCINATION_COMPANY,
 ) -> DataFrame:
-    """Load every landed run into the vaccinations table, and return the table.
+    """Load one run, or every landed run, into the vaccinations table, and return the table.
 
     It has no key: two equal doses in one visit are two rows.
     """
-    sources, warehouse = Sources(spark, landing), warehouse_or_trial(spark, warehouse)
+    sources, warehouse = Sources(spark, landing, run), warehouse_or_trial(spark, warehouse)
     for run in sources.of(VACCINATION_SOURCE).runs("atendimentos"):
         refresh_vaccinations(sources, warehouse, run, company)
     return Table(spark, warehouse, VACCINATIONS).read()
