@@ -1,6 +1,7 @@
 """Streams end at the batch answer when rows land late, in pieces or twice, and after a stop."""
 
 import random
+import shutil
 from functools import partial
 
 import pytest
@@ -54,6 +55,9 @@ def run_with_a_stop(spark, job, folder, doomed):
     with pytest.raises(PowerCut):
         deliver_and_run(1)
     doomed.remove(warehouse)
+    # A task that was lost before its commit leaves a file like this one behind.
+    received = next(folder.glob("warehouse/*/stream/inbox/arrival=2/part-*"))
+    shutil.copy(received, received.with_name("part-of-a-lost-task.parquet"))
     return deliver_and_run(2).toArrow(), landing
 
 

@@ -120,6 +120,12 @@ def test_old_versions_stay_readable_until_they_are_superseded(table, batch):
     assert table.superseded(keep_versions=1) == [f"{table.location}/{load.before.partitions[1][0]}"]
 
 
+def test_the_latest_of_many_versions_is_found(table):
+    for number in range(2, 20):
+        table.publish(table.version(), {})
+        assert table.version().number == number
+
+
 def test_working_storage_lies_in_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in scratch_path(spark, "anything")
 

@@ -60,7 +60,9 @@ def extract_exams(sources: Sources) -> DataFrame:
     """
     stock = sources.table("estoques_controle")
     first_lot = keep_first(stock, STOCK_KEY, nulls_last("cd_material", "ds_lote"))
-    exams = with_requester(sources, billable_exams(sources).join(first_lot, STOCK_KEY, "left"))
+    exams = site_exams(sources).join(first_lot, STOCK_KEY, "left")
+    # Labels come last, so that only ids and amounts go through the shuffles.
+    exams = with_requester(sources, billable(sources, exams))
     return join_optional(exams, sources.lookup("materiais", "cd_material", "ds_material"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wardhouse.defaults import CURRENT_RUN
 from wardhouse.functions.codes import visit_status_label
 from wardhouse.functions.times import booking_time_text
-from wardhouse.operators.joins import join_optional, join_parent, join_required
+from wardhouse.operators.joins import join_exists, join_optional, join_parent, join_required
 from wardhouse.sources import Landing, Sources
 from wardhouse.sources.schemas import MILESTONES, PATIENT_KEY
 from wardhouse.warehouse.tables import MILESTONE_COLUMNS, VISITS
@@ -23,7 +23,8 @@ def with_patient(sources: Sources, visits: DataFrame, *columns: str) -> DataFram
     Each source books its unidentified patients under one placeholder, which is a hot key.
     """
     patients = sources.table("pacientes").select(*PATIENT_KEY, *columns)
-    return join_parent(visits, patients, PATIENT_KEY, spread_by=["cd_atendimento"])
+    join = join_parent if columns else join_exists
+    return join(visits, patients, PATIENT_KEY, spread_by=["cd_atendimento"])
 
 
 def with_presence_flags(sources: Sources, visits: DataFrame) -> DataFrame:

@@ -24,6 +24,9 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._new_path(self._path, name))
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._new_path(self._path, name))
         try:

@@ -14,7 +14,7 @@ ROLES = ("performed", "reviewed", "requested")
 
 
 def doctor_directory(spark: SparkSession, landing: Landing, run: int = CURRENT_RUN) -> DataFrame:
-    """One row per licence, with its records and its work as performer, reviewer and requester."""
+    """One row per licence, with its records and the work it performed, reviewed and requested."""
     sources, record = Sources(spark, landing, run), ["source_db", "cd_medico"]
     visit_roles = "stack(2, 'performed', cd_medico, 'reviewed', cd_revisor) AS (role, cd_medico)"
     work = (

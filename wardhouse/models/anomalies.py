@@ -5,10 +5,12 @@ and billing from its exams. A gap therefore shows in the table where it arises.
 sees one row per site and day, so the calendar bounds it.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wardhouse.defaults import CURRENT_RUN
+from wardhouse.defaults import CURRENT_RUN, CURRENT_RUN_DATE
 from wardhouse.extracts.visits import site_visits
 from wardhouse.functions.amounts import billed_amount, total_amount
 from wardhouse.scratch import materialize
@@ -35,8 +37,12 @@ def _recent(aggregate: Column, days: int = LEVEL_DAYS) -> Column:
     return aggregate.over(_by_day().rowsBetween(-days, -1))
 
 
-def daily_volumes(sources: Sources) -> DataFrame:
-    """Visits, exams and billing per site for every day from its first to the last of any site."""
+def daily_volumes(sources: Sources, as_of: date) -> DataFrame:
+    """Visits, exams and billing per site for every day from its first to the last of any site.
+
+    After a year without visits a site counts as closed, and has no rows until its next visit. A
+    mistyped year therefore adds one year to the calendar, not centuries.
+    """
     bills = (
         sources.registered("exames")
         .groupBy(*VISIT_KEY)
@@ -44,7 +50,7 @@ def daily_volumes(sources: Sources) -> DataFrame:
     )
     active = materialize(
         site_visits(sources)
-        .where(F.isnotnull("dt_data"))
+        .where(F.col("dt_data") <= as_of)
         .join(bills, VISIT_KEY, "left")
         .groupBy("cd_empresa", "dt_data")
         .agg(
@@ -58,10 +64,11 @@ def daily_volumes(sources: Sources) -> DataFrame:
     # Bookings reach into the future, where quiet days mean nothing.
     [last_day] = active.where(F.col("attended") > 0).agg(F.max("dt_data")).first()
     last_day, day = F.lit(last_day).cast("date"), F.col("dt_data")
+    until = F.least(F.date_sub(F.lead(day).over(_by_day()), 1), day + 7 * PATTERN_WEEKS, last_day)
     on_the_day = (F.when(F.col("day") == day, F.col(name)).otherwise(0) for name in MEASURES)
     return (
         active.where(day <= last_day)
-        .withColumn("until", F.coalesce(F.date_sub(F.lead(day).over(_by_day()), 1), last_day))
+        .withColumn("until", until)
         .withColumn("day", F.explode(F.sequence(day, F.col("until"))))
         .select("cd_empresa", "day", *on_the_day)
         .toDF("cd_empresa", "dt_data", *MEASURES)
@@ -138,10 +145,14 @@ def flag_anomalies(days: DataFrame, threshold: float) -> DataFrame:
 
 
 def detect_site_volume_anomalies(
-    spark: SparkSession, landing: Landing, run: int = CURRENT_RUN, threshold: float = 4.0
+    spark: SparkSession,
+    landing: Landing,
+    run: int = CURRENT_RUN,
+    as_of: date = CURRENT_RUN_DATE,
+    threshold: float = 4.0,
 ) -> DataFrame:
     """Every site's days with actual and expected volumes. `anomaly` is null on a normal day.
 
     Otherwise it is `outage`, `few_visits`, `missing_exams`, `missing_billing` or `excess_visits`.
     """
-    return flag_anomalies(daily_volumes(Sources(spark, landing, run)), threshold)
+    return flag_anomalies(daily_volumes(Sources(spark, landing, run), as_of), threshold)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.operators.sizing import is_small
+from wardhouse.scratch import materialize
 
 ROWS_PER_SALT_SETTING = "spark.wardhouse.rowsPerSalt"
 DEFAULT_ROWS_PER_SALT = 50_000
@@ -56,7 +57,8 @@ def join_parent(
     Small parents are broadcast. Otherwise a sample of the children finds the hot keys. Each gets
     salts in proportion to its rows, its children are dealt over them by a hash of the `spread_by`
     columns, and only its parent is copied. The sample decides where rows meet, never which rows
-    come out. `how` is `inner`, `left`, `left_semi` or `left_anti`.
+    come out. `how` is `inner`, `left`, `left_semi` or `left_anti`. Give `rows_per_salt` where a
+    child can match many parents, so that a key is hot sooner than the session's setting says.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how!r} join would repeat the copies of a hot parent")
@@ -103,6 +105,23 @@ def _hot_keys(rows: DataFrame, keys: list[str], rows_per_salt: int | None) -> Da
     return F.broadcast(spark.createDataFrame(found, heaviest.schema)) if found.num_rows else None
 
 
+def join_exists(
+    children: DataFrame, parents: DataFrame, on: Sequence[str], *, spread_by: Sequence[str]
+) -> DataFrame:
+    """The children whose parent exists.
+
+    Nearly all do, so with large inputs the few orphaned keys are found first, from the key columns
+    alone. If they are few enough to broadcast, the children themselves are never shuffled.
+    """
+    on = list(on)
+    parents = parents.select(*on)
+    if children.isStreaming or is_small(parents):
+        return join_parent(children, parents, on, "left_semi", spread_by=spread_by)
+    children = children.dropna(subset=on)
+    orphans = materialize(children.select(*on).distinct().join(parents, on, "left_anti"), "orphans")
+    return join_parent(children, orphans, on, "left_anti", spread_by=spread_by)
+
+
 def join_children(parents: DataFrame, children: DataFrame, on: Sequence[str]) -> DataFrame:
     """Left join from parents to their children: a row per child, or one for a childless parent.
 

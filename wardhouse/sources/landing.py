@@ -91,15 +91,22 @@ class Sources:
     def _open(self, name: str) -> DataFrame:
         if name in self._stand_ins:
             return self._stand_ins[name]
+        if isinstance(self.landing, Mapping):
+            return self.landing[name]
         if name not in self._opened:
-            if isinstance(self.landing, Mapping):
-                rows = self.landing[name]
-            else:
-                rows = self.spark.read.schema(SCHEMAS[name]).parquet(table_path(self.landing, name))
-            is_lookup = name in ("cadastros", "medicos")
-            self._opened[name] = broadcast_within(rows, LOOKUP_BYTES) if is_lookup else rows
+            path = table_path(self.landing, name)
+            self._opened[name] = self.spark.read.schema(SCHEMAS[name]).parquet(path)
         return self._opened[name]
 
+    def _lookup_table(self, name: str) -> DataFrame:
+        """A table that is marked for broadcast if it is small enough."""
+        if name in self._stand_ins:
+            return broadcast_within(self.table(name), LOOKUP_BYTES)
+        view = f"{name} of {self.databases}"
+        if view not in self._opened:
+            self._opened[view] = broadcast_within(self.table(name), LOOKUP_BYTES)
+        return self._opened[view]
+
     def stream(self, name: str) -> DataFrame:
         """One source table as a stream of the files that land in it."""
         if isinstance(self.landing, Mapping):
@@ -126,8 +133,7 @@ class Sources:
         """A table without the source databases that have no site, to spare them a shuffle."""
         if self.databases is not None:
             return self.table(name)
-        register = broadcast_within(self.table("site_registry"), LOOKUP_BYTES)
-        return self.table(name).join(register, "source_db", "left_semi")
+        return self.table(name).join(self._lookup_table("site_registry"), "source_db", "left_semi")
 
     def lookup(
         self,
@@ -143,7 +149,7 @@ class Sources:
         """
         names = {"cd_item": key, "ds_item": label, "cd_pai": parent, "sn_despesa": is_expense}
         wanted = (f"{column} AS {alias}" for column, alias in names.items() if alias)
-        rows = self.table("cadastros").where(F.col("ds_tabela") == name)
+        rows = self._lookup_table("cadastros").where(F.col("ds_tabela") == name)
         return Dimension(rows.selectExpr("source_db", *wanted), ["source_db", key])
 
     def doctors(self, key: str, **wanted: str) -> Dimension:
@@ -151,7 +157,7 @@ class Sources:
 
         Each keyword names a column to add. Its value is a doctor's column or `licence`.
         """
-        rows = self.table("medicos")
+        rows = self._lookup_table("medicos")
         if "licence" in wanted.values():
             rows = rows.withColumn("licence", licence_id(F.col("ds_crm_nr"), F.col("ds_crm_uf")))
         renamed = (f"{column} AS {alias}" for alias, column in {key: "cd_medico", **wanted}.items())

@@ -95,14 +95,23 @@ class Table:
     def version(self, number: int | None = None) -> Version:
         """The version with the given number, by default the latest."""
         if number is None:
-            names = (name for name in self._versions.names() if name.endswith(".json"))
-            number = max((int(name.removesuffix(".json")) for name in names), default=0)
+            number = self._latest_number()
         if number == 0:
             return Version()
         record = json.loads(self._versions.read_text(_version_file(number)))
         partitions = {int(part): tuple(paths) for part, paths in record["partitions"].items()}
         return Version(number, partitions, record["marks"])
 
+    def _latest_number(self) -> int:
+        """Versions are numbered without gaps, so a few probes find the last of thousands."""
+        known, stride = 0, 1
+        while stride:
+            if self._versions.has(_version_file(known + stride)):
+                known, stride = known + stride, stride * 2
+            else:
+                stride //= 2
+        return known
+
     def read(self, only: Iterable[int] | None = None) -> DataFrame:
         """The stored rows, of all partitions or of `only` some."""
         return self.rows_in(self.version().partitions, only)
