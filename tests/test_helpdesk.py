@@ -6,12 +6,10 @@ import pytest
 
 from tests.support import frame, page_body, rows_of, ticket, write_landing
 from wardhouse.extracts import helpdesk
-from wardhouse.plans.helpdesk import refresh_helpdesk
+from wardhouse.plans.helpdesk import HelpdeskLoader
 from wardhouse.sources import Sources
 from wardhouse.sources.paged import UrlPages, scan_pages
 from wardhouse.sources.schemas import SCHEMAS, TICKET_KEYS
-from wardhouse.warehouse.store import Table
-from wardhouse.warehouse.tables import CUSTOM_FIELDS, TICKET_QUARANTINE, TICKETS
 
 
 def items_of(spark, *bodies):
@@ -76,12 +74,13 @@ def test_the_first_copy_wins_but_a_later_one_may_add_fields(spark):
 def test_fields_are_replaced_along_with_tickets(spark, tmp_path, second_page, tickets, fields):
     bodies = {1: page_body(ticket("old", [field("a", 1)]), 5), 2: second_page}
     pages = [dict(fetch_id=run, run_no=run, body=body) for run, body in bodies.items()]
-    sources, warehouse = Sources(spark, write_landing(tmp_path, ticket_pages=pages)), str(tmp_path)
-    assert refresh_helpdesk(sources, warehouse, 1) == (1, 2, 1, 1, 1)
-    refresh_helpdesk(sources, warehouse, 2)
-    for spec, ids in ((TICKETS, tickets), (CUSTOM_FIELDS, fields)):
-        assert [row.idchamado for row in Table(spark, warehouse, spec).read().collect()] == ids
-    assert Table(spark, warehouse, TICKET_QUARANTINE).read([1]).first().raw_text == "5"
+    sources = Sources(spark, write_landing(tmp_path / "landing", ticket_pages=pages))
+    loader = HelpdeskLoader(sources, str(tmp_path / "warehouse"))
+    first, _ = loader.load_all([1, 2])
+    assert (first.pages_read, first.items_read) == (1, 2)
+    assert [row.idchamado for row in loader.tickets.read().collect()] == tickets
+    assert [row.idchamado for row in loader.fields.read().collect()] == fields
+    assert loader.quarantine.read(only=[1]).first().raw_text == "5"
 
 
 def test_a_scan_plans_from_page_one_and_lands_each_page_once(spark, tmp_path):

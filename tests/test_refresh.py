@@ -1,12 +1,12 @@
 """Stopping, restarting, retrying and repeating the loads."""
 
-from unittest.mock import Mock
+from types import SimpleNamespace
 
 import pytest
 
-from tests.support import all_at_once, assert_same, expected, write_landing
+from tests.support import all_at_once, assert_same, expected
 from wardhouse import history, plans, quality
-from wardhouse.plans import refresh
+from wardhouse.plans.loader import Loader
 from wardhouse.plans.refresh import RefreshStopped, Step, refresh_site, refresh_warehouse
 from wardhouse.sources import Site, Sources
 from wardhouse.warehouse import tables
@@ -22,13 +22,6 @@ LOADED_BY = {
     "load_helpdesk_tickets": tables.TICKETS,
     "load_ticket_custom_fields": tables.CUSTOM_FIELDS,
 }
-LOADS = (
-    "refresh_site_table",
-    "refresh_ledger",
-    "refresh_vaccinations",
-    "refresh_production",
-    "refresh_helpdesk",
-)
 
 
 @pytest.fixture(scope="module")
@@ -43,11 +36,18 @@ def restarted(spark, awkward, tmp_path_factory):
 
 @pytest.fixture
 def loads(monkeypatch):
-    """Stand-ins for the loads, for tests of what calls them."""
-    stand_ins = {name: Mock() for name in LOADS}
-    for name, stand_in in stand_ins.items():
-        monkeypatch.setattr(refresh, name, stand_in)
-    return stand_ins
+    """Stands in for all loads. It records the `tried` ones, and fails those in `to_fail`."""
+    script = SimpleNamespace(tried=[], to_fail=[])
+
+    def load(loader, run, mark=None):
+        step = Step(loader.tables[0].spec.name, run)
+        script.tried.append(step)
+        if step in script.to_fail:
+            script.to_fail.remove(step)
+            raise OSError("disk gone")
+
+    monkeypatch.setattr(Loader, "load", load)
+    return script
 
 
 def test_a_restart_does_only_the_unfinished_loads(spark, awkward, restarted):
@@ -88,25 +88,25 @@ def test_drift_in_a_stored_ledger_spares_the_updated_columns(spark, awkward, res
 
 
 def test_a_failed_load_is_retried_once(spark, awkward, tmp_path, loads):
-    loads["refresh_ledger"].side_effect = [OSError("network hiccup"), None]
+    loads.to_fail = [Step("lancamentos", 1)]
     steps = refresh_warehouse(Sources(spark, awkward), str(tmp_path), runs=[1])
+    assert sorted(loads.tried) == sorted([*steps, Step("lancamentos", 1)])
     assert Step("lancamentos", 1) in steps
 
 
 def test_a_second_failure_is_raised_and_spares_other_tables(spark, awkward, tmp_path, loads):
-    loads["refresh_ledger"].side_effect = OSError("disk gone")
+    loads.to_fail = [Step("lancamentos", 1)] * 2
     with pytest.raises(OSError, match="disk gone"):
         refresh_warehouse(Sources(spark, awkward), str(tmp_path), runs=[1, 2])
-    assert [call.args[2] for call in loads["refresh_ledger"].call_args_list] == [1, 1]
-    assert [call.args[2] for call in loads["refresh_helpdesk"].call_args_list] == [1, 2]
+    assert [run for target, run in loads.tried if target == "lancamentos"] == [1, 1]
+    assert [run for target, run in loads.tried if target == "chamados"] == [1, 2]
 
 
-def test_a_failure_ends_a_site_chain(spark, tmp_path, loads):
-    loads["refresh_site_table"].side_effect = [None, OSError("disk gone")]
+def test_a_failure_ends_a_site_chain(spark, awkward, tmp_path, loads):
+    loads.to_fail = [Step("exames", 1)]
     with pytest.raises(OSError):
-        refresh_site(Sources(spark, write_landing(tmp_path)), str(tmp_path), 1, Site(1, "A", 3))
-    assert loads["refresh_site_table"].call_count == 2
-    loads["refresh_ledger"].assert_not_called()
+        refresh_site(Sources(spark, awkward), str(tmp_path), 1, Site(1, "A", 3))
+    assert loads.tried == [Step("atendimentos", 1), Step("exames", 1)]
 
 
 @pytest.mark.parametrize("job", [plans.append_change_log, history.patient_dimension_history])

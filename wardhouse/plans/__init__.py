@@ -1,8 +1,8 @@
 """Load jobs: each pairs an extract with a load rule and a warehouse table.
 
-The `refresh_*` functions in the modules load one run and are what a schedule calls. The functions
-listed here work through a whole landing folder and return the outcome. Given no warehouse, they
-load a trial one that lasts as long as the application.
+Each table has a `Loader`, and `refresh.refresh_warehouse`, which is what a schedule calls, runs
+them all. The functions listed here work through a landing folder and return the outcome. Given no
+warehouse, they load a trial one that lasts as long as the application.
 """
 
 from wardhouse.plans.database import database_patient_upsert

@@ -12,77 +12,81 @@ from wardhouse.extracts.helpdesk import (
     extract_tickets,
     page_items,
 )
+from wardhouse.plans.loader import Loader
 from wardhouse.scratch import materialize, scratch_path
 from wardhouse.session import side_by_side
 from wardhouse.sources import Landing, Sources
 from wardhouse.sources.paged import LISTING, PageSource, RecordedPages, scan_pages
-from wardhouse.warehouse.loads import full_refresh, merge_rows
-from wardhouse.warehouse.store import Mark, Table, TableSpec, warehouse_or_trial
+from wardhouse.warehouse.loads import Extract, full_refresh, merge_rows, stage_extract
+from wardhouse.warehouse.store import Mark, Table, warehouse_or_trial
 from wardhouse.warehouse.tables import CUSTOM_FIELDS, TICKET_QUARANTINE, TICKETS
 
 logger = logging.getLogger(__name__)
 
 
-class HelpdeskCounts(NamedTuple):
-    """What one helpdesk load read, stored and quarantined."""
+class HelpdeskRun(NamedTuple):
+    """How much of one run was read, and what is staged from it."""
 
+    run: int
     pages_read: int
     items_read: int
-    tickets: int
-    custom_fields: int
-    rejects: int
+    tickets: Extract
+    fields: Extract
+    rejects: Extract
 
 
-def refresh_helpdesk(
-    sources: Sources, warehouse: str, run: int, mark: Mark | None = None
-) -> HelpdeskCounts:
-    """Replace tickets and custom fields from one run's pages, and quarantine its rejects.
+class HelpdeskLoader(Loader[HelpdeskRun, HelpdeskRun]):
+    """Replaces tickets and custom fields from a run's pages, and quarantines its rejects.
 
     The pages are parsed once for all three tables, and none is published until all are written.
     A run without a single loadable ticket leaves tickets and fields as they are.
     """
-    spark = sources.spark
-    pages = sources.at(run).table("ticket_pages")
-    items = materialize(page_items(pages), "helpdesk-items")
-    items_read, loadable = items.agg(F.count("item_pos"), F.count_if(F.isnull("reject"))).first()
-    on_empty = "clear" if loadable else "keep"
-    ticket_table, field_table, quarantine = (
-        Table(spark, warehouse, spec) for spec in (TICKETS, CUSTOM_FIELDS, TICKET_QUARANTINE)
-    )
-    pages_read, *loads = side_by_side(
-        spark,
-        [
-            pages.count,
-            lambda: full_refresh(ticket_table, extract_tickets(items), on_empty),
-            lambda: full_refresh(field_table, extract_custom_fields(items), on_empty),
-            lambda: merge_rows(quarantine, extract_rejects(items), [run], on_empty="clear"),
-        ],
-    )
-    stored = [load.publish(mark).extracted_rows for load in loads]
-    counts = HelpdeskCounts(pages_read, items_read, *stored)
-    logger.info("run %d: %s", run, counts)
-    return counts
 
+    def __init__(self, sources: Sources, warehouse: str | None):
+        super().__init__(sources, warehouse, TICKETS, CUSTOM_FIELDS, TICKET_QUARANTINE)
+        self.tickets, self.fields, self.quarantine = self.tables
 
-def _load_runs(returned: TableSpec, sources: Sources, warehouse: str | None) -> DataFrame:
-    warehouse = warehouse_or_trial(sources.spark, warehouse)
-    for run in sources.runs("ticket_pages"):
-        refresh_helpdesk(sources, warehouse, run)
-    return Table(sources.spark, warehouse, returned).read()
+    def prepare(self, run: int) -> HelpdeskRun:
+        pages = self.sources.at(run).table("ticket_pages")
+        items = materialize(page_items(pages), "helpdesk-items")
+        jobs = [
+            pages.count,
+            items.where(F.isnotnull("item_pos")).count,
+            # Picking the first of each key has made the keys unique already.
+            lambda: stage_extract(self.tickets, extract_tickets(items), check_keys=False),
+            lambda: stage_extract(self.fields, extract_custom_fields(items), check_keys=False),
+            lambda: stage_extract(self.quarantine, extract_rejects(items)),
+        ]
+        return HelpdeskRun(run, *side_by_side(self.sources.spark, jobs))
+
+    def apply(self, prepared: HelpdeskRun, mark: Mark | None = None) -> HelpdeskRun:
+        run, pages_read, items_read, tickets, fields, rejects = prepared
+        logger.info("run %d: %d pages and %d tickets read", run, pages_read, items_read)
+        on_empty = "clear" if tickets.counts else "keep"
+        full_refresh(self.tickets, tickets, on_empty).publish(mark)
+        full_refresh(self.fields, fields, on_empty).publish(mark)
+        merge_rows(self.quarantine, rejects, replacing=[run], on_empty="clear").publish(mark)
+        return prepared
+
+
+def _load_runs(sources: Sources, warehouse: str | None) -> HelpdeskLoader:
+    loader = HelpdeskLoader(sources, warehouse)
+    loader.load_all(sources.runs("ticket_pages"))
+    return loader
 
 
 def load_helpdesk_tickets(
     spark: SparkSession, landing: Landing, warehouse: str | None = None, run: int | None = None
 ) -> DataFrame:
     """Load the helpdesk pages of one run, or of every run, and return the ticket table."""
-    return _load_runs(TICKETS, Sources(spark, landing, run), warehouse)
+    return _load_runs(Sources(spark, landing, run), warehouse).tickets.read()
 
 
 def load_ticket_custom_fields(
     spark: SparkSession, landing: Landing, warehouse: str | None = None, run: int | None = None
 ) -> DataFrame:
     """Load the helpdesk pages of one run, or of every run, and return the custom field table."""
-    return _load_runs(CUSTOM_FIELDS, Sources(spark, landing, run), warehouse)
+    return _load_runs(Sources(spark, landing, run), warehouse).fields.read()
 
 
 def ticket_rejects(

@@ -6,20 +6,18 @@ from pyspark.sql import functions as F
 from wardhouse.defaults import CURRENT_RUN
 from wardhouse.extracts.ledger import extract_ledger, payment_ledger
 from wardhouse.operators.paging import number_rows, page_count, page_rows
+from wardhouse.plans.loader import TableLoader
 from wardhouse.scratch import scratch_path
 from wardhouse.sources import Landing, Sources
-from wardhouse.warehouse.loads import Load, merge_rows
-from wardhouse.warehouse.store import Mark, Table, warehouse_or_trial
 from wardhouse.warehouse.tables import LEDGER
 
 LEDGER_ORDER = ("cd_lancamento", "cd_pagamento")
 PAGE_ROWS = 500
 
 
-def refresh_ledger(sources: Sources, warehouse: str, run: int, mark: Mark | None = None) -> Load:
-    """Upsert one run's payments. A stored payment takes only the new account and amount."""
-    table = Table(sources.spark, warehouse, LEDGER)
-    return merge_rows(table, extract_ledger(sources.at(run))).publish(mark)
+def ledger_loader(sources: Sources, warehouse: str | None) -> TableLoader:
+    """Upserts a run's payments. A stored payment takes only the new account and amount."""
+    return TableLoader(sources, warehouse, LEDGER, extract_ledger)
 
 
 def load_payment_ledger(
@@ -29,10 +27,10 @@ def load_payment_ledger(
 
     Nothing is deleted, so a payment that moves to another entry is listed under both.
     """
-    sources, warehouse = Sources(spark, landing, run), warehouse_or_trial(spark, warehouse)
-    for run in sources.runs("pagamentos"):
-        refresh_ledger(sources, warehouse, run)
-    return Table(spark, warehouse, LEDGER).read()
+    sources = Sources(spark, landing, run)
+    loader = ledger_loader(sources, warehouse)
+    loader.load_all(sources.runs("pagamentos"))
+    return loader.table.read()
 
 
 def sorted_ledger_export(

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,26 +16,25 @@ from wardhouse.defaults import (
 from wardhouse.extracts.change_log import value_digest
 from wardhouse.extracts.teleradiology import extract_production
 from wardhouse.functions.times import month_start, wall_clock
+from wardhouse.plans.loader import TableLoader
 from wardhouse.sources import Landing, Sources
 from wardhouse.sources.schemas import CODE, SCHEMAS, columns
-from wardhouse.warehouse.loads import Load, append_rows, merge_rows
+from wardhouse.warehouse.loads import append_rows
 from wardhouse.warehouse.store import Mark, Table, TableSpec, warehouse_or_trial
 from wardhouse.warehouse.tables import TELERADIOLOGY
 
 LOG_ARCHIVE = TableSpec("audit_log_archive", columns(*SCHEMAS["audit_log"], batch_no=CODE))
 
 
-def refresh_production(
+def production_loader(
     sources: Sources,
-    warehouse: str,
-    run: int,
+    warehouse: str | None,
     start: date = PRODUCTION_START,
     end: date = PRODUCTION_END,
-    mark: Mark | None = None,
-) -> Load:
-    """Upsert one run's exams of the period. A stored exam takes every new value but its site."""
-    table = Table(sources.spark, warehouse, TELERADIOLOGY)
-    return merge_rows(table, extract_production(sources.at(run), start, end)).publish(mark)
+) -> TableLoader:
+    """Upserts a run's exams of the period. A stored exam takes every new value but its site."""
+    exams = partial(extract_production, start=start, end=end)
+    return TableLoader(sources, warehouse, TELERADIOLOGY, exams)
 
 
 def load_teleradiology_production(
@@ -46,10 +46,10 @@ def load_teleradiology_production(
     end: date = PRODUCTION_END,
 ) -> DataFrame:
     """Load one run, or every landed run, into the teleradiology table, and return the table."""
-    sources, warehouse = Sources(spark, landing, run), warehouse_or_trial(spark, warehouse)
-    for run in sources.of(TELERADIOLOGY_SOURCE).runs("atendimentos"):
-        refresh_production(sources, warehouse, run, start, end)
-    return Table(spark, warehouse, TELERADIOLOGY).read()
+    sources = Sources(spark, landing, run)
+    loader = production_loader(sources, warehouse, start, end)
+    loader.load_all(sources.of(TELERADIOLOGY_SOURCE).runs("atendimentos"))
+    return loader.table.read()
 
 
 def archive_log_batch(archive: Table, rows: DataFrame, batch_no: int) -> None:

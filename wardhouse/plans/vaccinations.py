@@ -1,25 +1,23 @@
 """Loading the vaccinations table."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardhouse.defaults import VACCINATION_COMPANY, VACCINATION_SOURCE
 from wardhouse.extracts.vaccinations import extract_vaccinations
+from wardhouse.plans.loader import TableLoader
 from wardhouse.sources import Landing, Sources
-from wardhouse.warehouse.loads import Load, full_refresh
-from wardhouse.warehouse.store import Mark, Table, warehouse_or_trial
+from wardhouse.warehouse.loads import full_refresh
 from wardhouse.warehouse.tables import VACCINATIONS
 
 
-def refresh_vaccinations(
-    sources: Sources,
-    warehouse: str,
-    run: int,
-    company: int = VACCINATION_COMPANY,
-    mark: Mark | None = None,
-) -> Load:
-    """Replace the table with one run's doses. A run without any leaves it as it is."""
-    table = Table(sources.spark, warehouse, VACCINATIONS)
-    return full_refresh(table, extract_vaccinations(sources.at(run), company)).publish(mark)
+def vaccination_loader(
+    sources: Sources, warehouse: str | None, company: int = VACCINATION_COMPANY
+) -> TableLoader:
+    """Replaces the table with a run's doses. A run without any leaves it as it is."""
+    doses = partial(extract_vaccinations, company=company)
+    return TableLoader(sources, warehouse, VACCINATIONS, doses, full_refresh)
 
 
 def load_vaccinations(
@@ -33,7 +31,7 @@ def load_vaccinations(
 
     It has no key: two equal doses in one visit are two rows.
     """
-    sources, warehouse = Sources(spark, landing, run), warehouse_or_trial(spark, warehouse)
-    for run in sources.of(VACCINATION_SOURCE).runs("atendimentos"):
-        refresh_vaccinations(sources, warehouse, run, company)
-    return Table(spark, warehouse, VACCINATIONS).read()
+    sources = Sources(spark, landing, run)
+    loader = vaccination_loader(sources, warehouse, company)
+    loader.load_all(sources.of(VACCINATION_SOURCE).runs("atendimentos"))
+    return loader.table.read()

@@ -9,7 +9,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
-from typing import Literal
+from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +35,13 @@ class DuplicateKeyError(ValueError):
     """An extract holds a null key, or rows that share a key and differ in other columns."""
 
 
+class Extract(NamedTuple):
+    """Rows that are staged in a table's folder, and how many each partition has."""
+
+    partitions: Partitions
+    counts: Mapping[int, int]
+
+
 @dataclass(frozen=True)
 class Load:
     """A prepared change to a table, with the staged extract and its row count per partition."""
@@ -57,9 +64,14 @@ class Load:
         """The rows of the extract."""
         return self.table.rows_in(self.extract, only)
 
-    def result(self) -> DataFrame:
-        """The rows that the table holds after this load."""
-        return self.table.rows_in({**self.before.partitions, **self.changes})
+    def written(self) -> DataFrame:
+        """The rows in the folders that this load adds to the table."""
+        stored = self.before.partitions
+        added = {
+            part: tuple(path for path in paths if path not in stored.get(part, ()))
+            for part, paths in self.changes.items()
+        }
+        return self.table.rows_in(added)
 
     def publish(self, mark: Mark | None = None) -> Load:
         """Make the change visible, together with the job's progress if a mark is given."""
@@ -72,21 +84,40 @@ class Load:
         return self
 
 
-def append_rows(table: Table, rows: DataFrame) -> Load:
+def stage_extract(table: Table, rows: DataFrame, check_keys: bool = True) -> Extract:
+    """Compute rows once, count them and check their keys. Equal rows of one key become one.
+
+    The rules do this themselves when they are given a DataFrame.
+    """
+    keys = table.spec.keys if check_keys else ()
+    staged = table.stage(rows)
+    counts, is_unique = _count(table, staged, keys)
+    if not is_unique:
+        staged = table.stage(table.rows_in(staged).distinct())
+        counts, is_unique = _count(table, staged, keys)
+    if not is_unique:
+        raise DuplicateKeyError(f"{table.spec.name}: {keys} must be unique and not null")
+    return Extract({part: staged[part] for part in counts}, counts)
+
+
+def append_rows(table: Table, rows: DataFrame | Extract) -> Load:
     """Add the rows, repeats included. Stored files are neither read nor rewritten."""
-    load = _stage(table, rows)
+    load = _begin(table, rows)
     return _adding(load, load.extract, to=load.extract)
 
 
-def full_refresh(table: Table, rows: DataFrame, on_empty: OnEmpty = "keep") -> Load:
+def full_refresh(table: Table, rows: DataFrame | Extract, on_empty: OnEmpty = "keep") -> Load:
     """Replace the whole table with the rows."""
-    load = _stage(table, rows)
+    load = _begin(table, rows)
     is_replaced = clears(on_empty) or load.extracted_rows > 0
     return _emptying(load, load.before.partitions if is_replaced else ())
 
 
 def merge_rows(
-    table: Table, rows: DataFrame, replacing: Collection[int] = (), on_empty: OnEmpty = "keep"
+    table: Table,
+    rows: DataFrame | Extract,
+    replacing: Collection[int] = (),
+    on_empty: OnEmpty = "keep",
 ) -> Load:
     """Upsert the rows by the table's keys, except in the partitions that they are `replacing`.
 
@@ -95,7 +126,7 @@ def merge_rows(
     insert-only, so its new rows are added beside the stored files.
     """
     keys, update = table.spec.keys, table.spec.update
-    load = _emptying(_stage(table, rows), replacing if clears(on_empty) else ())
+    load = _emptying(_begin(table, rows), replacing if clears(on_empty) else ())
     shared = [part for part in _shared(load) if part not in replacing]
     if not shared:
         return load
@@ -113,7 +144,7 @@ def fold_rows(table: Table, rows: DataFrame, reduce: Callable[[DataFrame], DataF
     `reduce` turns rows with the table's columns into one per key. It is applied to the new rows,
     and again to them and the stored ones, so it must not matter how its input was grouped before.
     """
-    load = _stage(table, reduce(table.spec.conform(rows)), check_keys=False)
+    load = _begin(table, stage_extract(table, reduce(table.spec.conform(rows)), check_keys=False))
     shared = _shared(load)
     if not shared:
         return load
@@ -121,21 +152,10 @@ def fold_rows(table: Table, rows: DataFrame, reduce: Callable[[DataFrame], DataF
     return _changing(load, table.stage(reduce(together)))
 
 
-def _stage(table: Table, rows: DataFrame, check_keys: bool = True) -> Load:
-    """Compute the extract once, count it and check its keys.
-
-    The load returned replaces exactly the partitions in which the extract has rows.
-    """
-    before, keys = table.version(), table.spec.keys if check_keys else ()
-    extract = table.stage(rows)
-    extracted, is_unique = _count(table, extract, keys)
-    if not is_unique:
-        extract = table.stage(table.rows_in(extract).distinct())
-        extracted, is_unique = _count(table, extract, keys)
-    if not is_unique:
-        raise DuplicateKeyError(f"{table.spec.name}: {keys} must be unique and not null")
-    filled = {part: extract[part] for part in extracted}
-    return Load(table, before, filled, extracted, changes=filled)
+def _begin(table: Table, rows: DataFrame | Extract) -> Load:
+    """A load that replaces exactly the partitions in which the extract has rows."""
+    partitions, counts = rows if isinstance(rows, Extract) else stage_extract(table, rows)
+    return Load(table, table.version(), partitions, counts, changes=partitions)
 
 
 def _count(table: Table, staged: Partitions, keys: Sequence[str]) -> tuple[dict[int, int], bool]:
