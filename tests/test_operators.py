@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, plan_of, rows_of
 from wardhouse.operators import merge, ordered, paging, quantiles
+from wardhouse.operators.events import first_event_after
 from wardhouse.operators.graph import connected_components, page_rank
 from wardhouse.operators.joins import join_parent
 from wardhouse.operators.similarity import similar_strings
@@ -55,6 +56,19 @@ def test_salted_join_spreads_a_key_with_half_of_all_rows(unadapted, hot_key):
     assert largest_task_share(joined) < 0.2
 
 
+def test_exact_copies_of_an_event_are_split_by_the_adaptive_join(spark_at_scale):
+    session = spark_at_scale.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    events = session.range(400_000).selectExpr("least(id, 9) AS k", "least(id, 9) AS at")
+    requests = session.range(10).selectExpr("id AS k", "id - 1 AS asked")
+    firsts = first_event_after(events, requests, "k", "at", "asked", first=["at"])
+    assert len(firsts.collect()) == 10
+    assert "skew=true" in plan_of(firsts)
+
+
 def test_sizes_decide_on_a_broadcast(spark):
     rows = spark.range(1_000)
     assert is_small(rows) and not is_small(spark.range(10**9))

@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 
 from wardhouse.catalog import JOBS
 from wardhouse.files import Folder
+from wardhouse.plans.database import refresh_database
 from wardhouse.plans.extraction import land_run
 from wardhouse.plans.refresh import (
     TABLES_WITH_RUNS,
@@ -46,6 +47,12 @@ def refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     stored_row_counts(spark, options.warehouse).show()
 
 
+def refresh_relational(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load one run into a warehouse that lives in a relational database."""
+    config = json.loads(options.config.read_text(encoding="utf-8"))
+    refresh_database(Sources(spark, options.landing), Database(**config["warehouse"]), options.run)
+
+
 def refresh_one(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load one run of one site, leaving the other sites as they are."""
     site = Site(options.site, options.source, options.company, clear_first=not options.merge)
@@ -123,6 +130,10 @@ def _parser() -> argparse.ArgumentParser:
 
     command("refresh", refresh, "landing", "warehouse")
 
+    relational = command("refresh-database", refresh_relational, "landing")
+    relational.add_argument("--config", type=Path, required=True, help="JSON file naming it")
+    relational.add_argument("--run", type=int, required=True)
+
     site = command("refresh-site", refresh_one, "landing", "warehouse")
     site.add_argument("--run", type=int, required=True)
     site.add_argument("--site", type=int, required=True, help="the site's id in the warehouse")

@@ -95,7 +95,8 @@ def similar_patient_names(
     namesakes = names.where(F.col("count") > 1).selectExpr(
         born, "name AS text_a", "name AS text_b", "0 AS distance"
     )
-    name_pairs = reusable(similar_strings(names, born, "name").unionByName(namesakes), "name-pairs")
+    # Pairs can outnumber names, so they are stored to give the join their true size.
+    name_pairs = materialize(similar_strings(names, born, "name").unionByName(namesakes), "pairs")
 
     halves = join_parent(
         records.toDF(born, "text_a", "a"), name_pairs, [born, "text_a"], spread_by=["a"]

@@ -57,8 +57,10 @@ def join_parent(
     Small parents are broadcast. Otherwise a sample of the children finds the hot keys. Each gets
     salts in proportion to its rows, its children are dealt over them by a hash of the `spread_by`
     columns, and only its parent is copied. The sample decides where rows meet, never which rows
-    come out. `how` is `inner`, `left`, `left_semi` or `left_anti`. Give `rows_per_salt` where a
-    child can match many parents, so that a key is hot sooner than the session's setting says.
+    come out. Exact copies of a child hash alike; Spark's adaptive skew join splits those.
+
+    `how` is `inner`, `left`, `left_semi` or `left_anti`. Give `rows_per_salt` where a child can
+    match many parents, so that a key is hot sooner than the session's setting says.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how!r} join would repeat the copies of a hot parent")

@@ -143,7 +143,7 @@ def _with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     """Add `_group` and `_slice`: how many of its group's cuts a row has reached, null if uncut.
 
     The cuts are rows drawn at random, so every group is cut in proportion to its size, whatever
-    its values. They are stored, so a task that runs again sees the same ones.
+    its values. They affect only the layout, and are stored so that a repeated task sees the same.
     """
     wanted = min(shuffle_partitions(rows) * CUTS_PER_PARTITION, MAX_CUTS // 2)
     most = 2 * wanted - 1

@@ -7,10 +7,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardhouse.operators.sizing import shuffle_partitions
 from wardhouse.scratch import checkpoint
 
 # `monotonically_increasing_id` holds the row's number within its partition in this many low bits.
 ROW_BITS = 33
+# Spark numbers files with five digits, so the names of more would not sort in their order.
+MAX_RANGES = 100_000
 # A top-k plan passes offset + limit rows from every partition through one task.
 MAX_TOP_K = 10_000
 
@@ -27,7 +30,11 @@ def number_rows(rows: DataFrame, order: Sequence[str], alias: str = "row_no") ->
     The sorted partitions are checkpointed and only their sizes are collected. The result is still
     in order, so writing it needs no second sort.
     """
-    ordered = rows.orderBy(*map(F.asc_nulls_last, order))
+    ascending = [F.asc_nulls_last(name) for name in order]
+    if shuffle_partitions(rows) <= MAX_RANGES:
+        ordered = rows.orderBy(*ascending)
+    else:
+        ordered = rows.repartitionByRange(MAX_RANGES, *ascending).sortWithinPartitions(*ascending)
     placed = checkpoint(ordered.withColumn("_id", F.monotonically_increasing_id()))
     placed = placed.withColumn("_range", F.shiftright("_id", ROW_BITS))
     sizes = dict(sorted(placed.groupBy("_range").count().collect()))
