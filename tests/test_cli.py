@@ -1,6 +1,8 @@
 """The command line."""
 
+import re
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
@@ -14,6 +16,11 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert [name for name, _ in lines] == list(JOBS)
 
 
+def test_every_job_is_documented():
+    page = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| `(\w+)`", page, re.MULTILINE) == list(JOBS)
+
+
 @pytest.mark.parametrize(
     "job, setting, value",
     [

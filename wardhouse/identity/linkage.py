@@ -5,6 +5,7 @@ how much likelier it is for one person than for two. Both rates are learned from
 pairs that a fixed rule links, and from pairs drawn at random.
 """
 
+import logging
 import math
 from collections import Counter
 from collections.abc import Sequence
@@ -24,6 +25,8 @@ from wardhouse.operators.similarity import MAX_EDITS, similar_strings
 from wardhouse.scratch import materialize
 from wardhouse.sources import Landing, Sources
 
+logger = logging.getLogger(__name__)
+
 FIELDS = ("name", "birth", "tax", "sex", "city")
 OUTCOMES = ("equal", "close", "different")
 
@@ -188,4 +191,6 @@ def probabilistic_patient_linkage(
 ) -> DataFrame:
     """A work list for the registry desk: record pairs that may be one person, with the odds."""
     records = comparable_records(Sources(spark, landing, run).table("pacientes"))
-    return score_pairs(undecided_pairs(records), learn_match_model(records))
+    model = learn_match_model(records)
+    logger.info("learned %s", model)
+    return score_pairs(undecided_pairs(records), model)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.defaults import CURRENT_RUN, LEDGER_SOURCE
+from wardhouse.functions.codes import decode
 from wardhouse.operators.merge import union_all
 from wardhouse.sources import Landing, Sources
 
@@ -35,6 +36,10 @@ PRIMARY_KEYS = {
     "lancamentos": "cd_lancamento",
 }
 
+# Rows carry positions in these lists through the shuffles, in place of the names.
+CHECKED = [f"{table}.{column}" for table, columns in FOREIGN_KEYS.items() for column in columns]
+TARGETS = sorted({target for columns in FOREIGN_KEYS.values() for target in columns.values()})
+
 
 def _with_source(sources: Sources, name: str) -> DataFrame:
     rows = sources.table(name)
@@ -45,25 +50,27 @@ def _with_source(sources: Sources, name: str) -> DataFrame:
 
 def _used_ids(sources: Sources, name: str) -> DataFrame:
     """One row per row of a table and checked column, from a single scan."""
-    uses = ", ".join(
-        f"'{name}.{column}', '{target}', {column}" for column, target in FOREIGN_KEYS[name].items()
-    )
-    stacked = f"stack({len(FOREIGN_KEYS[name])}, {uses}) AS (ref_name, target, id)"
+    uses = [
+        f"{CHECKED.index(f'{name}.{column}')}, {TARGETS.index(target)}, {column}"
+        for column, target in FOREIGN_KEYS[name].items()
+    ]
+    stacked = f"stack({len(uses)}, {', '.join(uses)}) AS (checked, target, id)"
     return _with_source(sources, name).selectExpr("source_db", stacked)
 
 
 def _existing_ids(sources: Sources) -> DataFrame:
-    targets = {target for checked in FOREIGN_KEYS.values() for target in checked.values()}
-    lookups = (
-        sources.table("cadastros")
-        .where(F.col("ds_tabela").isin(sorted(targets - PRIMARY_KEYS.keys())))
-        .selectExpr("source_db", "ds_tabela AS target", "cd_item AS id")
-    )
+    lookups = sources.table("cadastros").selectExpr("source_db", "ds_tabela", "cd_item")
     tables = (
-        _with_source(sources, name).selectExpr("source_db", f"'{name}' AS target", f"{key} AS id")
+        _with_source(sources, name).select("source_db", F.lit(name), key).toDF(*lookups.columns)
         for name, key in PRIMARY_KEYS.items()
     )
-    return union_all([lookups, *tables]).withColumn("exists", F.lit(True))
+    target = decode(F.col("ds_tabela"), {name: at for at, name in enumerate(TARGETS)})
+    return union_all([lookups, *tables]).select(
+        "source_db",
+        target.alias("target"),
+        F.col("cd_item").alias("id"),
+        F.lit(True).alias("exists"),
+    )
 
 
 def orphan_reference_report(
@@ -79,10 +86,10 @@ def orphan_reference_report(
     is_null = F.isnull("id")
     is_orphan = ~is_null & F.isnull("exists")
     return (
-        used.groupBy("ref_name", "source_db", "target", "id")
+        used.groupBy("checked", "source_db", "target", "id")
         .count()
         .join(_existing_ids(sources), ["source_db", "target", "id"], "left")
-        .groupBy("ref_name", "source_db")
+        .groupBy(F.lit(CHECKED)[F.col("checked")].alias("ref_name"), "source_db")
         .agg(
             F.sum("count").alias("total_rows"),
             F.sum(F.when(is_null, F.col("count")).otherwise(0)).alias("null_rows"),
