@@ -6,9 +6,14 @@ from wardhouse.history.report_events import (
     report_signature_versions,
     visit_integration_times,
 )
-from wardhouse.history.snapshots import patient_dimension_history, visit_snapshot_changes
+from wardhouse.history.snapshots import (
+    exam_rebilling,
+    patient_dimension_history,
+    visit_snapshot_changes,
+)
 
 __all__ = [
+    "exam_rebilling",
     "first_signature_as_of",
     "logged_values_as_of",
     "patient_dimension_history",

@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.defaults import CURRENT_RUN, PREVIOUS_RUN
+from wardhouse.functions.amounts import TOTAL_TYPE, billed_amount
 from wardhouse.operators.merge import changed_columns, pair_up
 from wardhouse.sources import Landing, Sources
-from wardhouse.sources.schemas import CODE, ID, SCHEMAS, TEXT, columns
+from wardhouse.sources.schemas import CODE, EXAM_AMOUNTS, ID, SCHEMAS, TEXT, columns
 from wardhouse.warehouse.store import Mark, Table, TableSpec, warehouse_or_trial
 
 PATIENT = ["source_db", "cd_paciente"]
@@ -48,6 +49,33 @@ def visit_snapshot_changes(
     )
 
 
+def exam_rebilling(
+    spark: SparkSession, landing: Landing, run: int = CURRENT_RUN, previous_run: int = PREVIOUS_RUN
+) -> DataFrame:
+    """The exams whose plan or amounts were changed between two runs, and the effect on revenue.
+
+    A replaced site takes such changes silently, which moves totals that were already reported.
+    A site that is merged into never takes them.
+    """
+    sources, exam = Sources(spark, landing), ["source_db", "cd_exame"]
+    billing = ["cd_plano", *EXAM_AMOUNTS]
+    old, new = (
+        sources.at(one).table("exames").select(*exam, *billing, billed_amount().alias("billed"))
+        for one in (previous_run, run)
+    )
+    return (
+        pair_up(old, new, exam)
+        .where(F.col("old") != F.col("new"))
+        .select(
+            *exam,
+            changed_columns(billing).alias("changed_columns"),
+            F.col("old.billed").alias("old_billed"),
+            F.col("new.billed").alias("new_billed"),
+            (F.col("new.billed") - F.col("old.billed")).cast(TOTAL_TYPE).alias("difference"),
+        )
+    )
+
+
 def advance_versions(open_versions: DataFrame, patients: DataFrame, run: int) -> DataFrame:
     """What the open versions become when they meet a run's patients: kept, closed or succeeded."""
     snapshot = patients.withColumn("from_run", F.lit(run))

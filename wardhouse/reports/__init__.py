@@ -31,7 +31,11 @@ from wardhouse.reports.teleradiology import (
     report_backlog_daily,
     report_turnaround,
 )
-from wardhouse.reports.vaccinations import vaccination_monthly_report, vaccine_dose_intervals
+from wardhouse.reports.vaccinations import (
+    vaccination_monthly_report,
+    vaccination_staff_production,
+    vaccine_dose_intervals,
+)
 from wardhouse.reports.visits import (
     room_busy_time,
     site_peak_occupancy,
@@ -66,6 +70,7 @@ __all__ = [
     "ticket_sla_report",
     "top_requesting_doctors",
     "vaccination_monthly_report",
+    "vaccination_staff_production",
     "vaccine_dose_intervals",
     "visit_stage_durations",
     "visit_status_mix",

@@ -1,10 +1,10 @@
-"""Doses over time. The windows here see one row per month or day, so the calendar bounds them."""
+"""Doses over time and by staff. The calendar or the staff list bounds every window here."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardhouse.defaults import CURRENT_RUN
-from wardhouse.extracts.vaccinations import given_doses
+from wardhouse.extracts.vaccinations import extract_vaccinations, given_doses
 from wardhouse.functions.amounts import total_amount
 from wardhouse.sources import Landing, Sources
 
@@ -27,6 +27,25 @@ def vaccination_monthly_report(
     )
 
 
+def vaccination_staff_production(
+    spark: SparkSession, landing: Landing, run: int = CURRENT_RUN
+) -> DataFrame:
+    """The doses and revenue that each staff member booked and received per month.
+
+    Doses that nobody is recorded for have a null `staff`, so each role's shares add up to 1.
+    """
+    roles = "stack(2, 'booking', ds_fun_marcacao, 'reception', ds_fun_recepcao) AS (role, staff)"
+    month_and_role = Window.partitionBy("data_mes", "role")
+    return (
+        extract_vaccinations(Sources(spark, landing, run))
+        .where(F.isnotnull("dt_data"))
+        .selectExpr("data_mes", "nr_vl_particular", roles)
+        .groupBy("data_mes", "role", "staff")
+        .agg(F.count("*").alias("doses"), total_amount(F.col("nr_vl_particular")).alias("revenue"))
+        .withColumn("dose_share", F.col("doses") / F.sum("doses").over(month_and_role))
+    )
+
+
 def vaccine_dose_intervals(
     spark: SparkSession, landing: Landing, run: int = CURRENT_RUN
 ) -> DataFrame:
