@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, plan_of, rows_of
 from wardhouse.operators import merge, ordered, paging, quantiles
-from wardhouse.operators.events import first_event_after
+from wardhouse.operators.events import with_request
+from wardhouse.operators.expansion import repeat_rows
 from wardhouse.operators.graph import connected_components, page_rank
 from wardhouse.operators.joins import join_parent
 from wardhouse.operators.similarity import similar_strings
@@ -56,17 +57,19 @@ def test_salted_join_spreads_a_key_with_half_of_all_rows(unadapted, hot_key):
     assert largest_task_share(joined) < 0.2
 
 
-def test_exact_copies_of_an_event_are_split_by_the_adaptive_join(spark_at_scale):
-    session = spark_at_scale.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
-    events = session.range(400_000).selectExpr("least(id, 9) AS k", "least(id, 9) AS at")
-    requests = session.range(10).selectExpr("id AS k", "id - 1 AS asked")
-    firsts = first_event_after(events, requests, "k", "at", "asked", first=["at"])
-    assert len(firsts.collect()) == 10
-    assert "skew=true" in plan_of(firsts)
+def test_an_event_that_is_half_of_the_log_does_not_fill_one_task(unadapted):
+    events = unadapted.range(20_000).selectExpr("least(id, 9999) AS k", "least(id, 9999) AS at")
+    matched = with_request(events, unadapted.range(10_000).toDF("k"), "k")
+    assert matched.count() == 10_000
+    assert largest_task_share(matched) < 0.2
+
+
+def test_a_row_with_very_many_copies_is_repeated_by_many_tasks(unadapted):
+    counted = frame(unadapted, "k string, n int", [("none", 0), ("one", 1), ("hot", 1_000_001)])
+    copies = repeat_rows(counted, F.col("n"), "copy")
+    numbering = copies.groupBy("k").agg(F.count("*"), F.count_distinct("copy"), F.max("copy"))
+    assert rows_of(numbering) == [("hot", *[1_000_001] * 3), ("one", 1, 1, 1)]
+    assert largest_task_share(copies) < 0.25
 
 
 def test_sizes_decide_on_a_broadcast(spark):

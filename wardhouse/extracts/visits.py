@@ -34,16 +34,20 @@ def with_presence_flags(sources: Sources, visits: DataFrame) -> DataFrame:
     return join_optional(visits, sources.doctors("cd_medico").flagged("has_doctor"))
 
 
+def with_performer(sources: Sources, visits: DataFrame) -> DataFrame:
+    """The visits whose performing doctor exists, with that doctor's name."""
+    return join_required(visits, sources.doctors("cd_medico", ds_executante="ds_medico"))
+
+
 def complete_visits(sources: Sources) -> DataFrame:
     """The visits that the warehouse takes: those with a site, a performing doctor and a patient."""
-    visits = with_patient(sources, site_visits(sources))
-    return join_required(visits, sources.doctors("cd_medico", ds_executante="ds_medico"))
+    return with_performer(sources, with_patient(sources, site_visits(sources)))
 
 
-def extract_visits(sources: Sources) -> DataFrame:
-    """The complete visits with their labels, and their times as the visits table names them."""
+def labelled(sources: Sources, visits: DataFrame) -> DataFrame:
+    """The visits with their labels, and their times as the visits table names and writes them."""
     visits = join_optional(
-        complete_visits(sources),
+        visits,
         sources.lookup("atendimentos_avisos", "nr_aviso", "ds_aviso"),
         sources.lookup("atendimentos_localizacao", "cd_localizacao", "ds_localizacao"),
     )
@@ -56,6 +60,11 @@ def extract_visits(sources: Sources) -> DataFrame:
     )
 
 
+def extract_visits(sources: Sources) -> DataFrame:
+    """One row per complete visit, with the columns of the visits table."""
+    return labelled(sources, complete_visits(sources))
+
+
 def visit_facts(spark: SparkSession, landing: Landing, run: int = CURRENT_RUN) -> DataFrame:
     """Every site's visits as the sources have them in one run, without loading anything."""
     return VISITS.conform(extract_visits(Sources(spark, landing, run)))

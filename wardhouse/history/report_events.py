@@ -93,7 +93,8 @@ def report_signature_versions(
     )
     signings = sources.table("laudos_assinados").selectExpr("cd_laudo AS cd_exame", "dt_assinado")
     signed_at = F.col("dt_assinado")
-    versions = join_children(reusable(exams, "exams"), signings.distinct(), ["cd_exame"])
+    signings = reusable(signings.distinct(), "signings")
+    versions = join_children(reusable(exams, "exams"), signings, ["cd_exame"])
     return ordered_scan(
         versions.withColumn("is_undated", signed_at.isNull()),
         ["cd_exame"],

@@ -1,11 +1,14 @@
 """Picking one event per key from a log, by aggregates that thin out hot keys before a shuffle."""
 
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.operators.joins import join_parent
+from wardhouse.operators.sizing import is_small
+from wardhouse.scratch import materialize
 
 
 def first_event(events: DataFrame, key: str, time: str, alias: str) -> DataFrame:
@@ -13,12 +16,15 @@ def first_event(events: DataFrame, key: str, time: str, alias: str) -> DataFrame
     return events.groupBy(key).agg(F.min(time).alias(alias))
 
 
-def events_after(
-    events: DataFrame, requests: DataFrame, key: str, time: str, after: str
-) -> DataFrame:
-    """The events whose `time` is strictly later than the `after` of their key's one request."""
-    matched = join_parent(events, requests.select(key, after), [key], spread_by=[time])
-    return matched.where(F.col(time) > F.col(after))
+def with_request(events: DataFrame, requests: DataFrame, key: str) -> DataFrame:
+    """Each event with the columns of its key's one request, for uses in which repeats don't count.
+
+    Unless the requests can be broadcast, repeats are dropped first: an event that is redelivered
+    endlessly would otherwise fill one task. Pass only the event columns that are needed.
+    """
+    if not is_small(requests):
+        events = materialize(events.distinct(), "events")
+    return join_parent(events, requests, [key], spread_by=events.columns)
 
 
 def first_event_after(
@@ -35,4 +41,6 @@ def first_event_after(
     as a struct. An order that starts with `time` makes this a forward as-of join.
     """
     firsts = (F.min(F.struct(*columns)).alias(name) for name, columns in orders.items())
-    return events_after(events, requests, key, time, after).groupBy(key).agg(*firsts)
+    needed = dict.fromkeys([key, time, *chain.from_iterable(orders.values())])
+    matched = with_request(events.select(*needed), requests.select(key, after), key)
+    return matched.where(F.col(time) > F.col(after)).groupBy(key).agg(*firsts)

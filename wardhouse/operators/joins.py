@@ -57,7 +57,7 @@ def join_parent(
     Small parents are broadcast. Otherwise a sample of the children finds the hot keys. Each gets
     salts in proportion to its rows, its children are dealt over them by a hash of the `spread_by`
     columns, and only its parent is copied. The sample decides where rows meet, never which rows
-    come out. Exact copies of a child hash alike; Spark's adaptive skew join splits those.
+    come out. Exact copies of a child hash alike, so drop or count them first.
 
     `how` is `inner`, `left`, `left_semi` or `left_anti`. Give `rows_per_salt` where a child can
     match many parents, so that a key is hot sooner than the session's setting says.
@@ -67,8 +67,8 @@ def join_parent(
     on = list(on)
     if is_small(parents):
         return children.join(F.broadcast(parents), on, how)
-    can_be_skewed = not children.isStreaming and not is_small(children)
-    hot = _hot_keys(children, on, rows_per_salt) if can_be_skewed or rows_per_salt else None
+    can_be_skewed = rows_per_salt is not None or not is_small(children)
+    hot = _hot_keys(children, on, rows_per_salt) if can_be_skewed else None
     if hot is None:
         return children.join(parents, on, how)
 
@@ -117,7 +117,7 @@ def join_exists(
     """
     on = list(on)
     parents = parents.select(*on)
-    if children.isStreaming or is_small(parents):
+    if is_small(parents):
         return join_parent(children, parents, on, "left_semi", spread_by=spread_by)
     children = children.dropna(subset=on)
     orphans = materialize(children.select(*on).distinct().join(parents, on, "left_anti"), "orphans")
@@ -128,7 +128,7 @@ def join_children(parents: DataFrame, children: DataFrame, on: Sequence[str]) ->
     """Left join from parents to their children: a row per child, or one for a childless parent.
 
     Spark cannot split a hot key on the optional side of an outer join, so the matches and the
-    childless parents are found separately. `parents` is read twice.
+    childless parents are found separately. Both sides are read more than once.
     """
     on = list(on)
     matched = join_parent(children, parents, on, spread_by=children.columns)

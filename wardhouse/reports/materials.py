@@ -5,22 +5,29 @@ from pyspark.sql import functions as F
 
 from wardhouse.defaults import CURRENT_RUN
 from wardhouse.extracts.exams import STOCK_KEY, site_exams
+from wardhouse.operators.expansion import repeat_rows
 from wardhouse.operators.joins import join_children, join_optional, join_parent, join_required
 from wardhouse.operators.sizing import reusable
 from wardhouse.sources import Landing, Sources
 
 
 def exam_material_lots(spark: SparkSession, landing: Landing, run: int = CURRENT_RUN) -> DataFrame:
-    """Every stock row of every site exam. An exam that used no material has one row saying so."""
+    """Every stock row of every site exam. An exam that used no material has one row saying so.
+
+    Repeated stock rows go through the join as one row with a count, and are restored after it.
+    """
     sources = Sources(spark, landing, run)
     exams = site_exams(sources, "dt_data").select(*STOCK_KEY, "cd_empresa", "dt_data")
-    stock = sources.table("estoques_controle").withColumn("is_stock", F.lit(True))
+    stock = sources.table("estoques_controle")
+    stock = reusable(stock.groupBy(*stock.columns).agg(F.count("*").alias("copies")), "stock")
+    [most_copies] = stock.agg(F.max("copies")).first()
     used = join_children(reusable(exams, "exams"), stock, STOCK_KEY)
+    used = repeat_rows(used, F.coalesce("copies", F.lit(1)), "copy", at_most=most_copies)
     return join_optional(used, sources.lookup("materiais", "cd_material", "ds_material")).select(
         "cd_empresa",
         "cd_exame",
         "dt_data",
-        F.isnotnull("is_stock").alias("has_stock"),
+        F.isnotnull("copies").alias("has_stock"),
         "cd_material",
         "ds_material",
         "ds_lote",

@@ -17,9 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardhouse.operators.expansion import repeat_rows
 from wardhouse.operators.nested import parse_json_pages
 from wardhouse.operators.paging import page_count
-from wardhouse.operators.sizing import shuffle_partitions
 from wardhouse.scratch import materialize
 from wardhouse.sources.schemas import PAGE_ITEMS_KEY, PAGE_SIZE, PAGE_TOTAL_KEY, SCHEMAS
 
@@ -28,7 +28,6 @@ PAGE = [*LISTING, "page_no"]
 RESPONSE_SCHEMA = SCHEMAS["ticket_pages"]
 
 MAX_PAGE_NO = 2**31 - 1
-PAGES_PER_BLOCK = 10_000
 PAGES_PER_BATCH = 32
 
 
@@ -157,19 +156,9 @@ def _responses(landed: DataFrame) -> DataFrame:
 
 
 def _plan(first_pages: DataFrame, page_size: int) -> DataFrame:
-    """One row per page to read; just page 1, without a `page_count`, if that is unknown.
-
-    Pages are numbered in blocks, so that a very long listing is spread over many tasks.
-    """
+    """One row per page to read; just page 1, without a `page_count`, if that is unknown."""
     total = F.col("response.total")
     pages = F.when(total.between(0, MAX_PAGE_NO * page_size), page_count(total, page_size))
-    last = F.coalesce("page_count", F.lit(1))
-    block_starts = F.sequence(F.lit(1), last, F.lit(PAGES_PER_BLOCK))
-    block = F.sequence("block_start", F.least(F.col("block_start") + PAGES_PER_BLOCK - 1, last))
-    return (
-        first_pages.select(*LISTING, pages.alias("page_count"))
-        .where(last > 0)
-        .withColumn("block_start", F.explode(block_starts))
-        .repartition(shuffle_partitions(first_pages), *LISTING, "block_start")
-        .select(*LISTING, F.explode(block.cast("array<int>")).alias("page_no"), "page_count")
-    )
+    listings = first_pages.select(*LISTING, pages.alias("page_count"))
+    numbered = repeat_rows(listings, F.coalesce("page_count", F.lit(1)), "page_no")
+    return numbered.withColumn("page_no", F.col("page_no").cast("int"))

@@ -4,6 +4,9 @@ Structured Streaming finds the new files, transforms their rows, and appends the
 its exactly-once file sink. Everything received since the table was last published is one numbered
 arrival, which is merged in one go however many micro-batches it took. The number is published
 with the rows, so after a stop at any point the next call merges just what is still outstanding.
+
+Parsing, filtering and lookups belong in the stream. Joins with large tables belong in the merge,
+where they run once per arrival and their hot keys can be found and salted.
 """
 
 from collections.abc import Callable

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wardhouse.extracts.helpdesk import accepted, extract_rejects, page_items
 from wardhouse.extracts.ledger import extract_ledger
-from wardhouse.extracts.visits import extract_visits
+from wardhouse.extracts.visits import labelled, site_visits, with_patient, with_performer
 from wardhouse.functions.codes import decode
 from wardhouse.operators.merge import collapse_runs, keep_first
 from wardhouse.plans.sites import replaced_sites
@@ -48,9 +48,10 @@ def stream_site_visit_loads(
     sources = Sources(spark, landing)
     table = Table(spark, warehouse_or_trial(spark, warehouse), VISITS)
     sites = sources.sites()
-    replaced = replaced_sites(sites)
+    sources, replaced = sources.with_sites(sites), replaced_sites(sites)
 
-    def merge(visits: DataFrame) -> Load:
+    def merge(arrived: DataFrame) -> Load:
+        visits = VISITS.conform(with_patient(sources, arrived), *RUN_SPAN)
         # Of a site that is replaced, only the last run with any rows matters.
         site, run = F.col("cd_empresa"), F.col("last_run")
         last_runs = dict(visits.where(site.isin(replaced)).groupBy(site).agg(F.max(run)).collect())
@@ -58,8 +59,9 @@ def stream_site_visit_loads(
             visits = visits.where(run == F.coalesce(decode(site, last_runs), run))
         return merge_rows(table, collapse_runs(visits, VISITS.keys, VISITS.update), replaced)
 
-    arriving = sources.with_sites(sites).with_table("atendimentos", sources.stream("atendimentos"))
-    recurring_load(VISITS.conform(extract_visits(arriving), *RUN_SPAN), table, merge)
+    stream = site_visits(sources.with_table("atendimentos", sources.stream("atendimentos")))
+    stream = labelled(sources, with_performer(sources, stream))
+    recurring_load(VISITS.conform(stream, "source_db", "run_no"), table, merge)
     return table.read()
 
 
@@ -73,11 +75,13 @@ def stream_ledger_upserts(
     """
     sources = Sources(spark, landing)
     table = Table(spark, warehouse_or_trial(spark, warehouse), STREAMED_LEDGER)
-    payments = extract_ledger(sources.with_table("pagamentos", sources.stream("pagamentos")))
     upsert = partial(collapse_runs, keys=LEDGER.keys, update=LEDGER.update)
-    recurring_load(
-        LEDGER.conform(payments, *RUN_SPAN), table, lambda rows: fold_rows(table, rows, upsert)
-    )
+
+    def merge(arrived: DataFrame) -> Load:
+        payments = extract_ledger(sources.with_table("pagamentos", arrived))
+        return fold_rows(table, LEDGER.conform(payments, *RUN_SPAN), upsert)
+
+    recurring_load(sources.stream("pagamentos").where(F.isnotnull("cd_lancamento")), table, merge)
     return table.read()
 
 

@@ -12,7 +12,7 @@ from wardhouse.extracts.change_log import (
     logged,
 )
 from wardhouse.functions.times import EPOCH, wall_clock
-from wardhouse.operators.joins import join_parent
+from wardhouse.operators.events import with_request
 from wardhouse.operators.ordered import min_before, ordered_scan, sum_before
 from wardhouse.sources import Landing, Sources
 from wardhouse.sources.schemas import COUNT, FLAG, ID, TEXT, TIME, columns
@@ -66,8 +66,7 @@ def stream_report_milestones(
     table = Table(spark, warehouse_or_trial(spark, warehouse), REPORT_MILESTONES)
 
     def merge(events: DataFrame) -> Load:
-        # The join waits until here because a hot key can be found and salted only in a batch.
-        events = join_parent(events, exam_requests(sources), ["cd_exame"], spread_by=["dt_log"])
+        events = with_request(events, exam_requests(sources), "cd_exame")
         is_after_request = F.isnotnull("ds_after") & (F.col("dt_log") > F.col("requested_at"))
         milestones = events.where(F.col("is_integration") | is_after_request).withColumns(
             {
