@@ -9,12 +9,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, plan_of, rows_of
+from tests.support import frame, largest_task_share, plan_of, rows_of
 from wardhouse.operators import merge, ordered, paging, quantiles
 from wardhouse.operators.events import with_request
 from wardhouse.operators.expansion import repeat_rows
 from wardhouse.operators.graph import connected_components, page_rank
-from wardhouse.operators.joins import join_parent
+from wardhouse.operators.joins import ROWS_PER_SALT_SETTING, join_parent
 from wardhouse.operators.similarity import similar_strings
 from wardhouse.operators.sizing import broadcast_within, is_small
 
@@ -31,14 +31,10 @@ def unadapted(spark_at_scale):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "8")
+    session.conf.set(ROWS_PER_SALT_SETTING, "100")
     return session
 
 
-def largest_task_share(rows):
-    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
-
-
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_the_plain_join(spark_at_scale, rng, how):
     keys = [1] * 5 + [2, 3, 4, 9, 9, None]
@@ -53,7 +49,7 @@ def test_salted_join_equals_the_plain_join(spark_at_scale, rng, how):
 def test_salted_join_spreads_a_key_with_half_of_all_rows(unadapted, hot_key):
     children = unadapted.range(20_000).selectExpr(f"IF(id < 10000, {hot_key}, id) AS k", "id")
     parents = unadapted.range(20_000).selectExpr("id AS k", "id AS v")
-    joined = join_parent(children, parents, ["k"], "left", spread_by=["id"], rows_per_salt=100)
+    joined = join_parent(children, parents, ["k"], "left", spread_by=["id"])
     assert largest_task_share(joined) < 0.2
 
 

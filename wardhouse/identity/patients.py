@@ -1,6 +1,6 @@
 """Patient records that are one person by fixed rules, and records that look like it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.defaults import CURRENT_RUN
@@ -13,9 +13,10 @@ from wardhouse.scratch import materialize
 from wardhouse.sources import Landing, Sources
 
 RECORD = ["source_db", "cd_paciente"]
+BORN = "dt_nascimento"
 
-# Each of a name's records pairs with every other, so a name is hot at far fewer rows than usual.
-NAMESAKES_PER_SALT = 500
+# The pairs of a name with many records are made in one tile for every so many of its records.
+RECORDS_PER_TILE = 128
 
 
 def keyed_records(patients: DataFrame, *columns: str) -> DataFrame:
@@ -27,7 +28,7 @@ def keyed_records(patients: DataFrame, *columns: str) -> DataFrame:
         *RECORD,
         name_key(F.col("ds_paciente")).alias("name"),
         tax_key(F.col("ds_cpf")).alias("tax"),
-        "dt_nascimento",
+        BORN,
         *columns,
     )
     return materialize(keyed.withColumn("name", empty_as_null(F.col("name"))), "patient-keys")
@@ -39,9 +40,7 @@ def _with_person_key(records: DataFrame) -> DataFrame:
     Records are not linked to each other. A name and birth date is anchored to the smallest tax
     number seen with it, so the graph has an edge only where one is seen with a second number.
     """
-    records = records.select(
-        *RECORD, "tax", F.concat("dt_nascimento", F.lit(" "), "name").alias("born_name")
-    )
+    records = records.select(*RECORD, "tax", F.concat(BORN, F.lit(" "), "name").alias("born_name"))
     anchors = records.dropna().groupBy("born_name").agg(F.min("tax").alias("anchor"))
     anchored = join_parent(records, anchors, ["born_name"], "left", spread_by=RECORD)
     anchored = reusable(anchored.withColumn("node", F.coalesce("tax", "anchor")), "anchored")
@@ -80,6 +79,23 @@ def patient_identity_clusters(
     )
 
 
+def _record_pairs(name_pairs: DataFrame, records: DataFrame) -> DataFrame:
+    """Each record `a` of a pair's first name with each record `b` of its second.
+
+    The first are dealt over the pair's `tiles`, and the second copied to all of them. The number
+    of partitions is stated, since Spark would merge them before it sees how much they grow.
+    """
+
+    def side(name: str, tile: Column) -> DataFrame:
+        on = [BORN, f"text_{name}"]
+        matched = join_parent(records.toDF(*on, name), name_pairs, on, spread_by=[name])
+        return matched.withColumn("tile", tile).repartition(shuffle_partitions(records), *keys)
+
+    keys = [*name_pairs.columns, "tile"]
+    first = side("a", F.pmod(F.xxhash64("a"), "tiles") + 1)
+    return first.join(side("b", F.explode(F.sequence(F.lit(1), "tiles"))), keys)
+
+
 def similar_patient_names(
     spark: SparkSession, landing: Landing, run: int = CURRENT_RUN
 ) -> DataFrame:
@@ -88,33 +104,22 @@ def similar_patient_names(
     Case and accents are ignored. Distinct names are matched first and records attached last, so
     copies of a name add nothing but the rows that they are owed in the result.
     """
-    born = "dt_nascimento"
     records = keyed_records(Sources(spark, landing, run).table("pacientes"))
-    records = records.select(born, "name", F.struct(*RECORD).alias("record")).dropna()
-    names = reusable(records.groupBy(born, "name").count(), "names")
-    namesakes = names.where(F.col("count") > 1).selectExpr(
-        born, "name AS text_a", "name AS text_b", "0 AS distance"
-    )
-    # Pairs can outnumber names, so they are stored to give the join their true size.
-    name_pairs = materialize(similar_strings(names, born, "name").unionByName(namesakes), "pairs")
-
-    halves = join_parent(
-        records.toDF(born, "text_a", "a"), name_pairs, [born, "text_a"], spread_by=["a"]
-    )
-    halves = reusable(halves.repartition(shuffle_partitions(halves), "a"), "half-pairs")
-    pairs = join_parent(
-        halves,
-        records.toDF(born, "text_b", "b"),
-        [born, "text_b"],
-        spread_by=["a"],
-        rows_per_salt=NAMESAKES_PER_SALT,
-    )
+    records = records.select(BORN, "name", F.struct(*RECORD).alias("record")).dropna()
+    tiles = F.ceil(F.count("*") / RECORDS_PER_TILE).alias("tiles")
+    names = records.groupBy(BORN, "name").agg(tiles, (F.count("*") > 1).alias("is_shared"))
+    names = reusable(names, "names").withColumnRenamed("name", "text_b")
+    equal = names.where("is_shared").selectExpr("*", "text_b AS text_a", "0 AS distance")
+    similar = similar_strings(names, BORN, "text_b").join(names, [BORN, "text_b"])
+    # Pairs can outnumber names, so they are stored to give the joins their true size.
+    name_pairs = materialize(similar.unionByName(equal).drop("is_shared"), "name-pairs")
+    pairs = _record_pairs(name_pairs, records)
     first, second = F.least("a", "b"), F.greatest("a", "b")
     return pairs.where((F.col("distance") > 0) | (F.col("a") < F.col("b"))).select(
         first["source_db"].alias("source_a"),
         first["cd_paciente"].alias("patient_a"),
         second["source_db"].alias("source_b"),
         second["cd_paciente"].alias("patient_b"),
-        born,
+        BORN,
         "distance",
     )

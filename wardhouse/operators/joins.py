@@ -50,7 +50,6 @@ def join_parent(
     how: str = "inner",
     *,
     spread_by: Sequence[str],
-    rows_per_salt: int | None = None,
 ) -> DataFrame:
     """Join many children to their parent, however many of them share one.
 
@@ -59,16 +58,14 @@ def join_parent(
     columns, and only its parent is copied. The sample decides where rows meet, never which rows
     come out. Exact copies of a child hash alike, so drop or count them first.
 
-    `how` is `inner`, `left`, `left_semi` or `left_anti`. Give `rows_per_salt` where a child can
-    match many parents, so that a key is hot sooner than the session's setting says.
+    `how` is `inner`, `left`, `left_semi` or `left_anti`.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how!r} join would repeat the copies of a hot parent")
     on = list(on)
     if is_small(parents):
         return children.join(F.broadcast(parents), on, how)
-    can_be_skewed = rows_per_salt is not None or not is_small(children)
-    hot = _hot_keys(children, on, rows_per_salt) if can_be_skewed else None
+    hot = None if is_small(children) else _hot_keys(children, on)
     if hot is None:
         return children.join(parents, on, how)
 
@@ -82,15 +79,14 @@ def join_parent(
     return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, keys: list[str], rows_per_salt: int | None) -> DataFrame | None:
+def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
     """The heaviest keys with their `_salts`, ready to broadcast; None if no key needs salting.
 
     A key beyond the heaviest `MAX_SALTED_KEYS` holds under a thousandth of the rows and is joined
     unsalted.
     """
     spark = rows.sparkSession
-    if rows_per_salt is None:
-        rows_per_salt = int(spark.conf.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))
+    rows_per_salt = int(spark.conf.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))
     fraction = min(1.0, SAMPLES_PER_SALT / rows_per_salt)
     salts = F.least(F.ceil(F.count("*") / (fraction * rows_per_salt)), F.lit(MAX_SALTS))
     heaviest = (
