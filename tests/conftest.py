@@ -16,6 +16,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        "spark.executorEnv.PYTHONPATH": str(Path(__file__).resolve().parents[1]),
         # The tests run thousands of tiny tasks, for which large buffers and full JIT do not pay.
         "spark.buffer.pageSize": "1m",
         "spark.driver.extraJavaOptions": (

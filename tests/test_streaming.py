@@ -58,6 +58,9 @@ def run_with_a_stop(spark, job, folder, doomed):
     # A task that was lost before its commit leaves a file like this one behind.
     received = next(folder.glob("warehouse/*/stream/inbox/arrival=2/part-*"))
     shutil.copy(received, received.with_name("part-of-a-lost-task.parquet"))
+    # A retention job may take merged arrivals away, so they must never be read again.
+    for merged in folder.glob("warehouse/*/stream/inbox/arrival=1/part-*"):
+        merged.write_text("deliberately not Parquet")
     return deliver_and_run(2).toArrow(), landing
 
 

@@ -71,7 +71,8 @@ def stream_ledger_upserts(
     """Upsert newly landed payments into a stored ledger, and return it.
 
     Each row remembers the first and last run that brought it, so the ledger ends up as the batch
-    load would leave it even when an older run's payments arrive late.
+    load would leave it even when an older run's payments arrive late. A run's ledger entries must
+    land before its payments.
     """
     sources = Sources(spark, landing)
     table = Table(spark, warehouse_or_trial(spark, warehouse), STREAMED_LEDGER)
