@@ -29,15 +29,19 @@ def test_every_job_is_documented():
         ("referral_network_rank", "damping=0.5", 0.5),
         ("ticket_custom_field_pivot", "labels=Setor,Ramal", ("Setor", "Ramal")),
         ("load_site_visits", "warehouse=a=b", "a=b"),
+        ("load_site_visits", "run=3", 3),
+        ("replace_sites_clearing_empty", "on_empty=keep", "keep"),
+        ("append_change_log", "cutoffs=2021-01-01", (datetime(2021, 1, 1),)),
     ],
 )
-def test_settings_take_the_type_of_their_default(job, setting, value):
+def test_settings_take_their_declared_type(job, setting, value):
     assert list(job_arguments(JOBS[job], [setting]).values()) == [value]
 
 
-def test_an_unknown_setting_names_the_known_ones():
-    with pytest.raises(SystemExit, match="limit, offset"):
-        job_arguments(JOBS["ledger_slice"], ["size=5"])
+@pytest.mark.parametrize("setting", ["size=5", "site=1,A,3"])
+def test_a_setting_that_cannot_be_given_names_those_that_can(setting):
+    with pytest.raises(SystemExit, match="takes: warehouse, run"):
+        job_arguments(JOBS["refresh_one_site"], [setting])
 
 
 def test_a_report_reads_the_latest_run_unless_told_otherwise(spark, awkward, tmp_path):

@@ -2,10 +2,12 @@
 
 import re
 
-from tests.support import plan_of
-from wardhouse import extracts, reports
+from tests.support import assert_same, expected, plan_of
+from wardhouse import extracts, reports, streaming
 from wardhouse.extracts.exams import extract_exams
 from wardhouse.sources import Site, Sources
+from wardhouse.sources.landing import table_path
+from wardhouse.sources.schemas import SCHEMAS
 
 
 def scans_of(rows, table):
@@ -36,3 +38,15 @@ def test_a_report_reads_only_the_columns_it_needs(spark, awkward):
     [scan] = scans_of(reports.visit_status_mix(spark, awkward), "atendimentos")
     read = re.findall(r"(\w+):", scan.partition("ReadSchema: ")[2])
     assert read == ["source_db", "run_no", "cd_sala", "ds_status", "dt_data"]
+
+
+def test_a_landing_may_be_partitioned_by_run_and_source(spark, awkward, tmp_path):
+    sources, landing = Sources(spark, awkward), str(tmp_path)
+    for name, schema in SCHEMAS.items():
+        by = [column for column in ("run_no", "source_db") if column in schema.names]
+        sources.table(name).write.partitionBy(*by).parquet(table_path(landing, name))
+
+    [scan] = scans_of(extracts.vaccination_facts(spark, landing), "exames")
+    assert re.search(r"PartitionFilters: \[.*run_no#\d+ = 2.*source_db#\d+ = I", scan)
+    for job in (reports.exam_material_lots, streaming.stream_site_visit_loads):
+        assert_same(job(spark, landing), expected(awkward, job.__name__))

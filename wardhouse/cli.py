@@ -5,7 +5,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -27,8 +27,22 @@ from wardhouse.sources.jdbc import Database
 from wardhouse.sources.paged import UrlPages
 from wardhouse.sources.schemas import columns
 from wardhouse.streaming.arrivals import merged_arrivals
+from wardhouse.warehouse.loads import OnEmpty
 from wardhouse.warehouse.store import Table, TableSpec
 
+# How a job's option is read from text, by its declared type. Other options need Python.
+PARSERS = {
+    int: int,
+    int | None: int,
+    float: float,
+    str | None: str,
+    OnEmpty: str,
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+    Sequence[str]: lambda text: tuple(text.split(",")),
+    Sequence[datetime]: lambda text: tuple(map(datetime.fromisoformat, text.split(","))),
+}
+
 
 def land(spark: SparkSession, options: argparse.Namespace) -> None:
     """Copy the source databases and the helpdesk into a new landing folder."""
@@ -60,13 +74,14 @@ def refresh_one(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def run_job(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run any job, and show its first rows or write them all."""
+    """Run any job, and show its first rows or write them all. Reports read the latest run."""
     job = JOBS[options.job]
     arguments = job_arguments(job, options.set)
-    needs_one_run = _defaults(job).get("run") is not None
+    parameters = inspect.signature(job).parameters
+    needs_one_run = "run" in parameters and parameters["run"].default is not None
     if needs_one_run and "run" not in arguments:
         arguments["run"] = max(Sources(spark, options.landing).runs(*TABLES_WITH_RUNS), default=0)
-    if "previous_run" in _defaults(job):
+    if "previous_run" in parameters:
         arguments.setdefault("previous_run", arguments["run"] - 1)
     result = job(spark, options.landing, **arguments)
     if options.output:
@@ -84,29 +99,18 @@ def list_superseded(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def job_arguments(job: Callable, settings: Sequence[str]) -> dict[str, object]:
-    """Turn `name=value` texts into a job's keyword arguments, typed like their defaults."""
-    defaults, arguments = _defaults(job), {}
+    """Turn `name=value` texts into a job's keyword arguments, with their declared types."""
+    parameters = inspect.signature(job).parameters.values()
+    parsers = {one.name: PARSERS[one.annotation] for one in parameters if one.annotation in PARSERS}
+    arguments = {}
     for setting in settings:
         name, _, text = setting.partition("=")
-        if name not in defaults:
-            raise SystemExit(f"{job.__name__} has no {name!r}; it takes: {', '.join(defaults)}")
-        arguments[name] = int(text) if name == "run" else _typed_like(defaults[name], text)
+        if name not in parsers:
+            raise SystemExit(f"cannot set {name!r}; {job.__name__} takes: {', '.join(parsers)}")
+        arguments[name] = parsers[name](text)
     return arguments
 
 
-def _defaults(job: Callable) -> dict[str, object]:
-    _spark, _landing, *options = inspect.signature(job).parameters.values()
-    return {option.name: option.default for option in options}
-
-
-def _typed_like(default: object, text: str) -> object:
-    if isinstance(default, tuple):
-        return tuple(_typed_like(default[0], piece) for piece in text.split(","))
-    if isinstance(default, date):
-        return type(default).fromisoformat(text)
-    return type(default)(text) if isinstance(default, int | float) else text
-
-
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 

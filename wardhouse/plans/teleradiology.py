@@ -87,7 +87,8 @@ def append_change_log(
 ) -> DataFrame:
     """Archive the landed change log in batches split at the `cutoffs`, and summarize the archive.
 
-    The last batch also takes the rows without a time.
+    The last batch takes all remaining rows, also those without a time. This starts an archive;
+    add what the log gains afterwards with `archive_log_batch`.
     """
     archive = Table(spark, warehouse_or_trial(spark, warehouse), LOG_ARCHIVE)
     remaining = Sources(spark, landing).table("audit_log")
