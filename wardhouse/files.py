@@ -18,6 +18,10 @@ class Folder:
         """Whether there is a folder here, as opposed to a file or nothing."""
         return self._fs.isDirectory(self._path)
 
+    def uri(self) -> str:
+        """The location in full, with the file system that a bare path stands for."""
+        return self._fs.makeQualified(self._path).toString()
+
     def names(self) -> list[str]:
         """The names of the files and folders directly inside, sorted."""
         if not self.exists():
@@ -54,3 +58,7 @@ class Folder:
         self._fs.mkdirs(created)
         self._fs.deleteOnExit(created)
         return created.toString()
+
+    def remove(self) -> None:
+        """Remove the folder with its contents. Only for folders that this process created."""
+        self._fs.delete(self._path, True)

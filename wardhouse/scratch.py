@@ -7,6 +7,7 @@ of its own there, and only that folder is removed when the application ends.
 import tempfile
 import threading
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _own_folders: dict[tuple[str, str], str] = {}
 _own_folders_lock = threading.Lock()
+_own_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,7 +49,19 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, purpose)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _own_tables[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the storage of results of `materialize` that nothing will read again.
+
+    Any other DataFrame is left alone, also one that is derived from such a result.
+    """
+    for table in tables:
+        if path := _own_tables.pop(table, None):
+            Folder(table.sparkSession, path).remove()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
