@@ -34,8 +34,13 @@ def keyed(documents: DataFrame) -> DataFrame:
 
 
 def attach(documents: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
-    """Add the columns of `findings`, which has one row per `KEY`, replacing any of those names."""
-    return keyed(documents.drop(*findings.columns)).join(findings, KEY, how).drop(*KEY)
+    """Add the columns of `findings`, which has one row per `KEY`, replacing any of those names.
+
+    Findings grow with the corpus, and their arrays are many times larger in memory than the files
+    by which Spark would judge them, so they are never broadcast.
+    """
+    own = keyed(documents.drop(*findings.columns))
+    return own.join(findings.hint("merge"), KEY, how).drop(*KEY)
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
