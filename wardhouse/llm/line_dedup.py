@@ -69,9 +69,8 @@ def repeated_runs(documents: DataFrame, min_lines: int = MIN_LINES) -> DataFrame
         F.count("*").alias("copies"),
         F.min(F.struct(*PLACE)).alias("first"),
     )
-    copies = join_parent(
-        members, intervals.where("copies > 1"), ["line_id", "opened"], spread_by=PLACE
-    )
+    repeated = stored(intervals.where("copies > 1"), "line-runs")
+    copies = join_parent(members, repeated, ["line_id", "opened"], spread_by=PLACE)
 
     end = F.col("line_no") + F.col("length")
     covered = F.max(end).over(in_document().rowsBetween(Window.unboundedPreceding, -1))
