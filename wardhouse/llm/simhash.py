@@ -94,7 +94,7 @@ def _leaders(prints: DataFrame, max_distance: int) -> DataFrame:
     distinct = stored(prints.groupBy("fingerprint").agg(first), "distinct-fingerprints")
     components = connected_components(near_links(distinct, max_distance))
     linked = stored(distinct.join(components.toDF("fingerprint", "group"), "fingerprint"), "linked")
-    firsts = linked.groupBy("group").agg(F.min("first").alias("leader"))
+    firsts = stored(linked.groupBy("group").agg(F.min("first").alias("leader")), "leaders")
     led = join_parent(linked.drop("first"), firsts, ["group"], spread_by=["fingerprint"])
     return distinct.join(led, "fingerprint", "left").select(
         "fingerprint", "first", F.coalesce("leader", "first").alias("leader")

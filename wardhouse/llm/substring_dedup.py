@@ -49,11 +49,12 @@ def repeated_spans(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFram
     paths = compacted_paths(regions, window)
     release(regions)
 
-    repeated = paths.groupBy("digest").agg(F.sum("walks").alias("walks")).where("walks > 1")
+    walked = paths.groupBy("digest").agg(F.sum("walks").alias("walks"))
+    repeated = stored(walked.where("walks > 1"), "repeated-paths")
     verified = join_parent(paths, repeated, ["digest"], "left_semi", spread_by=REGION)
     spans = verified.select(*KEY, F.inline(F.arrays_zip("starts", "ends")).alias("start", "end"))
     spans = stored(spans, "repeated-spans")
-    release(paths)
+    release(paths, repeated)
     return spans
 
 

@@ -62,11 +62,11 @@ def later_copies(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
 
     place = F.struct(*KEY, "start")
     unsettled = findings.where(F.isnotnull("digest"))
-    firsts = unsettled.groupBy("digest").agg(F.min(place).alias("first"))
+    firsts = stored(unsettled.groupBy("digest").agg(F.min(place).alias("first")), "first-windows")
     settled = join_parent(unsettled, firsts, ["digest"], spread_by=[*KEY, "start"])
     later = settled.where(place > F.col("first")).drop("first")
     spans = stored(findings.where(F.isnull("digest")).unionByName(later).drop("digest"), "copies")
-    release(findings)
+    release(findings, firsts)
     return spans
 
 
