@@ -60,8 +60,8 @@ def bag(rows: DataFrame, *columns: str) -> Counter:
 
 def in_document_order(rows: DataFrame) -> list[tuple]:
     """The distinct pairs of id and text: by id, nulls last, then by the text's hash."""
-    distinct = rows.select("doc_id", "text").distinct()
-    return list(map(tuple, distinct.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text")).collect()))
+    order = (F.asc_nulls_last("doc_id"), F.xxhash64("text"))
+    return list(map(tuple, rows.select("doc_id", "text").distinct().orderBy(*order).collect()))
 
 
 def covered_by_later_windows(sequences: list[list[str]], window: int) -> list[set[int]]:

@@ -64,10 +64,10 @@ def test_no_text_of_the_catalogue_stands_for_two_licences(spark):
 
 
 def test_a_catalogue_of_ones_own(spark):
-    entries = [("House", "internal", "Staff only."), ("Void", "permissive", "…"), (None, None, None)]
+    entries = [("House", "internal", "Staff only."), ("Void", "permissive", "…"), (None,) * 3]
     catalog = frame(spark, "license_id string, category string, text string", entries * 2)
     scanned = scan_licenses(documents(spark, [(1, "STAFF  ONLY"), (2, "!")]), catalog)
-    assert sorted(bag(scanned, "doc_id", *RESULT)) == [(1, ("House",), "internal", True), (2, *NOTHING)]
+    assert bag(scanned, *RESULT) == {(("House",), "internal", True): 1, NOTHING: 1}
 
 
 def test_an_empty_table_gives_no_rows(spark):
@@ -77,6 +77,6 @@ def test_an_empty_table_gives_no_rows(spark):
 def test_every_licence_line_of_a_whole_table_is_found(spark, data_dir):
     folder = str(data_dir / "sf0.01")
     texts = spark.read.parquet(f"{folder}/documents.parquet")
-    stating = F.col("text").rlike(r"(?m)^((.*[Ll]icensed|Released) under .*|All rights reserved\.)$")
+    notice = r"(?m)^((.*[Ll]icensed|Released) under .*|All rights reserved\.)$"
     found = bag(queries.document_licenses(spark, folder).where(F.size("licenses") > 0), "doc_id")
-    assert found and found == bag(texts.where(stating), "doc_id")
+    assert found and found == bag(texts.where(F.col("text").rlike(notice)), "doc_id")

@@ -46,10 +46,13 @@ def corpus():
 def test_apportionment_equals_giving_out_one_seat_at_a_time(either_spark):
     draw = random.Random(1)
     houses = [([53, 24, 23], 7), ([1, 1, 1], 2), ([0, 0], 3), ([5], 0), ([1000] + [1] * 30, 400)]
-    houses += [(draw.choices(range(9), k=draw.randint(1, 9)), draw.randrange(60)) for _ in range(30)]
-    rows = [(h, p, v, seats) for h, (votes, seats) in enumerate(houses) for p, v in enumerate(votes)]
+    for _ in range(30):
+        houses.append((draw.choices(range(9), k=draw.randint(1, 9)), draw.randrange(60)))
+    rows, wanted = [], []
+    for house, (votes, seats) in enumerate(houses):
+        rows += [(house, *party, seats) for party in enumerate(votes)]
+        wanted += [(house, *won) for won in enumerate(seat_by_seat(votes, seats))]
     parties = frame(either_spark, "house int, party int, votes long, house_seats long", rows)
-    wanted = [(h, *won) for h, house in enumerate(houses) for won in enumerate(seat_by_seat(*house))]
     assert wanted[:3] == [(0, 0, 3), (0, 1, 2), (0, 2, 2)]
     assert sorted(bag(apportion(parties))) == wanted
 

@@ -63,8 +63,8 @@ def without_later_copies(table, window: int) -> Counter:
 @pytest.mark.parametrize("shape", SHAPES)
 def test_every_copy_goes_as_by_brute_force(either_spark, shape):
     rows, window = corpus(*shape), shape[-1]
-    result = remove_repeated_substrings(with_clashing_columns(documents(either_spark, rows)), window)
-    assert outcomes(result) == without_any_copy(rows, window)
+    table = with_clashing_columns(documents(either_spark, rows))
+    assert outcomes(remove_repeated_substrings(table, window)) == without_any_copy(rows, window)
 
 
 def test_colliding_nodes_change_nothing(spark, monkeypatch):

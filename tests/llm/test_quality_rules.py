@@ -86,8 +86,8 @@ def test_ablations_equal_judging_again_with_one_rule_switched(ledger):
     wanted = {}
     for policy in quality.POLICIES:
         for rule, bit in quality.BITS.items():
-            switched = quality.Policy("switched", tuple(set(policy.rules) ^ {rule}))
-            flips = [n for bits, n in rows if bool(bits & policy.mask) != bool(bits & switched.mask)]
+            switched = quality.Policy("switched", tuple(set(policy.rules) ^ {rule})).mask
+            flips = [n for bits, n in rows if bool(bits & policy.mask) != bool(bits & switched)]
             failed = sum(bool(bits & bit) for bits, _ in rows)
             kept = sum(not bits & policy.mask for bits, _ in rows)
             enforced = rule in policy.rules

@@ -37,7 +37,8 @@ def components(nodes, links) -> set[frozenset]:
 
 def near_components(prints, distance: int = 3) -> set[frozenset]:
     pairs = combinations(set(prints), 2)
-    return components(prints, [(a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= distance])
+    near = [(a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= distance]
+    return components(prints, near)
 
 
 def plain_groups(rows: list[tuple]) -> list[tuple]:

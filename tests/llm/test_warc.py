@@ -32,7 +32,8 @@ def described(pages: list[tuple], min_bytes: int = 0) -> Counter:
         largest = max(equal, key=lambda other: (other is not None, other or 0))
         is_revisit = key != largest and len(payload) >= min_bytes
         role = ("revisit", largest) if is_revisit else ("response", None)
-        rows[key, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *role] += 1
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        rows[key, len(payload), digest, *role] += 1
     return rows
 
 

@@ -5,7 +5,7 @@ on which all agree, and nodes are summed up in the same way (Tang et al., 2015).
 node's bits hold for everything below it, so a search drops the whole group once they are too many.
 
 Fingerprints within d bits agree on at least one of d + 1 bands. There is one index per band, over
-the fingerprints rotated so that this band leads, in which any difference in the band prunes at once.
+the fingerprints rotated so that this band leads. Any difference in the band prunes at once.
 
 The sorted fingerprints are cut into pages of bounded size, however many of them are alike. The
 levels above the pages are tables, descended by joins. Those inside a page are arrays in one task.
@@ -49,7 +49,7 @@ def near_links(fingerprints: DataFrame, max_distance: int, page_size: int = 2**1
     pages = pages.withColumn("node", F.col("part").cast("long") * stride + F.col("position"))
     pairs = _page_pairs(pages, parts * stride, max_distance, leading_band)
     for side in ("left", "right"):
-        codes = pages.select("turn", F.col("node").alias(side), F.col("codes").alias(f"{side}_codes"))
+        codes = pages.select("turn", "node", "codes").toDF("turn", side, f"{side}_codes")
         pairs = pairs.join(codes, ["turn", side])
     return expand_rows(
         pairs.repartition(shuffle_partitions(pairs), "left", "right"),

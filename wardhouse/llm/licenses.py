@@ -77,8 +77,8 @@ def _findings(documents: DataFrame, catalog: DataFrame | None) -> DataFrame:
     """One row per `KEY` with a match. Only the matches are shuffled, if the catalogue is small."""
     if catalog is None:
         catalog = known_licenses(documents.sparkSession)
-    known = catalog.select("license_id", "category", canonical_digest(F.col("text")).alias("digest"))
-    known = stored(known.distinct(), "license-digests")
+    digested = catalog.withColumn("digest", canonical_digest(F.col("text")))
+    known = stored(digested.select("license_id", "category", "digest").distinct(), "licenses")
     usable = known.dropna().where(F.col("digest") != canonical_digest(F.lit("")))
 
     parts = F.concat(F.array("text"), F.split("text", PARAGRAPH_BREAK), F.split("text", "\n"))
@@ -91,9 +91,10 @@ def _findings(documents: DataFrame, catalog: DataFrame | None) -> DataFrame:
 
     is_grant = F.col("license_id") != ALL_RIGHTS_RESERVED
     granted = F.sort_array(F.collect_set(F.when(is_grant, F.col("license_id"))))
+    stated = F.when(F.bool_or(is_grant), granted).otherwise(F.lit([ALL_RIGHTS_RESERVED]))
     leniency = F.array_position(F.lit(list(reversed(CATEGORIES))), F.col("category"))
     return matches.groupBy(*KEY).agg(
-        F.when(F.bool_or(is_grant), granted).otherwise(F.lit([ALL_RIGHTS_RESERVED])).alias("licenses"),
+        stated.alias("licenses"),
         F.min(F.struct(~is_grant, leniency, "category"))["category"].alias("license_category"),
         F.bool_or(F.col("part") == 0).alias("is_license_text"),
     )

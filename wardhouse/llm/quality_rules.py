@@ -125,9 +125,8 @@ def write_ledger(documents: DataFrame, location: str | None = None) -> DataFrame
 def apply_policy(ledger: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """Add `policy`, its verdict `kept`, and the `deciding_rule` if just one rule rejects a row."""
     only = (F.when(policy.violations() == bit, name) for name, bit in BITS.items())
-    return ledger.withColumns(
-        {"policy": F.lit(policy.version), "kept": policy.keeps(), "deciding_rule": F.coalesce(*only)}
-    )
+    judged = ledger.withColumns({"policy": F.lit(policy.version), "kept": policy.keeps()})
+    return judged.withColumn("deciding_rule", F.coalesce(*only))
 
 
 def ablations(ledger: DataFrame, policies: Sequence[Policy] = POLICIES) -> DataFrame:

@@ -64,9 +64,8 @@ def compacted_paths(regions: DataFrame, window: int) -> DataFrame:
     Gives the `digest` of the path's words, the number of `walks`, and the `starts` and `ends` of
     the spans that these cover in the document.
     """
-    visits = expand_rows(
-        regions, ["words"], lambda words: _visits(words, window), "step int, node long, way long", REGION
-    )
+    schema = "step int, node long, way long"
+    visits = expand_rows(regions, ["words"], lambda words: _visits(words, window), schema, REGION)
     ways = visits.groupBy("node").agg((F.min("way") < F.max("way")).alias("branches"))
     junctions = stored(ways.where("branches").select("node"), "junctions")
     at_junctions = join_parent(visits, junctions, ["node"], "left_semi", spread_by=[*KEY, "step"])

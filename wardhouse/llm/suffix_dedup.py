@@ -75,20 +75,24 @@ def sparse_suffix_array(regions: DataFrame, window: int) -> DataFrame:
 
     Every word ends in a space, so that byte order keeps equal sequences of words together. The
     words before are nearest first. Suffixes of one region that agree on both sides share a row.
+
+    The array is laid out in a `bucket` per opening phrase, which keeps the keys that Spark samples
+    to partition it short. A large bucket is dealt over several partitions.
     """
 
     def suffixes_of(region: bytes, offset: int) -> tuple:
         words = region.split()
-        _, *coordinates = minimisers(words, window)
         places = defaultdict(list)
-        for position, start, end in zip(*(column.tolist() for column in coordinates), strict=True):
+        for bucket, position, start, end in np.column_stack(minimisers(words, window)).tolist():
             sides = words[position:end], reversed(words[start:position])
-            places[tuple(b" ".join([*side, b""]) for side in sides)].append(offset + position)
+            places[bucket, *(b" ".join([*side, b""]) for side in sides)].append(offset + position)
         return *zip(*places), list(places.values())
 
-    schema = "suffix binary, before binary, positions array<int>"
-    return expand_rows(regions, ["words", "start"], suffixes_of, schema, KEY).orderBy(
-        "suffix", "before", *KEY
+    schema = "bucket long, suffix binary, before binary, positions array<int>"
+    return (
+        expand_rows(regions, ["words", "start"], suffixes_of, schema, KEY)
+        .repartitionByRange("bucket", F.xxhash64(*KEY, "positions"))
+        .sortWithinPartitions("bucket", "suffix")
     )
 
 
@@ -105,15 +109,16 @@ class Stretch:
         right, self._right_lengths = _word_numbers(batch["suffix"], window)
         left, self._left_lengths = _word_numbers(batch["before"], self._reaches[-1])
         self._right_matches = _neighbour_matches(right)
-        self._phrases = np.cumsum(self._right_matches < phrase_words(window))
-        self._left_order = np.lexsort([*left.T[::-1], self._phrases])
+        phrases = np.cumsum(self._right_matches < phrase_words(window))
+        self._left_order = np.lexsort([*left.T[::-1], phrases])
         self._left_matches = _neighbour_matches(left[self._left_order])
 
     def findings(self) -> Iterator[pa.RecordBatch]:
         """Spans that are later copies, then windows with a `digest` that may be such copies."""
         yield self._repeats_within_rows()
-        # Only the first and the last phrase can continue in another stretch.
-        at_border = np.isin(self._phrases, self._phrases[[0, -1]])
+        # Only the first and the last bucket can continue in another stretch.
+        buckets = self._batch["bucket"].to_numpy()
+        at_border = np.isin(buckets, buckets[[0, -1]])
         is_copy = np.zeros((self._batch.num_rows, len(self._reaches)), bool)
         unsettled = []
         for reach in self._reaches:

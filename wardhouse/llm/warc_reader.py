@@ -102,7 +102,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     """Give each revisit its response's payload columns, and that page's id as `refers_to`.
 
     Only the `PAYLOAD_COLUMNS` that `records` still has are copied, so drop `payload` first unless
-    it is needed. They are null for a revisit whose response is absent. `records` is read repeatedly.
+    it is needed. They are null if a revisit's response is absent. `records` is read repeatedly.
     """
     copied = [name for name in PAYLOAD_COLUMNS if name in records.columns]
     is_revisit = F.col("record_type").eqNullSafe("revisit")
@@ -166,7 +166,9 @@ def _range_entries(files: DataFrame, candidates: DataFrame, most_ranges: int) ->
     return reached
 
 
-def _record_batches(entries: Iterable[pa.RecordBatch], range_bytes: int) -> Iterator[pa.RecordBatch]:
+def _record_batches(
+    entries: Iterable[pa.RecordBatch], range_bytes: int
+) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
     for entry in (entry for batch in entries for entry in batch.to_pylist()):
         for row in _records_from(**entry, range_bytes=range_bytes):

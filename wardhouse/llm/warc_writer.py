@@ -22,7 +22,9 @@ MANIFEST = "_manifest"
 MANIFEST_SCHEMA = "path string, length long"
 PAGE_ID_FIELD = "WARC-Page-ID"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 NOT_IN_A_URI = re.compile(rb"[^\x21-\x7e]")
 
 
