@@ -14,7 +14,13 @@ from wardhouse.functions.coercion import strict_flag, strict_integer, strict_tim
 from wardhouse.functions.evaluation import computed_once
 from wardhouse.functions.text import names_where
 from wardhouse.operators.merge import keep_first
-from wardhouse.operators.nested import absent_keys, as_record, child_items, parse_json_pages
+from wardhouse.operators.nested import (
+    absent_keys,
+    as_record,
+    child_items,
+    parse_json_pages,
+    raw_text,
+)
 from wardhouse.operators.sizing import on_all_cores
 from wardhouse.sources import Landing, Sources
 from wardhouse.sources.schemas import (
@@ -45,19 +51,19 @@ COERCIONS = {
 PAGE = ["fetch_id", "run_no", "page_no"]
 
 
-def _reject(reason: str, raw_text: Column, absent: Column | None = None) -> Column:
+def _reject(reason: str, raw: Column, absent: Column | None = None) -> Column:
     return F.struct(
         F.lit(reason).alias("reason"),
         F.lit(absent).cast("string").alias("absent_keys"),
-        raw_text.alias("raw_text"),
+        raw.alias("raw_text"),
     )
 
 
 def _judge(item: Column, record: Column, required: Iterable[str], id_key: str) -> Column:
     """Why a ticket or custom field cannot be loaded; null if it can."""
     absent = absent_keys(record, required)
-    incomplete = _reject("missing_keys", F.to_json(item), F.array_join(absent, ","))
-    unidentified = _reject("null_id", F.to_json(item))
+    incomplete = _reject("missing_keys", raw_text(item), F.array_join(absent, ","))
+    unidentified = _reject("null_id", raw_text(item))
     return F.when(F.size(absent) > 0, incomplete).when(record[id_key].isNull(), unidentified)
 
 
@@ -76,8 +82,9 @@ def page_items(pages: DataFrame) -> DataFrame:
     bad_page = _reject("bad_page", F.col("body"))
     item, record = F.col("item"), F.col("record")
     fields = F.zip_with("elements", F.transform("elements", as_record), _custom_field)
+    pages = on_all_cores(pages, "fetch_id")
     return (
-        parse_json_pages(on_all_cores(pages, "fetch_id"), PAGE_ITEMS_KEY, PAGE_TOTAL_KEY)
+        parse_json_pages(pages, PAGE_ITEMS_KEY, PAGE_TOTAL_KEY, CUSTOM_FIELDS_KEY)
         .select(*PAGE, "items", F.when(is_unusable, bad_page).alias("reject"))
         .select(*PAGE, "reject", F.posexplode_outer("items").alias("item_pos", "item"))
         .where(F.col("item_pos").isNotNull() | F.col("reject").isNotNull())

@@ -1,45 +1,81 @@
-"""Strict reading of paged JSON. Each body is parsed once, into Spark's variant type."""
+"""Strict reading of paged JSON.
+
+Each body is parsed once, into Spark's variant type. That parser refuses repeated keys and very long
+strings, and rounds huge integers, so such pages are read again by `exact_json`. An item is a struct
+of its `fast` and its `exact` form, one of which is null. The functions here hide the difference.
+"""
 
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-END_OF_BODY = "wardhouse:end-of-body"
+from wardhouse.operators.exact_json import exact_page
+
+# An integer that might not fit a long, or a negative zero. A match inside a string does no harm.
+DELICATE_NUMBER = r"[:,\[]\s*+(?:-?[0-9]{19}|-0(?![.eE]))"
+MAX_TOTAL = 2**63 - 1
 
 
-def parse_json_pages(pages: DataFrame, items_key: str, total_key: str) -> DataFrame:
+def parse_json_pages(
+    pages: DataFrame, items_key: str, total_key: str, children_key: str | None = None
+) -> DataFrame:
     """Add the `items` and the announced `total` found in each page's `body`.
 
-    `items` is an array of variants. It is null unless the whole body is one valid JSON object
-    with an array under `items_key`. `total` is null unless it is written as a JSON integer.
+    `items` is null unless the whole body is one valid JSON object with an array under `items_key`.
+    `total` is null unless it is written as a JSON integer, and stops at `MAX_TOTAL`. `children_key`
+    names the array that `child_items` will be asked for.
     """
-    # Repeated keys are valid JSON. With this setting the last one wins, as in most readers.
-    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # The parser stops after the first value. Having to reach a marker exposes what trails it.
-    marked = F.concat(F.lit("["), "body", F.lit(f',"{END_OF_BODY}"]'))
-    is_whole = F.try_variant_get("_json", "$[1]", "string") == END_OF_BODY
-    items = F.try_variant_get("_json", f"$[0].{items_key}", "array<variant>")
-    total = F.try_variant_get("_json", f"$[0].{total_key}", "variant")
-    is_integer = F.schema_of_variant(total) == "BIGINT"
-    return pages.withColumn("_json", F.try_parse_json(marked)).select(
-        *pages.columns,
-        F.when(is_whole, items).alias("items"),
-        F.when(is_whole & is_integer, total.try_cast("bigint")).alias("total"),
+    # The parser stops after the first value. Having to reach a marker exposes what trails it, and
+    # a body cannot forge the marker because that is its own hash.
+    marker = F.xxhash64("body").cast("string")
+    parsed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(',"'), marker, F.lit('"]')))
+    is_whole = F.try_variant_get("_json", "$[1]", "string").eqNullSafe(marker)
+    is_fast = F.col("_is_fast")
+    exact = exact_page(F.when(~is_fast, F.col("body")), items_key, total_key, children_key)
+
+    items = F.when(is_fast, F.try_variant_get("_json", f"$[0].{items_key}", "array<variant>"))
+    total = F.when(is_fast, F.try_variant_get("_json", f"$[0].{total_key}", "variant"))
+    exact_total = F.col("_exact.total")
+    return (
+        pages.withColumn("_json", parsed)
+        .withColumn("_is_fast", is_whole & ~F.col("body").rlike(DELICATE_NUMBER))
+        .withColumns({"_exact": exact, "_items": items})
+        .select(
+            *pages.columns,
+            _either(F.col("_items"), F.col("_exact.items")).alias("items"),
+            F.coalesce(
+                F.when(F.schema_of_variant(total) == "BIGINT", total.try_cast("bigint")),
+                exact_total.try_cast("bigint"),
+                F.when(~exact_total.startswith("-"), MAX_TOTAL),
+            ).alias("total"),
+        )
     )
 
 
+def _either(fast: Column, exact: Column) -> Column:
+    """The items of whichever array is not null."""
+    forms = (F.coalesce(fast, F.array()).alias("fast"), F.coalesce(exact, F.array()).alias("exact"))
+    return F.when(fast.isNotNull() | exact.isNotNull(), F.arrays_zip(*forms))
+
+
 def as_record(item: Column) -> Column:
     """A JSON object as a map from its keys to their values as text; null for other JSON values.
 
     Unlike a struct, the map tells a missing key from one whose value is null.
     """
-    return item.try_cast("map<string,string>")
+    return F.coalesce(item["exact"]["record"], item["fast"].try_cast("map<string,string>"))
+
+
+def raw_text(item: Column) -> Column:
+    """An item written as JSON again."""
+    return F.coalesce(item["exact"]["raw"], F.to_json(item["fast"]))
 
 
 def child_items(item: Column, key: str) -> Column:
-    """The elements of the array under an object's `key`; null if that is not an array."""
-    return F.try_variant_get(item, f"$.{key}", "array<variant>")
+    """The elements of the array under an object's `key`; null or empty if that is not an array."""
+    fast = F.try_variant_get(item["fast"], f"$.{key}", "array<variant>")
+    return _either(fast, item["exact"]["children"])
 
 
 def absent_keys(record: Column, required: Iterable[str]) -> Column:

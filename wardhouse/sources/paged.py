@@ -111,7 +111,8 @@ def scan_pages(
     """Fetch all pages of the listings into the new `folder`, and return one row per planned page.
 
     Its `outcome` is `read`, `broken` if no response was usable, or `missing` if none came. A
-    listing whose first page does not announce a total gets the single row `unplanned`.
+    listing whose first page does not announce a total gets the single row `unplanned`. A total of
+    more than `MAX_PAGE_NO` pages is an error.
     """
     spark = listings.sparkSession
 
@@ -158,7 +159,10 @@ def _responses(landed: DataFrame) -> DataFrame:
 def _plan(first_pages: DataFrame, page_size: int) -> DataFrame:
     """One row per page to read; just page 1, without a `page_count`, if that is unknown."""
     total = F.col("response.total")
-    pages = F.when(total.between(0, MAX_PAGE_NO * page_size), page_count(total, page_size))
+    too_many = F.format_string("account %d announces more pages than can be numbered", "account_id")
+    pages = F.when(total > MAX_PAGE_NO * page_size, F.raise_error(too_many)).when(
+        total >= 0, page_count(total, page_size)
+    )
     listings = first_pages.select(*LISTING, pages.alias("page_count"))
     numbered = repeat_rows(listings, F.coalesce("page_count", F.lit(1)), "page_no")
     return numbered.withColumn("page_no", F.col("page_no").cast("int"))
