@@ -53,10 +53,9 @@ def page_body(*items, total=None) -> str:
 def run_sql(landing, statement: str) -> pa.Table:
     """Run DuckDB SQL over a landing folder's tables."""
     with duckdb.connect(config={"threads": 2}) as database:
-        for name in SCHEMAS:
-            path = Path(landing) / f"{name}.parquet"
+        for path in Path(landing).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            database.read_parquet(str(files)).create_view(name)
+            database.read_parquet(str(files)).create_view(path.stem)
         return pa.table(database.sql(statement))
 
 

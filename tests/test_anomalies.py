@@ -4,12 +4,12 @@ from datetime import date, timedelta
 from decimal import Decimal
 
 import numpy as np
+import pytest
 
 from tests.support import write_landing
 from wardhouse.models import detect_site_volume_anomalies
 
 FIRST_MONDAY = date(2022, 1, 3)
-# The simulation ends on a Saturday, since the calendar ends with the last attended visit.
 DAYS = 279
 WEEKDAY_PATTERN = [1.4, 1.2, 1.2, 1.1, 1.1, 0.5, 0.0]
 DAILY_VISITS = {1: 80, 2: 3}
@@ -23,7 +23,8 @@ FAULTS = {
 SMALL_SITE_GOES_SILENT = 266
 
 
-def simulated_landing(folder):
+@pytest.fixture(scope="module")
+def simulated_landing(tmp_path_factory):
     rng = np.random.default_rng(3)
     source = {"source_db": "A", "run_no": 2}
     visits, exams = [], []
@@ -40,7 +41,7 @@ def simulated_landing(folder):
                     price = Decimal(int(rng.lognormal(5, 1))) if is_billed else None
                     exams.append(visit | {"cd_exame": len(exams), "nr_vl_convenio": price})
     return write_landing(
-        folder,
+        tmp_path_factory.mktemp("simulated"),
         site_registry=[source | {"warehouse_id": site, "source_id": site} for site in DAILY_VISITS],
         cadastros=[
             source | {"ds_tabela": lookup, "cd_item": site, "cd_pai": site}
@@ -52,8 +53,9 @@ def simulated_landing(folder):
     )
 
 
-def test_planted_faults_are_found_and_named(spark, tmp_path):
-    days = detect_site_volume_anomalies(spark, simulated_landing(tmp_path)).collect()
+def test_planted_faults_are_found_and_named(spark, simulated_landing):
+    as_of = FIRST_MONDAY + timedelta(DAYS)
+    days = detect_site_volume_anomalies(spark, simulated_landing, as_of=as_of).collect()
     flags = {
         (day.cd_empresa, (day.dt_data - FIRST_MONDAY).days): day.anomaly
         for day in days
@@ -70,3 +72,17 @@ def test_odd_rows_give_one_row_per_site_and_day(spark, awkward):
     days = detect_site_volume_anomalies(spark, awkward).toArrow().to_pandas()
     assert len(days) > 0 and not days.duplicated(["cd_empresa", "dt_data"]).any()
     assert not np.isinf(days.select_dtypes(float)).any(axis=None)
+
+
+def test_an_extract_cut_short_at_all_sites_is_flagged_until_they_close(spark, simulated_landing):
+    as_of = FIRST_MONDAY + timedelta(DAYS + 400)
+    days = detect_site_volume_anomalies(spark, simulated_landing, as_of=as_of)
+    missing = days.where("cd_empresa = 1").orderBy("dt_data").collect()[DAYS:]
+    assert {day.anomaly for day in missing[1:30]} == {"outage"}
+    assert [day.status for day in missing] == ["open"] * 364 + ["closed"] * 36
+    assert missing[-1].anomaly is None
+
+
+def test_a_run_of_unknown_date_needs_one(spark, awkward):
+    with pytest.raises(ValueError, match="as_of"):
+        detect_site_volume_anomalies(spark, awkward, run=3)

@@ -3,8 +3,9 @@
 import random
 from datetime import date, timedelta
 
-from tests.support import write_landing
+from tests.support import largest_task_share, rows_of, write_landing
 from wardhouse.identity import probabilistic_patient_linkage
+from wardhouse.operators.joins import join_many
 
 PEOPLE = 3_000
 
@@ -64,3 +65,31 @@ def test_odd_rows_give_each_open_pair_once(spark, awkward):
     for pair in pairs:
         assert pair[:2] < pair[2:4] and 0 <= pair.match_probability <= 1
         assert pair.tax_match != "equal" and (pair.name_match, pair.birth_match) != ("equal",) * 2
+
+
+def test_undated_records_meet_all_dated_namesakes_and_each_other(either_spark, tmp_path):
+    records = [
+        (date(1950, 5, 5), "12345678901", "F", "Anápolis"),
+        (date(1988, 8, 8), "55544433322", "M", "Goiás"),
+        (None, "12345678902", "F", "Anápolis"),
+        (None, "92345678902", None, None),
+        (None, None, "F", "Anápolis"),
+        (None, None, "F", "Anápolis"),
+        (None, None, "M", "Catalão"),
+    ]
+    patients = [
+        dict(zip(("dt_nascimento", "ds_cpf", "ds_sexo", "ds_cidade"), record))
+        | dict(source_db="A", run_no=2, cd_paciente=number, ds_paciente="Ariel Dias")
+        for number, record in enumerate(records)
+    ]
+    pairs = probabilistic_patient_linkage(either_spark, write_landing(tmp_path, pacientes=patients))
+    with_dated = [(dated, undated) for dated in (0, 1) for undated in (2, 3, 4, 6)]
+    assert rows_of(pairs.select("patient_a", "patient_b")) == [*with_dated, (2, 3), (2, 4), (4, 5)]
+
+
+def test_a_key_that_is_hot_on_both_sides_is_paired_in_many_tasks(spark):
+    left = spark.range(60).selectExpr("IF(id < 50, 0, id) AS name", "id AS a")
+    right = left.withColumnRenamed("a", "b")
+    pairs = join_many(left, right, ["name"], tile=5)
+    assert rows_of(pairs) == rows_of(left.join(right, "name"))
+    assert largest_task_share(pairs) < 0.3

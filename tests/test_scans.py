@@ -2,6 +2,8 @@
 
 import re
 
+from pyspark.sql import DataFrameWriter
+
 from tests.support import assert_same, expected, plan_of
 from wardhouse import extracts, reports, streaming
 from wardhouse.extracts.exams import extract_exams
@@ -15,10 +17,24 @@ def scans_of(rows, table):
     return re.findall(rf"FileScan parquet .*/{table}\.parquet.*", plan_of(rows))
 
 
-def test_production_reads_only_its_source_run_and_period(spark, awkward):
-    visits = scans_of(extracts.teleradiology_production(spark, awkward), "atendimentos")
-    assert all("EqualTo(run_no,2)" in scan and "EqualTo(source_db,T)" in scan for scan in visits)
-    assert "GreaterThanOrEqual(dt_data,2019-01-01)" in visits[0]
+def test_production_reads_only_its_source_run_and_period(either_spark, awkward, monkeypatch):
+    written, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, *given):
+        written.append(writer._df)
+        write(writer, *given)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    result = extracts.teleradiology_production(either_spark, awkward)
+    visits = [scan for rows in (result, *written) for scan in scans_of(rows, "atendimentos")]
+    assert len(visits) == (1 if written else 2)
+    for wanted in ("EqualTo(run_no,2)", "EqualTo(source_db,T)", "Equal(dt_data,2019-01-01)"):
+        assert all(wanted in scan for scan in visits)
+
+
+def test_a_large_log_is_narrowed_to_the_ids_of_the_period(spark_at_scale, awkward):
+    [inserts] = scans_of(extracts.teleradiology_production(spark_at_scale, awkward), "audit_log")
+    assert "GreaterThanOrEqual(cd_key," in inserts and "LessThanOrEqual(cd_key," in inserts
 
 
 def test_report_texts_are_not_read_to_find_integrations(spark, awkward):

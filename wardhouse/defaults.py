@@ -7,18 +7,24 @@ CURRENT_RUN = 2
 PREVIOUS_RUN = 1
 CURRENT_RUN_DATE = date(2023, 4, 1)
 PREVIOUS_RUN_TIME = datetime(2022, 7, 1)
+RUN_DATES = {PREVIOUS_RUN: PREVIOUS_RUN_TIME.date(), CURRENT_RUN: CURRENT_RUN_DATE}
 
 # Source databases that feed a warehouse table of their own.
 LEDGER_SOURCE = "A"
 VACCINATION_SOURCE = "I"
 TELERADIOLOGY_SOURCE = "T"
 
+# What the helpdesk service and the register of sites are called among the sources of a landing.
+HELPDESK_SOURCE = "helpdesk"
+REGISTER_SOURCE = "sites"
+
 # The vaccination clinic's company id in its source database. It is not a warehouse site id.
 VACCINATION_COMPANY = 21
 
-# Visit dates that teleradiology production covers, both included.
+# Visit dates that teleradiology reports cover, both included. Scheduled refreshes have no end.
 PRODUCTION_START = date(2019, 1, 1)
 PRODUCTION_END = date(2022, 12, 31)
+NO_END = date.max
 
 # The day on which balances are aged and patients' ages are taken.
 CLOSING_DATE = date(2022, 12, 31)

@@ -6,13 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.defaults import CURRENT_RUN, PRODUCTION_END, PRODUCTION_START, TELERADIOLOGY_SOURCE
-from wardhouse.extracts.change_log import (
-    BY_LOGGED_VALUE,
-    exam_requests,
-    is_integration,
-    is_signature,
-    logged,
-)
+from wardhouse.extracts.change_log import BY_LOGGED_VALUE, is_integration, is_signature, logged
 from wardhouse.extracts.exams import with_visit
 from wardhouse.extracts.visits import with_patient
 from wardhouse.functions.codes import audit_score_label, site_crosswalk
@@ -20,7 +14,9 @@ from wardhouse.functions.text import complement_label
 from wardhouse.functions.times import request_time
 from wardhouse.operators.events import first_event, first_event_after
 from wardhouse.operators.joins import join_optional, join_required
+from wardhouse.operators.sizing import is_small, reusable
 from wardhouse.sources import Landing, Sources
+from wardhouse.sources.schemas import EXAM_AMOUNTS, MILESTONES
 from wardhouse.warehouse.tables import TELERADIOLOGY
 
 
@@ -67,27 +63,28 @@ def with_report_times(sources: Sources, exams: DataFrame) -> DataFrame:
     Both events are looked up under the exam's id, even the insert of the visit. Without a logged
     signature after the request, the exam's latest signature stands in for the first.
     """
+    timed = exams.withColumn("dthora_pedido_cliente", request_time())
+    exams = reusable(timed.drop(*EXAM_AMOUNTS, *MILESTONES), "reported-exams")
     log = sources.table("audit_log")
+    if not is_small(log):
+        # Ids rise with time, so the range of a short period lets the scans skip most of the log.
+        lowest, highest = exams.agg(F.min("cd_exame"), F.max("cd_exame")).first()
+        log = log.where(F.col("cd_key").between(lowest, highest))
     integrations = first_event(
         logged(log, is_integration(), "cd_exame"), "cd_exame", "dt_log", "dthora_integracao_tele"
     )
     signatures = first_event_after(
         logged(log, is_signature(), "cd_exame"),
-        exam_requests(sources),
+        exams,
         key="cd_exame",
         time="dt_log",
-        after="requested_at",
+        after="dthora_pedido_cliente",
         signature=BY_LOGGED_VALUE,
     )
     return (
         exams.join(integrations, "cd_exame", "left")
         .join(signatures, "cd_exame", "left")
-        .withColumns(
-            {
-                "dthora_pedido_cliente": request_time(),
-                "dt_primeira_assinatura": F.coalesce("signature.dt_log", "dt_assinado"),
-            }
-        )
+        .withColumn("dt_primeira_assinatura", F.coalesce("signature.dt_log", "dt_assinado"))
     )
 
 

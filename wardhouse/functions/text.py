@@ -35,7 +35,8 @@ def name_key(name: Column) -> Column:
     decomposed = F.java_method(
         F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), text, F.lit(False)
     )
-    unaccented = F.regexp_replace(decomposed, r"\p{M}+", "")
+    is_ascii = F.octet_length(text) == F.length(text)
+    unaccented = F.when(is_ascii, text).otherwise(F.regexp_replace(decomposed, r"\p{M}+", ""))
     return F.trim(F.regexp_replace(F.upper(unaccented), " {2,}", " "))
 
 

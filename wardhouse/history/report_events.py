@@ -1,9 +1,11 @@
 """The integrations and signatures behind the one row per exam in the production table."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardhouse.defaults import CURRENT_RUN, TELERADIOLOGY_SOURCE
+from wardhouse.defaults import CURRENT_RUN, PRODUCTION_END, PRODUCTION_START, TELERADIOLOGY_SOURCE
 from wardhouse.extracts.change_log import (
     BY_LOG_TIME,
     BY_LOGGED_VALUE,
@@ -84,11 +86,15 @@ def first_signature_as_of(
 
 
 def report_signature_versions(
-    spark: SparkSession, landing: Landing, run: int = CURRENT_RUN
+    spark: SparkSession,
+    landing: Landing,
+    run: int = CURRENT_RUN,
+    start: date = PRODUCTION_START,
+    end: date = PRODUCTION_END,
 ) -> DataFrame:
     """Every distinct signing of each reported exam, numbered in time. An unsigned exam has one."""
     sources = Sources(spark, landing, run)
-    exams = reported_exams(sources).selectExpr(
+    exams = reported_exams(sources, start, end).selectExpr(
         "cd_exame", "nr_controle AS protocolo", "medico_executante"
     )
     signings = sources.table("laudos_assinados").selectExpr("cd_laudo AS cd_exame", "dt_assinado")

@@ -18,7 +18,7 @@ from wardhouse.defaults import CURRENT_RUN, PLACEHOLDER_BIRTH_DATE
 from wardhouse.functions.codes import decode
 from wardhouse.functions.text import empty_as_null
 from wardhouse.identity.patients import RECORD, keyed_records
-from wardhouse.operators.joins import join_parent
+from wardhouse.operators.joins import join_many, join_parent
 from wardhouse.operators.merge import keep_first, nulls_last, union_all
 from wardhouse.operators.ordered import ordered_scan, previous
 from wardhouse.operators.similarity import MAX_EDITS, similar_strings
@@ -127,7 +127,7 @@ def undecided_pairs(records: DataFrame) -> DataFrame:
 
     Records with one name and birth date are one person already, so the one with the best tax
     number speaks for them. A near miss is a typo in the name, a typo in the date, or a missing
-    date where only one known person has that name. No step pairs all records of a group.
+    date.
     """
     named = records.where(F.isnotnull("name")).withColumn("record", _whole_record())
     best_first = [*nulls_last("tax"), *RECORD]
@@ -152,19 +152,33 @@ def undecided_pairs(records: DataFrame) -> DataFrame:
         .where(F.col("a") < F.col("b"))
     )
 
-    sole_bearers = people.groupBy("name").agg(
-        F.count("*").alias("bearers"), F.min("record").alias("b")
-    )
-    undated = named.where(birth.isNull()).select("name", F.col("record").alias("a"))
-    missing_dates = join_parent(
-        undated, sole_bearers.where(F.col("bearers") == 1), ["name"], spread_by=["a"]
-    )
-
+    missing_dates = _undated_pairs(named.where(birth.isNull()), people)
     in_order = (F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     pairs = union_all(found.select(*in_order) for found in (name_typos, date_typos, missing_dates))
     return pairs.where(F.isnull("a.tax") | ~F.equal_null("a.tax", "b.tax"))
 
 
+def _undated_pairs(undated: DataFrame, people: DataFrame) -> DataFrame:
+    """Pair undated records with every dated person of their name, and with similar undated ones.
+
+    Undated records that agree in all fields are paired only with the first of them, which speaks
+    for the rest. Two that differ are similar if they share the name and either sex and city or a
+    third of the tax number, as any two numbers do that differ in at most two digits.
+    """
+    undated = undated.select(F.struct(*FIELDS).alias("profile"), F.col("record").alias("b"))
+    profiles = materialize(undated.groupBy("profile").agg(F.min("b").alias("a")), "profiles")
+    twins = join_parent(undated, profiles, ["profile"], spread_by=["b"])
+    bearers = people.select("name", F.col("record").alias("b"))
+    dated = join_many(profiles.select("a.name", "a"), bearers, ["name"])
+
+    thirds = (F.concat(F.lit(f"{at}:"), F.col("a.tax").substr(at, 4)) for at in (1, 5, 9))
+    trait = F.explode(F.array_compact(F.array(F.concat("a.sex", "a.city"), *thirds)))
+    blocks = profiles.select("a.name", trait.alias("trait"), "a")
+    similar = join_many(blocks, blocks.withColumnRenamed("a", "b"), ["name", "trait"])
+    among_undated = twins.select("a", "b").union(similar.select("a", "b")).where("a < b").distinct()
+    return among_undated.union(dated.select("a", "b"))
+
+
 def score_pairs(pairs: DataFrame, model: MatchModel) -> DataFrame:
     """Each pair's ids, outcomes, total weight of evidence, and probability of being one person."""
     outcomes = _outcomes()

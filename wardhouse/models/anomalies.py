@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wardhouse.defaults import CURRENT_RUN, CURRENT_RUN_DATE
+from wardhouse.defaults import CURRENT_RUN, RUN_DATES
 from wardhouse.extracts.visits import site_visits
 from wardhouse.functions.amounts import billed_amount, total_amount
 from wardhouse.scratch import materialize
@@ -26,6 +26,9 @@ WARM_UP_DAYS = 28
 # The weekday pattern starts from this many imagined visits, spread evenly over the week.
 PRIOR_VISITS = 14.0
 
+# A site counts as closed once it has had no visit for longer than this.
+CLOSED_AFTER_DAYS = 364
+
 MEASURES = ("visits", "exams", "billed")
 
 
@@ -38,10 +41,9 @@ def _recent(aggregate: Column, days: int = LEVEL_DAYS) -> Column:
 
 
 def daily_volumes(sources: Sources, as_of: date) -> DataFrame:
-    """Visits, exams and billing per site for every day from its first to the last of any site.
+    """Visits, exams and billing per site for every day from its first to the day before `as_of`.
 
-    After a year without visits a site counts as closed, and has no rows until its next visit. A
-    mistyped year therefore adds one year to the calendar, not centuries.
+    The calendar does not depend on where the data end, so an extract that is cut short shows.
     """
     bills = (
         sources.registered("exames")
@@ -50,25 +52,21 @@ def daily_volumes(sources: Sources, as_of: date) -> DataFrame:
     )
     active = materialize(
         site_visits(sources)
-        .where(F.col("dt_data") <= as_of)
+        .where(F.col("dt_data") < as_of)
         .join(bills, VISIT_KEY, "left")
         .groupBy("cd_empresa", "dt_data")
         .agg(
             F.count("*").alias("visits"),
             F.sum(F.zeroifnull("exams")).alias("exams"),
             total_amount(F.col("billed")).alias("billed"),
-            F.count("nr_controle").alias("attended"),
         ),
         "daily-volumes",
     )
-    # Bookings reach into the future, where quiet days mean nothing.
-    [last_day] = active.where(F.col("attended") > 0).agg(F.max("dt_data")).first()
-    last_day, day = F.lit(last_day).cast("date"), F.col("dt_data")
-    until = F.least(F.date_sub(F.lead(day).over(_by_day()), 1), day + 7 * PATTERN_WEEKS, last_day)
+    day = F.col("dt_data")
+    until = F.date_sub(F.coalesce(F.lead(day).over(_by_day()), F.lit(as_of)), 1)
     on_the_day = (F.when(F.col("day") == day, F.col(name)).otherwise(0) for name in MEASURES)
     return (
-        active.where(day <= last_day)
-        .withColumn("until", until)
+        active.withColumn("until", until)
         .withColumn("day", F.explode(F.sequence(day, F.col("until"))))
         .select("cd_empresa", "day", *on_the_day)
         .toDF("cd_empresa", "dt_data", *MEASURES)
@@ -103,7 +101,7 @@ def _with_expectations(days: DataFrame) -> DataFrame:
 
 
 def flag_anomalies(days: DataFrame, threshold: float) -> DataFrame:
-    """Add expectations, scores and `anomaly` to the rows of `daily_volumes`.
+    """Add expectations, scores, `status` and `anomaly` to the rows of `daily_volumes`.
 
     A score is a residual over the site's own recent scatter, but never less than chance alone
     gives. Days without visits in a row are scored together, which exposes a small site's outage.
@@ -119,6 +117,7 @@ def flag_anomalies(days: DataFrame, threshold: float) -> DataFrame:
             "exams_score": _residual(F.col("exams"), F.col("expected_exams")),
             "billed_score": _residual(F.col("billed") / F.col("price"), priced_exams),
             "silence_score": _residual(visits, missed),
+            "is_closed": F.count_if(visits == 0).over(silence) > CLOSED_AFTER_DAYS,
         }
     )
 
@@ -134,25 +133,31 @@ def flag_anomalies(days: DataFrame, threshold: float) -> DataFrame:
         }
     )
     anomaly = (
-        F.when((F.col("visits_score") < -threshold) & (visits == 0), "outage")
+        F.when(F.col("is_closed"), None)
+        .when((F.col("visits_score") < -threshold) & (visits == 0), "outage")
         .when(F.col("visits_score") < -threshold, "few_visits")
         .when(F.col("exams_score") < -threshold, "missing_exams")
         .when(F.col("billed_score") < -threshold, "missing_billing")
         .when(F.col("visits_score") > threshold, "excess_visits")
     )
     details = (one for name in MEASURES for one in (name, f"expected_{name}", f"{name}_score"))
-    return scored.select("cd_empresa", "dt_data", *details, anomaly.alias("anomaly"))
+    status = F.when(F.col("is_closed"), "closed").otherwise("open").alias("status")
+    return scored.select("cd_empresa", "dt_data", *details, status, anomaly.alias("anomaly"))
 
 
 def detect_site_volume_anomalies(
     spark: SparkSession,
     landing: Landing,
     run: int = CURRENT_RUN,
-    as_of: date = CURRENT_RUN_DATE,
+    as_of: date | None = None,
     threshold: float = 4.0,
 ) -> DataFrame:
     """Every site's days with actual and expected volumes. `anomaly` is null on a normal day.
 
     Otherwise it is `outage`, `few_visits`, `missing_exams`, `missing_billing` or `excess_visits`.
+    After a year of silence a site's `status` is `closed`, and its days are no longer flagged.
+    `as_of` is the day of the extraction, and must be given unless `RUN_DATES` has it.
     """
+    if not (as_of := as_of or RUN_DATES.get(run)):
+        raise ValueError(f"give as_of, the day on which run {run} was extracted")
     return flag_anomalies(daily_volumes(Sources(spark, landing, run), as_of), threshold)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wardhouse.operators.joins import join_parent
 from wardhouse.operators.sizing import reusable
-from wardhouse.scratch import materialize
+from wardhouse.scratch import materialize, release
 
 ITERATIONS_PER_CHECKPOINT = 5
 
@@ -27,10 +27,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         first = F.least(_priority("a", len(merges)), F.min(_priority("b", len(merges))))
         merge = materialize(links.groupBy("a").agg(first["node"].alias("leader")), "merges")
         merges.append(merge)
+        merged = links
         for end, other in (("a", "b"), ("b", "a")):
-            links = join_parent(links, merge.toDF(end, "leader"), [end], spread_by=[other])
-            links = links.select(F.col("leader").alias(end), other)
-        links = _proper_links(links)
+            merged = join_parent(merged, merge.toDF(end, "leader"), [end], spread_by=[other])
+            merged = merged.select(F.col("leader").alias(end), other)
+        links, spent = _proper_links(merged), links
+        release(spent)
 
     components = (merges.pop() if merges else links).toDF("node", "component")
     for merge in reversed(merges):

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardhouse.operators.sizing import is_small
+from wardhouse.operators.sizing import is_small, reusable, shuffle_partitions
 from wardhouse.scratch import materialize
 
 ROWS_PER_SALT_SETTING = "spark.wardhouse.rowsPerSalt"
@@ -130,3 +130,27 @@ def join_children(parents: DataFrame, children: DataFrame, on: Sequence[str]) ->
     matched = join_parent(children, parents, on, spread_by=children.columns)
     childless = parents.join(children.select(*on).distinct(), on, "left_anti")
     return matched.unionByName(childless, allowMissingColumns=True)
+
+
+def join_many(left: DataFrame, right: DataFrame, on: Sequence[str], tile: int = 1_000) -> DataFrame:
+    """Inner join in which a key may have very many rows on both sides. Both are read repeatedly.
+
+    Such a key's pairs spread over many tasks, in tiles of about `tile` rows of each side.
+    """
+    on = list(on)
+
+    def strips(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(*on).agg(F.ceil(F.count("*") / tile).alias(name))
+
+    grids = reusable(strips(left, "_rows").join(strips(right, "_columns"), on), "grids")
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            join_parent(rows, grids, on, spread_by=rows.columns)
+            .withColumn(own, F.pmod(F.xxhash64(*rows.columns), own))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            .repartition(shuffle_partitions(rows), *on, "_rows", "_columns")
+        )
+
+    sides = tiled(left, "_rows", "_columns"), tiled(right, "_columns", "_rows")
+    return sides[0].join(sides[1], [*on, "_rows", "_columns"]).drop("_rows", "_columns")

@@ -96,12 +96,12 @@ def _split(entries: DataFrame) -> DataFrame:
 
 
 def _compare(entries: DataFrame, block: str) -> DataFrame:
-    """Measure each entry against the bases in its bucket."""
+    """Measure each entry against its bucket's bases, which are few even if the entries are not."""
     bases = entries.where("is_base").select(block, "bucket", F.col("text").alias("text_a"))
     others = entries.select(block, "bucket", "surplus", F.col("text").alias("text_b"))
     distance = F.levenshtein("text_a", "text_b", MAX_EDITS)
     return (
-        bases.join(others, [block, "bucket"])
+        join_parent(others, bases, [block, "bucket"], spread_by=["text_b"])
         .where(((F.col("surplus") > 0) | (F.col("text_a") < F.col("text_b"))) & (distance > 0))
         .select(block, "text_a", "text_b", distance.alias("distance"))
     )

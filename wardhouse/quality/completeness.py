@@ -21,7 +21,13 @@ from wardhouse.warehouse import tables
 from wardhouse.warehouse.store import TableSpec
 
 
-def extract_row_counts(spark: SparkSession, landing: Landing, run: int = CURRENT_RUN) -> DataFrame:
+def extract_row_counts(
+    spark: SparkSession,
+    landing: Landing,
+    run: int = CURRENT_RUN,
+    start: date = PRODUCTION_START,
+    end: date = PRODUCTION_END,
+) -> DataFrame:
     """The rows that each relational extract will deliver, per site where the table has sites.
 
     `source_rows` counts an exam once per stock row or signing, as a plain join would. Its gap to
@@ -40,7 +46,7 @@ def extract_row_counts(spark: SparkSession, landing: Landing, run: int = CURRENT
     signed = sources.table("laudos_assinados")
     signings = signed.groupBy(F.col("cd_laudo").alias("cd_exame")).count()
     exams = billable_exams(sources).join(stock, STOCK_KEY, "left")
-    production = reported_exams(sources).join(signings, "cd_exame", "left")
+    production = reported_exams(sources, start, end).join(signings, "cd_exame", "left")
     return union_all(
         [
             tally(tables.VISITS, complete_visits(sources), site, once),

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardhouse.defaults import CLOSING_DATE, CURRENT_RUN
+from wardhouse.defaults import CURRENT_RUN
 from wardhouse.extracts.helpdesk import (
     current_tickets,
     extract_custom_fields,
@@ -18,6 +18,7 @@ from wardhouse.functions.times import elapsed_minutes, month_start
 from wardhouse.operators.backlog import daily_backlog
 from wardhouse.operators.quantiles import quantile, ranked_values
 from wardhouse.operators.sizing import reusable
+from wardhouse.scratch import materialize
 from wardhouse.sources import Landing, Sources
 
 FIELD_LABELS = ("Unidade", "Setor", "Equipamento", "Ramal")
@@ -68,14 +69,21 @@ def ticket_backlog_daily(
     spark: SparkSession,
     landing: Landing,
     run: int = CURRENT_RUN,
-    start: date = CLOSING_DATE.replace(month=1, day=1),
-    end: date = CLOSING_DATE,
+    start: date | None = None,
+    end: date | None = None,
 ) -> DataFrame:
-    """For every department and day of the period, the tickets opened, closed and still open."""
+    """For every department and day of the period, the tickets opened, closed and still open.
+
+    By default the period runs from the first day on which a ticket opened or closed to the last.
+    """
     times = ["data_criacao", "dataencerramento"]
     tickets = current_tickets(Sources(spark, landing, run), "departamento", *times)
-    created, closed = (typed(name).cast("date") for name in times)
-    return daily_backlog(tickets, ["departamento"], created, closed, start, end)
+    dated = tickets.withColumns({name: typed(name).cast("date") for name in times})
+    created, closed = map(F.col, times)
+    dated = materialize(dated.where(created.isNotNull()), "dated-tickets")
+    first, last = dated.agg(F.min(created), F.max(F.greatest(created, closed))).first()
+    period = (start or first or date.max, end or last or date.max)
+    return daily_backlog(dated, ["departamento"], created, closed, *period)
 
 
 def ticket_custom_field_pivot(

@@ -20,13 +20,19 @@ DAY_MINUTES = 24 * 60
 VERDICT_COLUMNS = {1: "agreed", 2: "format_fixes", 3: "partial_errors", 4: "complete_errors"}
 
 
-def report_turnaround(spark: SparkSession, landing: Landing, run: int = CURRENT_RUN) -> DataFrame:
+def report_turnaround(
+    spark: SparkSession,
+    landing: Landing,
+    run: int = CURRENT_RUN,
+    start: date = PRODUCTION_START,
+    end: date = PRODUCTION_END,
+) -> DataFrame:
     """Minutes from request to first signature per client, modality and month, exactly.
 
     Exams whose times are missing or run backwards are counted but not `measured`.
     """
     sources, group = Sources(spark, landing, run), ["empresa", "modalidade", "month_start"]
-    exams = with_modality(sources, with_report_times(sources, reported_exams(sources)))
+    exams = with_modality(sources, with_report_times(sources, reported_exams(sources, start, end)))
     requested = F.col("dthora_pedido_cliente")
     integration = elapsed_minutes(requested, F.col("dthora_integracao_tele"))
     is_on_time = F.col("value") <= DAY_MINUTES
@@ -67,12 +73,16 @@ def report_backlog_daily(
     return daily_backlog(exams, ["modalidade"], F.col("dt_data"), signed_on, start, end)
 
 
-def _signed_exams(sources: Sources) -> DataFrame:
-    return reported_exams(sources).where(F.isnotnull("dt_assinado"))
+def _signed_exams(sources: Sources, start: date, end: date) -> DataFrame:
+    return reported_exams(sources, start, end).where(F.isnotnull("dt_assinado"))
 
 
 def radiologist_production(
-    spark: SparkSession, landing: Landing, run: int = CURRENT_RUN
+    spark: SparkSession,
+    landing: Landing,
+    run: int = CURRENT_RUN,
+    start: date = PRODUCTION_START,
+    end: date = PRODUCTION_END,
 ) -> DataFrame:
     """The reports that each doctor performed and reviewed per signing month and modality.
 
@@ -82,7 +92,7 @@ def radiologist_production(
     roles = F.stack(F.lit(2), "performer", F.lit(True), "cd_revisor", F.lit(False))
     performs = F.col("performs")
     credits = (
-        with_modality(sources, _signed_exams(sources))
+        with_modality(sources, _signed_exams(sources, start, end))
         .withColumnRenamed("cd_medico", "performer")
         .select("*", roles.alias("cd_medico", "performs"))
     )
@@ -103,13 +113,19 @@ def radiologist_production(
     )
 
 
-def peer_review_scores(spark: SparkSession, landing: Landing, run: int = CURRENT_RUN) -> DataFrame:
+def peer_review_scores(
+    spark: SparkSession,
+    landing: Landing,
+    run: int = CURRENT_RUN,
+    start: date = PRODUCTION_START,
+    end: date = PRODUCTION_END,
+) -> DataFrame:
     """Audit coverage and verdicts per reporting doctor and year, beside the others' error rate."""
     score, audited = F.col("nr_score"), F.col("audited")
     errors = F.col("partial_errors") + F.col("complete_errors")
     year = Window.partitionBy("exam_year")
     return (
-        reported_exams(Sources(spark, landing, run))
+        reported_exams(Sources(spark, landing, run), start, end)
         .groupBy(
             "cd_medico",
             F.col("medico_executante").alias("ds_medico"),
@@ -133,7 +149,13 @@ def peer_review_scores(spark: SparkSession, landing: Landing, run: int = CURRENT
 
 
 def peer_review_sample(
-    spark: SparkSession, landing: Landing, run: int = CURRENT_RUN, one_in: int = 20, seed: int = 1
+    spark: SparkSession,
+    landing: Landing,
+    run: int = CURRENT_RUN,
+    one_in: int = 20,
+    seed: int = 1,
+    start: date = PRODUCTION_START,
+    end: date = PRODUCTION_END,
 ) -> DataFrame:
     """A random draw of one in so many of each doctor's signed reports per month, at least one.
 
@@ -141,7 +163,7 @@ def peer_review_sample(
     the layout of the data.
     """
     stratum = ["cd_medico", "month_start"]
-    population = _signed_exams(Sources(spark, landing, run)).select(
+    population = _signed_exams(Sources(spark, landing, run), start, end).select(
         "cd_exame",
         "cd_medico",
         month_start(F.col("dt_data")).alias("month_start"),

@@ -6,8 +6,9 @@ WITH tickets AS (
     WHERE data_criacao IS NOT NULL
 ),
 calendar AS (
-    SELECT unnest(generate_series(DATE '2022-01-01', DATE '2022-12-31', INTERVAL 1 DAY))::DATE
+    SELECT unnest(generate_series(min(opens), max(greatest(opens, closes)), INTERVAL 1 DAY))::DATE
         AS backlog_date
+    FROM tickets
 )
 SELECT departamento, backlog_date, count(*) FILTER (opens = backlog_date) AS opened,
     count(*) FILTER (closes = backlog_date) AS closed,
