@@ -6,9 +6,10 @@ import pytest
 
 from tests.support import frame, page_body, rows_of, ticket, write_landing
 from wardhouse.extracts import helpdesk
+from wardhouse.operators.nested import parse_json_pages
 from wardhouse.plans.helpdesk import HelpdeskLoader
 from wardhouse.sources import Sources
-from wardhouse.sources.paged import UrlPages, scan_pages
+from wardhouse.sources.paged import RecordedPages, UrlPages, scan_pages
 from wardhouse.sources.schemas import SCHEMAS, TICKET_KEYS
 
 
@@ -26,6 +27,7 @@ def test_a_page_must_be_exactly_one_object_with_an_array(spark):
     bad = [None, "", "null", good[:-1], f"{good} x", f"{good}{good}", f"{good},{good}", f"{good}]"]
     bad += [f"[{good}]", good.replace('"', "'"), good.replace("null", "NaN"), good[:-2] + ",]}"]
     bad += ['{"data": null}', '{"Data": []}', json.dumps({"data": json.dumps([ticket("a")])})]
+    bad += [f'{good},"end"', f'{good},"end"]', "[" * 100_000]
     usable = [f" \n{good}\t", '{"data": []}', '{"data": 1, "data": []}']
     items = items_of(spark, *bad, *usable)
     rejects = helpdesk.extract_rejects(items).select("fetch_id", "reason", "raw_text")
@@ -76,7 +78,7 @@ def test_fields_are_replaced_along_with_tickets(spark, tmp_path, second_page, ti
     pages = [dict(fetch_id=run, run_no=run, body=body) for run, body in bodies.items()]
     sources = Sources(spark, write_landing(tmp_path / "landing", ticket_pages=pages))
     loader = HelpdeskLoader(sources, str(tmp_path / "warehouse"))
-    first, _ = loader.load_all([1, 2])
+    first = loader.load_all([1, 2])[1]
     assert (first.pages_read, first.items_read) == (1, 2)
     assert [row.idchamado for row in loader.tickets.read().collect()] == tickets
     assert [row.idchamado for row in loader.fields.read().collect()] == fields
@@ -114,3 +116,43 @@ def test_a_scan_plans_from_page_one_and_lands_each_page_once(spark, tmp_path):
     ]
     landed = spark.read.parquet(folder).orderBy("fetch_id").select("account_id", "page_no")
     assert list(map(tuple, landed.collect())) == [(1, 1), (1, 2), (1, 3), (1, 5), (2, 1), (3, 1)]
+
+
+def test_pages_beyond_the_fast_parser_are_read_exactly(spark):
+    huge, long_text = int("1" * 40), "x" * 21_000_000
+    zero = page_body(ticket("zero", [field("a", "MINUS"), {"id": huge}], titulo="MINUS"))
+    deep = page_body(ticket("deep", titulo=False, extra="NEST"))
+    items = items_of(
+        spark,
+        page_body(ticket(huge), ticket(huge + 1, titulo="😀"), [huge, "é"]),
+        zero.replace('"MINUS"', "-0"),
+        deep.replace('"NEST"', "[" * 1_200 + "]" * 1_200),
+        page_body(ticket("long", titulo=long_text)),
+    )
+    tickets = helpdesk.accepted(items).selectExpr("idchamado", "left(titulo, 5)", "length(titulo)")
+    assert rows_of(tickets) == [
+        (str(huge), None, None),
+        (str(huge + 1), "😀", 1),
+        ("deep", "false", 5),
+        ("long", "xxxxx", len(long_text)),
+        ("zero", "-0", 2),
+    ]
+    short = items.where("fetch_id < 2")
+    assert rows_of(helpdesk.extract_custom_fields(short)) == [("a", "zero", "Setor", "-0")]
+    rejects = helpdesk.extract_rejects(short).select("raw_text")
+    assert rows_of(rejects) == [(f'[{huge},"é"]',), (f'{{"id":{huge}}}',)]
+
+
+def test_an_ordinary_page_takes_the_fast_way_and_no_setting_changes(spark):
+    settings = spark.conf.getAll
+    pages = frame(spark, "body string", [(page_body(ticket(10**17, deadline="2022-01-01")),)])
+    [item] = parse_json_pages(pages, "data", "total_itens").first()["items"]
+    assert item.fast is not None and item.exact is None
+    assert spark.conf.getAll == settings
+
+
+@pytest.mark.parametrize("total", [50 * 2**31, 10**40])
+def test_a_total_beyond_all_page_numbers_is_an_error(spark, tmp_path, total):
+    pages = frame(spark, SCHEMAS["ticket_pages"].toDDL(), [(1, 1, 1, 1, page_body(total=total))])
+    with pytest.raises(Exception, match="more pages than can be numbered"):
+        scan_pages(pages, RecordedPages(pages), str(tmp_path / "landed"))

@@ -1,11 +1,13 @@
 """Stopping, restarting, retrying and repeating the loads."""
 
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
 
 from tests.support import all_at_once, assert_same, expected
 from wardhouse import history, plans, quality
+from wardhouse.defaults import PRODUCTION_END
 from wardhouse.plans.loader import Loader
 from wardhouse.plans.refresh import RefreshStopped, Step, refresh_site, refresh_warehouse
 from wardhouse.sources import Site, Sources
@@ -28,10 +30,11 @@ LOADED_BY = {
 def restarted(spark, awkward, tmp_path_factory):
     """A warehouse whose refresh was stopped in the last run, and the loads of the restart."""
     sources, warehouse = Sources(spark, awkward), str(tmp_path_factory.mktemp("warehouse"))
+    refresh = partial(refresh_warehouse, sources, warehouse, end=PRODUCTION_END)
     with pytest.raises(RefreshStopped):
-        refresh_warehouse(sources, warehouse, should_stop=lambda step: step == ("exames", 3))
+        refresh(should_stop=lambda step: step == ("exames", 3))
     assert not Table(spark, warehouse, tables.EXAMS).read().isEmpty()
-    return warehouse, refresh_warehouse(sources, warehouse)
+    return warehouse, refresh()
 
 
 @pytest.fixture
@@ -39,7 +42,7 @@ def loads(monkeypatch):
     """Stands in for all loads. It records the `tried` ones, and fails those in `to_fail`."""
     script = SimpleNamespace(tried=[], to_fail=[])
 
-    def load(loader, run, mark=None):
+    def load(loader, run, rewind=False):
         step = Step(loader.tables[0].spec.name, run)
         script.tried.append(step)
         if step in script.to_fail:
@@ -75,7 +78,7 @@ def test_reloading_single_sites_at_once_changes_nothing(spark, awkward, restarte
     assert order == ["atendimentos", "exames", "pacientes", "lancamentos"]
     assert len(chains["merged"].result()) == 3
     after = visits.version().partitions
-    assert {site for site in before if before[site] != after[site]} == {1, 2}
+    assert {site for site in before if before[site] != after[site]} == {1}
     for job, spec in list(LOADED_BY.items())[:4]:
         assert_same(Table(spark, warehouse, spec).read(), expected(awkward, job))
 

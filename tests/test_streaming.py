@@ -2,15 +2,28 @@
 
 import random
 import shutil
+from datetime import date, datetime
 from functools import partial
 
 import pytest
 
 from tests.awkward import awkward_tables
-from tests.support import all_at_once, assert_same, expected, land, selected, write_landing
+from tests.support import (
+    all_at_once,
+    assert_same,
+    expected,
+    land,
+    page_body,
+    rows_of,
+    selected,
+    ticket,
+    write_landing,
+)
 from wardhouse import streaming
 from wardhouse.streaming.arrivals import merged_arrivals
 from wardhouse.streaming.change_log import EDIT_SESSIONS
+from wardhouse.streaming.loads import STREAMED_TICKETS
+from wardhouse.streaming.signatures import REPORT_MILESTONES, SIGNATURE_MATCHES
 from wardhouse.warehouse.store import Table
 
 STREAMED_TABLES = {
@@ -68,10 +81,10 @@ def run_with_a_stop(spark, job, folder, doomed):
 def interrupted_runs(request, spark, tmp_path_factory):
     doomed, publish = set(), Table.publish
 
-    def publish_unless_doomed(table, base, changes, mark=None):
-        if mark and table.location.rpartition("/")[0] in doomed:
+    def publish_unless_doomed(table, base, changes, *marks, **more):
+        if marks and table.location.rpartition("/")[0] in doomed:
             raise PowerCut
-        return publish(table, base, changes, mark)
+        return publish(table, base, changes, *marks, **more)
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Table, "publish", publish_unless_doomed)
@@ -95,3 +108,52 @@ def test_a_call_without_new_files_publishes_nothing(spark, awkward, tmp_path):
     table = Table(spark, str(tmp_path), EDIT_SESSIONS)
     assert table.version().number == 1
     assert merged_arrivals(table) == [f"{table.location}/stream/inbox/arrival=1"]
+
+
+def signature(key: int, hour: int) -> dict:
+    when = {"cd_key": key, "dt_log": datetime(2022, 5, 1, hour)}
+    return when | {"ds_table": "exames", "ds_field": "dt_assinado", "ds_after": f"{hour:02d}"}
+
+
+def test_log_rows_wait_for_their_exam_and_follow_its_request_time(spark, tmp_path):
+    requests = [(1, 1, "08:00:00"), (1, 3, "08:00:00"), (2, 1, "10:00:00"), (2, 2, "08:00:00")]
+    rows = [
+        dict(source_db="T", run_no=run, cd_exame=key, cd_atendimento=key, dt_hora=time)
+        | {"dt_data": date(2022, 5, 1)}
+        for run, key, time in requests
+    ]
+    log = [signature(key, hour) for key in (1, 2, 3) for hour in (9, 11)]
+    landing = write_landing(tmp_path / "landing", atendimentos=rows, exames=rows, audit_log=log)
+
+    def first_signed(run: int) -> list[tuple]:
+        table = streaming.stream_report_milestones(spark, landing, str(tmp_path / "stored"), run)
+        return rows_of(table.selectExpr("cd_exame", "hour(first_signed_at)"))
+
+    assert first_signed(run=1) == [(1, 9), (3, 9)]
+    assert first_signed(run=2) == [(1, 11), (2, 9)]
+
+
+@pytest.mark.parametrize(
+    "stream, spec",
+    [
+        (streaming.stream_edit_sessions, EDIT_SESSIONS),
+        (streaming.stream_report_milestones, REPORT_MILESTONES),
+        (streaming.stream_signature_matching, SIGNATURE_MATCHES),
+        (streaming.stream_ticket_pages, STREAMED_TICKETS),
+    ],
+)
+def test_an_arrival_rewrites_only_the_partitions_it_touches(spark, tmp_path, stream, spec):
+    landing, warehouse = write_landing(tmp_path / "landing"), str(tmp_path / "stored")
+
+    def arrive(*keys: int):
+        land(landing, "audit_log", [signature(key, 9) for key in keys])
+        signed = datetime(2022, 5, 1, 9)
+        land(landing, "laudos_assinados", [dict(cd_laudo=key, dt_assinado=signed) for key in keys])
+        body = page_body(*(ticket(f"ch{key:x}") for key in keys))
+        land(landing, "ticket_pages", [dict(fetch_id=keys[0], run_no=1, body=body)])
+        assert_same(stream(spark, landing, warehouse), expected(landing, stream.__name__))
+        return Table(spark, warehouse, spec).version().partitions
+
+    before, after = arrive(1, 2**23, 2**24), arrive(2**23 + 1)
+    assert len(before) == len(after) == 3
+    assert sum(before[part] != after[part] for part in before) == 1

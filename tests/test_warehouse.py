@@ -4,12 +4,13 @@ import shutil
 from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, rows_of
-from wardhouse.scratch import scratch_path, shared_folder
+from wardhouse.scratch import materialize, release, scratch_path, shared_folder
 from wardhouse.sources.schemas import CODE, TEXT, columns
 from wardhouse.warehouse.loads import DuplicateKeyError, append_rows, full_refresh, merge_rows
 from wardhouse.warehouse.store import ConcurrentLoadError, Mark, Table, TableSpec
@@ -134,3 +135,30 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_the_first_row_under_an_order_wins_within_a_batch(table, batch):
+    merge_rows(table, batch([(1, 3, "z", "other"), *BATCH]), [1], order=["patient"]).publish()
+    assert rows_of(table.read()) == BATCH + STORED[2:]
+
+
+def test_an_upsert_rewrites_only_partitions_with_news(table, batch):
+    merge_rows(table, batch([(3, 1, None, "seen")])).publish()
+    before = table.version().partitions
+    offered = batch([(1, 1, "a", "not updated"), (2, 1, None, "booked"), (3, 1, None, "seen")])
+    merge_rows(table, offered).publish().discard_extract()
+    after = table.version().partitions
+    assert [site for site in before if before[site] != after[site]] == [2]
+
+    merge_rows(table, offered).publish().discard_extract()
+    assert table.version().partitions == after
+    assert table.superseded(keep_versions=1) == [f"{table.location}/{before[2][0]}"]
+
+
+def test_only_working_tables_can_be_released(table, batch):
+    working, given = materialize(batch(STORED), "anything"), table.read()
+    files = [Path(urlsplit(name).path) for name in working.inputFiles()]
+    release(working.select("id"), given)
+    assert rows_of(working) == rows_of(given) == STORED
+    release(working)
+    assert files and not any(map(Path.exists, files))

@@ -11,9 +11,11 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from wardhouse.catalog import JOBS
+from wardhouse.defaults import NO_END, PRODUCTION_START
 from wardhouse.files import Folder
-from wardhouse.plans.database import refresh_database
-from wardhouse.plans.extraction import land_run
+from wardhouse.plans.admission import Verdicts, all_sources, raise_for, refusals
+from wardhouse.plans.database import refresh_database, refresh_database_site
+from wardhouse.plans.extraction import LiveSources, land_run
 from wardhouse.plans.refresh import (
     TABLES_WITH_RUNS,
     refresh_site,
@@ -22,13 +24,15 @@ from wardhouse.plans.refresh import (
 )
 from wardhouse.session import build_session
 from wardhouse.sources import Site, Sources
-from wardhouse.sources.clinic_databases import database_tables
+from wardhouse.sources.clinic_databases import ClinicDatabases
 from wardhouse.sources.jdbc import Database
 from wardhouse.sources.paged import UrlPages
 from wardhouse.sources.schemas import columns
 from wardhouse.streaming.arrivals import merged_arrivals
+from wardhouse.streaming.cycle import run_cycle
 from wardhouse.warehouse.loads import OnEmpty
 from wardhouse.warehouse.store import Table, TableSpec
+from wardhouse.warehouse.tables import TICKET_QUARANTINE, WAREHOUSE_TABLES
 
 # How a job's option is read from text, by its declared type. Other options need Python.
 PARSERS = {
@@ -38,39 +42,79 @@ PARSERS = {
     str | None: str,
     OnEmpty: str,
     date: date.fromisoformat,
+    date | None: date.fromisoformat,
     datetime: datetime.fromisoformat,
     Sequence[str]: lambda text: tuple(text.split(",")),
     Sequence[datetime]: lambda text: tuple(map(datetime.fromisoformat, text.split(","))),
 }
 
 
-def land(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Copy the source databases and the helpdesk into a new landing folder."""
-    config = json.loads(options.config.read_text(encoding="utf-8"))
+def _config(options: argparse.Namespace) -> dict:
+    return json.loads(options.config.read_text(encoding="utf-8"))
+
+
+def _live_sources(spark: SparkSession, options: argparse.Namespace) -> LiveSources:
+    config = _config(options)
     databases = {name: Database(**access) for name, access in config["databases"].items()}
-    tables = database_tables(spark, databases, options.run, options.chunks, config.get("renamed"))
     addresses = {int(account): url for account, url in config.get("helpdesk", {}).items()}
-    helpdesk = UrlPages(addresses) if addresses else None
-    sites = [Site(**site) for site in config["sites"]]
-    land_run(spark, options.landing, options.run, tables, sites, helpdesk)
+    return LiveSources(
+        sites=[Site(**site) for site in config["sites"]],
+        databases=list(databases),
+        reader=ClinicDatabases(spark, databases, options.chunks, config.get("renamed", {})),
+        helpdesk=UrlPages(addresses) if addresses else None,
+        accounts=list(addresses),
+    )
+
+
+def _admitted(
+    spark: SparkSession, options: argparse.Namespace, needed: Sequence[str] = ()
+) -> tuple[Sources, int, Verdicts]:
+    """The landing, the run to load, and those of the `needed` sources, or of all, to refuse."""
+    sources = Sources(spark, options.landing, tolerated=tuple(options.accept))
+    run = options.run
+    if run is None:
+        landed = [one.run for one in sources.deliveries()] or sources.runs(*TABLES_WITH_RUNS)
+        run = max(landed, default=0)
+    checked = () if options.unchecked else needed or all_sources(sources)
+    return sources, run, refusals(sources, [run], checked)
+
+
+def land(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Add a run of the source databases and the helpdesk to the landing folder."""
+    land_run(spark, options.landing, options.run, _live_sources(spark, options))
+
+
+def cycle(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Land a run, and bring all streaming tables up to date."""
+    run_cycle(spark, options.landing, options.warehouse, options.run, _live_sources(spark, options))
 
 
 def refresh(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Load all landed runs that the eight warehouse tables do not have yet."""
-    refresh_warehouse(Sources(spark, options.landing), options.warehouse)
+    """Load a run's complete sources into the eight warehouse tables, as far as these lack it."""
+    sources, run, refused = _admitted(spark, options)
+    period = {"start": options.start, "end": options.end}
+    refresh_warehouse(sources, options.warehouse, [run], held_back=refused, **period)
     stored_row_counts(spark, options.warehouse).show()
+    raise_for(refused)
 
 
 def refresh_relational(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Load one run into a warehouse that lives in a relational database."""
-    config = json.loads(options.config.read_text(encoding="utf-8"))
-    refresh_database(Sources(spark, options.landing), Database(**config["warehouse"]), options.run)
+    """Load a run's complete sources into a warehouse that lives in a relational database."""
+    sources, run, refused = _admitted(spark, options)
+    database = Database(**_config(options)["warehouse"])
+    refresh_database(sources, database, run, options.start, options.end, refused)
+    raise_for(refused)
 
 
 def refresh_one(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Load one run of one site, leaving the other sites as they are."""
+    """Load one run of one site into either kind of warehouse, leaving other sites as they are."""
     site = Site(options.site, options.source, options.company, clear_first=not options.merge)
-    refresh_site(Sources(spark, options.landing), options.warehouse, options.run, site)
+    sources, run, refused = _admitted(spark, options, [site.source_db])
+    raise_for(refused)
+    if options.config:
+        refresh_database_site(sources, Database(**_config(options)["warehouse"]), run, site)
+    else:
+        refresh_site(sources, options.warehouse, run, site, options.rewind)
 
 
 def run_job(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -92,8 +136,9 @@ def run_job(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def list_superseded(spark: SparkSession, options: argparse.Namespace) -> None:
     """List the warehouse folders that no recent version needs. Nothing is deleted."""
+    specs = {spec.name: spec for spec in (*WAREHOUSE_TABLES, TICKET_QUARANTINE)}
     for name in Folder(spark, options.warehouse).names():
-        table = Table(spark, options.warehouse, TableSpec(name, columns()))
+        table = Table(spark, options.warehouse, specs.get(name, TableSpec(name, columns())))
         for folder in table.superseded(options.keep_versions) + merged_arrivals(table):
             print(folder)
 
@@ -127,19 +172,31 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(f"--{folder}", required=True, metavar="FOLDER")
         return added
 
-    landing = command("land", land, "landing")
-    landing.add_argument("--config", type=Path, required=True, help="JSON file naming the sources")
-    landing.add_argument("--run", type=int, required=True, help="the number of this run")
-    landing.add_argument("--chunks", type=int, default=8, help="connections per source table")
-
-    command("refresh", refresh, "landing", "warehouse")
+    feeds = command("land", land, "landing"), command("cycle", cycle, "landing", "warehouse")
+    for landing in feeds:
+        landing.add_argument("--config", type=Path, required=True, help="JSON naming the sources")
+        landing.add_argument("--run", type=int, required=True, help="the number of this run")
+        landing.add_argument("--chunks", type=int, default=8, help="connections per source table")
 
+    whole = command("refresh", refresh, "landing", "warehouse")
     relational = command("refresh-database", refresh_relational, "landing")
-    relational.add_argument("--config", type=Path, required=True, help="JSON file naming it")
-    relational.add_argument("--run", type=int, required=True)
-
-    site = command("refresh-site", refresh_one, "landing", "warehouse")
-    site.add_argument("--run", type=int, required=True)
+    relational.add_argument("--config", type=Path, required=True, help="JSON naming the database")
+    for load in (whole, relational):
+        for name, default in {"start": PRODUCTION_START, "end": NO_END}.items():
+            meaning = f"the {name} of teleradiology's visit dates"
+            load.add_argument(f"--{name}", type=date.fromisoformat, default=default, help=meaning)
+
+    site = command("refresh-site", refresh_one, "landing")
+    for load in (whole, relational, site):
+        load.add_argument("--run", type=int, help="by default the latest that was landed")
+        accepting = {"action": "append", "default": [], "metavar": "SOURCE"}
+        load.add_argument("--accept", **accepting, help="load this source even if it is incomplete")
+        load.add_argument("--unchecked", action="store_true", help="for a folder without manifests")
+
+    target = site.add_mutually_exclusive_group(required=True)
+    target.add_argument("--warehouse", metavar="FOLDER")
+    target.add_argument("--config", type=Path, help="JSON naming a relational warehouse")
+    site.add_argument("--rewind", action="store_true", help="load even over a later run")
     site.add_argument("--site", type=int, required=True, help="the site's id in the warehouse")
     site.add_argument("--source", required=True, help="its source database")
     site.add_argument("--company", type=int, required=True, help="its company id in that source")

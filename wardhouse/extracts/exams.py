@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardhouse.defaults import CURRENT_RUN
 from wardhouse.extracts.visits import site_visits
-from wardhouse.operators.joins import join_optional, join_parent, join_required
+from wardhouse.operators.joins import join_children, join_optional, join_parent, join_required
 from wardhouse.operators.merge import keep_first, nulls_last
+from wardhouse.operators.sizing import reusable
 from wardhouse.sources import Landing, Sources
 from wardhouse.sources.schemas import VISIT_KEY
 from wardhouse.warehouse.tables import EXAMS
 
 STOCK_KEY = ["source_db", "cd_exame"]
+STOCK_ORDER = ("cd_material", "ds_lote")
 
 
 def with_visit(exams: DataFrame, visits: DataFrame) -> DataFrame:
@@ -58,10 +60,18 @@ def extract_exams(sources: Sources) -> DataFrame:
     An exam needs neither doctor nor patient, so it can be extracted when its visit is not. Stock
     rows are reduced to the lowest material and lot before the join, which is then one to one.
     """
-    stock = sources.table("estoques_controle")
-    first_lot = keep_first(stock, STOCK_KEY, nulls_last("cd_material", "ds_lote"))
-    exams = site_exams(sources).join(first_lot, STOCK_KEY, "left")
-    # Labels come last, so that only ids and amounts go through the shuffles.
+    first_lot = keep_first(sources.table("estoques_controle"), STOCK_KEY, nulls_last(*STOCK_ORDER))
+    return _labelled(sources, site_exams(sources).join(first_lot, STOCK_KEY, "left"))
+
+
+def extract_exam_lots(sources: Sources) -> DataFrame:
+    """The rows of `extract_exams`, but one for each of an exam's stock rows if it has any."""
+    exams = reusable(site_exams(sources), "site-exams")
+    return _labelled(sources, join_children(exams, sources.table("estoques_controle"), STOCK_KEY))
+
+
+def _labelled(sources: Sources, exams: DataFrame) -> DataFrame:
+    """Labels come last, so that only ids and amounts go through the shuffles."""
     exams = with_requester(sources, billable(sources, exams))
     return join_optional(exams, sources.lookup("materiais", "cd_material", "ds_material"))
 

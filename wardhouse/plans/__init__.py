@@ -5,7 +5,8 @@ them all. The functions listed here work through a landing folder and return the
 warehouse, they load a trial one that lasts as long as the application.
 """
 
-from wardhouse.plans.database import database_patient_upsert
+from wardhouse.plans.database import database_patient_upsert, database_site_chain
+from wardhouse.plans.export import pseudonymized_exam_export
 from wardhouse.plans.helpdesk import (
     load_helpdesk_tickets,
     load_ticket_custom_fields,
@@ -28,6 +29,7 @@ from wardhouse.plans.vaccinations import load_vaccinations
 __all__ = [
     "append_change_log",
     "database_patient_upsert",
+    "database_site_chain",
     "insert_new_exams",
     "ledger_slice",
     "load_helpdesk_tickets",
@@ -39,6 +41,7 @@ __all__ = [
     "load_ticket_custom_fields",
     "load_vaccinations",
     "paged_ticket_scan",
+    "pseudonymized_exam_export",
     "refresh_all_sites",
     "refresh_one_site",
     "replace_sites_clearing_empty",

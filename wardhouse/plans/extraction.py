@@ -1,42 +1,143 @@
-"""One extraction run: copying the live sources into a landing folder."""
+"""One extraction run: copying each live source, on its own, into a standing landing folder."""
 
 import logging
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from wardhouse.operators.schema import conform, no_rows
+from wardhouse.defaults import HELPDESK_SOURCE, REGISTER_SOURCE
+from wardhouse.operators.schema import conform
+from wardhouse.scratch import materialize, release
+from wardhouse.session import side_by_side
 from wardhouse.sources import Site
-from wardhouse.sources.landing import site_register, table_path
-from wardhouse.sources.paged import UrlPages, scan_pages
+from wardhouse.sources.clinic_databases import SourceReader, tables_of
+from wardhouse.sources.deliveries import (
+    DELIVERY_NAME,
+    LOG_TABLES,
+    Counts,
+    Delivery,
+    delivered_rows,
+    holding,
+    list_deliveries,
+    stored_counts,
+    verify,
+)
+from wardhouse.sources.landing import site_register
+from wardhouse.sources.paged import PageSource, scan_pages
 from wardhouse.sources.schemas import SCHEMAS
 
 logger = logging.getLogger(__name__)
 
 
-def land_run(
-    spark: SparkSession,
-    landing: str,
-    run: int,
-    tables: Mapping[str, DataFrame],
-    sites: Sequence[Site],
-    helpdesk: UrlPages | None = None,
-) -> None:
-    """Write the `tables` of `database_tables`, the sites and the helpdesk's pages to a new folder.
+@dataclass(frozen=True)
+class LiveSources:
+    """What a run copies: the `databases` through a `reader`, and the helpdesk's `accounts`."""
 
-    Each live source is read once, here. However often a load is then repeated, it sees this copy.
+    sites: Sequence[Site]
+    databases: Sequence[str]
+    reader: SourceReader
+    helpdesk: PageSource | None = None
+    accounts: Sequence[int] = ()
+
+
+class Landed(NamedTuple):
+    """How one source fared: `landed`, `kept` from before, `short` or `unreachable`."""
+
+    outcome: str
+    tables: Mapping[str, Counts]
+    faults: Sequence[str] = ()
+
+
+class LandingError(RuntimeError):
+    """Some sources `failed` to land whole. The others did, and `report` tells about all of them."""
+
+    def __init__(self, report: Mapping[str, Landed]):
+        self.report = report
+        self.failed = {source: one.outcome for source, one in report.items() if one.faults}
+        told = (f"{s} is {how}: {', '.join(report[s].faults)}" for s, how in self.failed.items())
+        super().__init__("; ".join(told))
+
+
+def land_run(spark: SparkSession, landing: str, run: int, live: LiveSources) -> dict[str, Landed]:
+    """Add a run to the landing folder, and report on each source.
+
+    Sources land side by side, and one that fails stops no other: `LandingError` is raised at the
+    end. Starting the job again reads only the sources that are not whole yet. However often a load
+    is then repeated, it sees this copy. A source's runs must be landed in order.
     """
-    register = site_register(spark, sites).withColumn("site_name", F.lit(None))
-    for name, rows in {**tables, "site_registry": register}.items():
-        conform(rows, SCHEMAS[name]).write.parquet(table_path(landing, name))
-
-    pages = table_path(landing, "ticket_pages")
-    if helpdesk is None:
-        no_rows(spark, SCHEMAS["ticket_pages"]).write.parquet(pages)
-        return
-    listings = spark.range(1).select(
-        F.explode(F.lit(list(helpdesk.addresses))).alias("account_id"), F.lit(run).alias("run_no")
-    )
-    outcomes = scan_pages(listings, helpdesk, pages).groupBy("outcome").count()
-    logger.info("helpdesk pages: %s", dict(outcomes.collect()))
+    earlier = list_deliveries(spark, landing)
+
+    def next_attempt(source: str) -> Delivery:
+        tried = (one.attempt for one in earlier if (one.run, one.source) == (run, source))
+        delivery = Delivery(landing, run, source, max(tried, default=0) + 1)
+        if not DELIVERY_NAME.fullmatch(delivery.name):
+            raise ValueError(f"run {run} of {source!r} cannot name a folder")
+        return delivery
+
+    def land(source: str) -> Landed:
+        own = [one for one in earlier if one.source == source]
+        whole = [one for one in own if not one.gaps()]
+        if verify(spark, own, run, source).state == "complete":
+            return Landed("kept", max(one for one in whole if one.run == run).tables)
+        if any(one.run > run for one in whole):
+            raise ValueError(f"{source} has already landed a later run than {run}")
+        delivery = next_attempt(source)
+        try:
+            if source == HELPDESK_SOURCE:
+                delivery = _land_helpdesk(spark, delivery, live)
+            else:
+                before = [one for one in whole if one.run < run]
+                delivery = _land_database(spark, delivery, live.reader, before)
+        except Exception as error:
+            logger.exception("%s could not be landed", source)
+            return Landed("unreachable", {}, [type(error).__name__])
+        return Landed("short" if delivery.gaps() else "landed", delivery.tables, delivery.gaps())
+
+    _land_register(spark, next_attempt(REGISTER_SOURCE), live.sites)
+    sources = [*live.databases, *([HELPDESK_SOURCE] if live.helpdesk else [])]
+    report = dict(zip(sources, side_by_side(spark, (partial(land, one) for one in sources))))
+    logger.info("run %d: %s", run, {source: one.outcome for source, one in report.items()})
+    if any(one.faults for one in report.values()):
+        raise LandingError(report)
+    return report
+
+
+def _land_database(
+    spark: SparkSession, delivery: Delivery, reader: SourceReader, before: Sequence[Delivery]
+) -> Delivery:
+    """Copy a source's tables. Of a log, keep each row as often as the runs `before` lack it."""
+    source_rows, arrived = {}, {}
+    for table in tables_of(delivery.source):
+        rows, source_rows[table] = reader.read(delivery.source, table, delivery.run)
+        folder = f"{delivery.location}/{table}"
+        if table in LOG_TABLES and before:
+            offered = materialize(rows, table)
+            arrived[table] = offered.count()
+            known = delivered_rows(spark, holding(spark, before, table), table)
+            offered.exceptAll(known).write.parquet(folder)
+            release(offered)
+        else:
+            rows.write.parquet(folder)
+    stored = stored_counts(spark, dict.fromkeys(source_rows, [delivery]))
+    landed = stored | arrived
+    counts = {table: Counts(source_rows[table], landed[table], stored[table]) for table in stored}
+    return delivery.finish(spark, counts, {})
+
+
+def _land_helpdesk(spark: SparkSession, delivery: Delivery, live: LiveSources) -> Delivery:
+    account = F.explode(F.lit(list(live.accounts)).cast("array<bigint>")).alias("account_id")
+    listings = spark.range(1).select(account, F.lit(delivery.run).alias("run_no"))
+    pages = scan_pages(listings, live.helpdesk, f"{delivery.location}/ticket_pages")
+    outcomes = dict(pages.groupBy("outcome").count().collect())
+    responses = delivered_rows(spark, [delivery], "ticket_pages").count()
+    return delivery.finish(spark, {"ticket_pages": Counts(*[responses] * 3)}, outcomes)
+
+
+def _land_register(spark: SparkSession, delivery: Delivery, sites: Sequence[Site]) -> None:
+    register = site_register(spark, sites).withColumn("site_name", F.lit(None)).coalesce(1)
+    conform(register, SCHEMAS["site_registry"]).write.parquet(f"{delivery.location}/site_registry")
+    delivery.finish(spark, {"site_registry": Counts(*[len(sites)] * 3)}, {})

@@ -3,7 +3,7 @@
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.extracts.helpdesk import (
@@ -13,7 +13,7 @@ from wardhouse.extracts.helpdesk import (
     page_items,
 )
 from wardhouse.plans.loader import Loader
-from wardhouse.scratch import materialize, scratch_path
+from wardhouse.scratch import materialize, release, scratch_path
 from wardhouse.session import side_by_side
 from wardhouse.sources import Landing, Sources
 from wardhouse.sources.paged import LISTING, PageSource, RecordedPages, scan_pages
@@ -38,7 +38,7 @@ class HelpdeskRun(NamedTuple):
 class HelpdeskLoader(Loader[HelpdeskRun, HelpdeskRun]):
     """Replaces tickets and custom fields from a run's pages, and quarantines its rejects.
 
-    The pages are parsed once for all three tables, and none is published until all are written.
+    The pages are parsed once for all three tables, which change together or not at all.
     A run without a single loadable ticket leaves tickets and fields as they are.
     """
 
@@ -48,24 +48,29 @@ class HelpdeskLoader(Loader[HelpdeskRun, HelpdeskRun]):
 
     def prepare(self, run: int) -> HelpdeskRun:
         pages = self.sources.at(run).table("ticket_pages")
-        items = materialize(page_items(pages), "helpdesk-items")
+        seen = Observation()
+        counted = page_items(pages).observe(seen, F.count("item_pos").alias("items"))
+        items = materialize(counted, "helpdesk-items")
         jobs = [
             pages.count,
-            items.where(F.isnotnull("item_pos")).count,
             # Picking the first of each key has made the keys unique already.
             lambda: stage_extract(self.tickets, extract_tickets(items), check_keys=False),
             lambda: stage_extract(self.fields, extract_custom_fields(items), check_keys=False),
             lambda: stage_extract(self.quarantine, extract_rejects(items)),
         ]
-        return HelpdeskRun(run, *side_by_side(self.sources.spark, jobs))
+        pages_read, *extracts = side_by_side(self.sources.spark, jobs)
+        release(items)
+        return HelpdeskRun(run, pages_read, seen.get["items"], *extracts)
 
-    def apply(self, prepared: HelpdeskRun, mark: Mark | None = None) -> HelpdeskRun:
+    def apply(self, prepared: HelpdeskRun, *marks: Mark) -> HelpdeskRun:
         run, pages_read, items_read, tickets, fields, rejects = prepared
         logger.info("run %d: %d pages and %d tickets read", run, pages_read, items_read)
         on_empty = "clear" if tickets.counts else "keep"
-        full_refresh(self.tickets, tickets, on_empty).publish(mark)
-        full_refresh(self.fields, fields, on_empty).publish(mark)
-        merge_rows(self.quarantine, rejects, replacing=[run], on_empty="clear").publish(mark)
+        along = [
+            full_refresh(self.fields, fields, on_empty),
+            merge_rows(self.quarantine, rejects, replacing=[run], on_empty="clear"),
+        ]
+        full_refresh(self.tickets, tickets, on_empty).publish(*marks, along=along)
         return prepared
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardhouse.defaults import CURRENT_RUN
+from wardhouse.defaults import CURRENT_RUN, LEDGER_SOURCE
 from wardhouse.extracts.ledger import extract_ledger, payment_ledger
 from wardhouse.operators.paging import number_rows, page_count, page_rows
 from wardhouse.plans.loader import TableLoader
@@ -17,7 +17,7 @@ PAGE_ROWS = 500
 
 def ledger_loader(sources: Sources, warehouse: str | None) -> TableLoader:
     """Upserts a run's payments. A stored payment takes only the new account and amount."""
-    return TableLoader(sources, warehouse, LEDGER, extract_ledger)
+    return TableLoader(sources.of(LEDGER_SOURCE), warehouse, LEDGER, extract_ledger)
 
 
 def load_payment_ledger(

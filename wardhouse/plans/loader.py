@@ -1,5 +1,10 @@
-"""The shape that all load jobs share: prepare a run's extract, then apply it to the warehouse."""
+"""The shape that all load jobs share: prepare a run's extract, then apply it to the warehouse.
 
+Every load publishes its run with its rows. A run older than that is never applied, so repeating a
+job cannot put old rows over new ones, not even for a moment, unless the caller asks to `rewind`.
+"""
+
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from functools import partial
@@ -12,37 +17,64 @@ from wardhouse.sources import Sources
 from wardhouse.warehouse.loads import Extract, Load, merge_rows, stage_extract
 from wardhouse.warehouse.store import Mark, Table, TableSpec, warehouse_or_trial
 
+logger = logging.getLogger(__name__)
+
 Prepared = TypeVar("Prepared")
 Outcome = TypeVar("Outcome")
 
+RUN_MARK = "run"
+RETRIES = 1
+
+
+class StaleRunError(ValueError):
+    """The warehouse already holds a later run than the one that was to be loaded."""
+
 
 class Loader(ABC, Generic[Prepared, Outcome]):
     """Loads runs of the sources into some tables of a warehouse, by default a trial one."""
 
     def __init__(self, sources: Sources, warehouse: str | None, *specs: TableSpec):
-        warehouse = warehouse_or_trial(sources.spark, warehouse)
         self.sources = sources
-        self.tables = [Table(sources.spark, warehouse, spec) for spec in specs]
+        self.warehouse = warehouse_or_trial(sources.spark, warehouse)
+        self.tables = [Table(sources.spark, self.warehouse, spec) for spec in specs]
 
     @abstractmethod
     def prepare(self, run: int) -> Prepared:
         """Extract a run. This is most of the work, and it does not depend on the stored rows."""
 
     @abstractmethod
-    def apply(self, prepared: Prepared, mark: Mark | None = None) -> Outcome:
-        """Let a prepared run meet the stored rows, and publish the result."""
+    def apply(self, prepared: Prepared, *marks: Mark) -> Outcome:
+        """Let a prepared run meet the stored rows, and publish the result with the marks."""
+
+    def marks(self, run: int) -> list[Mark]:
+        """What a load of this run records."""
+        return [Mark(RUN_MARK, run)]
 
-    def load(self, run: int, mark: Mark | None = None) -> Outcome:
+    def lacking(self, run: int) -> "Loader[Prepared, Outcome] | None":
+        """A loader for whatever part of this one's rows is from before the run, if any is."""
+        version = self.tables[0].version()
+        return None if all(map(version.has_reached, self.marks(run))) else self
+
+    def load(self, run: int, rewind: bool = False) -> Outcome:
         """Load one run. If that fails, the error is raised and the stored rows are as they were."""
-        return self.apply(self.prepare(run), mark)
+        return self._publish(run, self.prepare(run), rewind)
+
+    def load_all(self, runs: Sequence[int]) -> dict[int, Outcome]:
+        """Load the runs that no later one has superseded, and return the outcome of each.
 
-    def load_all(self, runs: Sequence[int]) -> list[Outcome]:
-        """Load runs in the order given. They are prepared side by side, and applied one by one."""
-        prepared = side_by_side(self.sources.spark, (partial(self.prepare, run) for run in runs))
-        return [self.apply(one) for one in prepared]
+        They are prepared side by side, and applied oldest first.
+        """
+        due = {run: part for run in sorted(runs) if (part := self.lacking(run + 1))}
+        for run in set(runs) - set(due):
+            logger.warning("%s holds a later run; run %d is skipped", self.tables[0].spec.name, run)
+        prepared = side_by_side(self.sources.spark, (partial(due[run].prepare, run) for run in due))
+        return {run: due[run]._publish(run, one) for run, one in zip(due, prepared, strict=True)}
 
-    def has_reached(self, mark: Mark) -> bool:
-        return all(table.version().has_reached(mark) for table in self.tables)
+    def _publish(self, run: int, prepared: Prepared, rewind: bool = False) -> Outcome:
+        table = self.tables[0]
+        if not rewind and any(map(table.version().has_reached, self.marks(run + 1))):
+            raise StaleRunError(f"{table.location} holds a later run than {run}")
+        return self.apply(prepared, *self.marks(run))
 
 
 class TableLoader(Loader[Extract, Load]):
@@ -55,14 +87,31 @@ class TableLoader(Loader[Extract, Load]):
         spec: TableSpec,
         extract: Callable[[Sources], DataFrame],
         rule: Callable[[Table, Extract], Load] = merge_rows,
+        keep_extracts: bool = False,
     ):
         super().__init__(sources, warehouse, spec)
         [self.table] = self.tables
         self._extract = extract
         self._rule = rule
+        self._keep_extracts = keep_extracts
 
     def prepare(self, run: int) -> Extract:
         return stage_extract(self.table, self._extract(self.sources.at(run)))
 
-    def apply(self, prepared: Extract, mark: Mark | None = None) -> Load:
-        return self._rule(self.table, prepared).publish(mark)
+    def apply(self, prepared: Extract, *marks: Mark) -> Load:
+        load = self._rule(self.table, prepared).publish(*marks)
+        if not self._keep_extracts:
+            load.discard_extract()
+        return load
+
+
+def with_retries(name: object, load: Callable[[], Outcome]) -> Outcome:
+    """Run a load, and again if it fails. The last failure is raised."""
+    for _ in range(RETRIES):
+        try:
+            return load()
+        except StaleRunError:
+            raise
+        except Exception:
+            logger.exception("%s failed and is tried again", name)
+    return load()

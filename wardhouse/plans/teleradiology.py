@@ -52,14 +52,31 @@ def load_teleradiology_production(
     return loader.table.read()
 
 
+class BatchConflictError(ValueError):
+    """The archive already holds other rows under a batch's number."""
+
+
 def archive_log_batch(archive: Table, rows: DataFrame, batch_no: int) -> None:
-    """Append a batch of log rows, repeats included, unless the archive already has that batch.
+    """Append a batch of log rows, repeats included. Batches may come in any order.
 
-    The log has no key, so the batch number is all that keeps a rerun from doubling its rows.
+    The log has no key, so the archive records each batch's row count and checksum. The same batch
+    again changes nothing, and other rows under a known number are an error.
     """
-    mark = Mark("archive", batch_no)
-    if not archive.version().has_reached(mark):
-        append_rows(archive, rows.withColumn("batch_no", F.lit(batch_no))).publish(mark)
+    batch = rows.withColumn("batch_no", F.lit(batch_no))
+    names = [f"rows of batch {batch_no}", f"checksum of batch {batch_no}"]
+
+    def marks_of(batch: DataFrame) -> list[Mark]:
+        hashes = F.xxhash64(F.struct("*").cast("string")).cast("decimal(38,0)")
+        checksum = F.zeroifnull(F.sum(hashes))
+        totals = archive.spec.conform(batch).agg(F.count("*"), checksum).first()
+        return list(map(Mark, names, map(int, totals)))
+
+    recorded = archive.version().marks
+    if names[0] not in recorded:
+        load = append_rows(archive, batch)
+        load.publish(*marks_of(load.incoming()))
+    elif not set(marks_of(batch)) <= recorded.items():
+        raise BatchConflictError(f"batch {batch_no} has other rows than when it was archived")
 
 
 def archive_summary(archive: DataFrame) -> DataFrame:
@@ -88,7 +105,8 @@ def append_change_log(
     """Archive the landed change log in batches split at the `cutoffs`, and summarize the archive.
 
     The last batch takes all remaining rows, also those without a time. This starts an archive;
-    add what the log gains afterwards with `archive_log_batch`.
+    add what the log gains afterwards with `archive_log_batch`. Repeating it after the log has grown
+    raises `BatchConflictError`.
     """
     archive = Table(spark, warehouse_or_trial(spark, warehouse), LOG_ARCHIVE)
     remaining = Sources(spark, landing).table("audit_log")

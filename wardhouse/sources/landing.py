@@ -15,9 +15,17 @@ from wardhouse.functions.text import licence_id
 from wardhouse.operators.joins import Dimension
 from wardhouse.operators.merge import union_all
 from wardhouse.operators.sizing import broadcast_within
+from wardhouse.sources.deliveries import (
+    DELIVERIES,
+    Delivery,
+    delivered_rows,
+    holding,
+    list_deliveries,
+)
 from wardhouse.sources.schemas import SCHEMAS
 
-# A folder with a file or folder `<table>.parquet` per table, or the tables themselves by name.
+# A standing folder of deliveries, a plain folder with a file or folder `<table>.parquet` per table,
+# or the tables themselves by name.
 Landing = str | Mapping[str, DataFrame]
 
 # Lookups are broadcast while their files are within this size, and shuffled beyond it.
@@ -51,16 +59,20 @@ def site_register(spark: SparkSession, sites: Sequence[Site]) -> DataFrame:
 class Sources:
     """A view of the source tables, optionally narrowed to one run and to some source databases.
 
-    The narrowing is applied to every table that has the column, so it reaches each scan.
+    The narrowing is applied to every table that has the column, so it reaches each scan. Of a
+    standing folder it shows the deliveries that were whole when it was first read, and also the
+    incomplete ones of the `tolerated` sources.
     """
 
     spark: SparkSession
     landing: Landing
     run: int | None = None
     databases: tuple[str, ...] | None = None
+    tolerated: tuple[str, ...] = ()
     _stand_ins: Mapping[str, DataFrame] = field(default_factory=dict, repr=False)
     # Shared by all views derived from this one, so that a table's files are listed only once.
     _opened: dict[str, DataFrame] = field(default_factory=dict, repr=False)
+    _listed: dict[str, list[Delivery]] = field(default_factory=dict, repr=False)
 
     def at(self, run: int | None) -> Sources:
         """The same tables as they were in one extraction run."""
@@ -93,11 +105,34 @@ class Sources:
             return self._stand_ins[name]
         if isinstance(self.landing, Mapping):
             return self.landing[name]
+        if self.deliveries():
+            view = f"{name} of {self.databases} in run {self.run}"
+            if view not in self._opened:
+                self._opened[view] = delivered_rows(self.spark, self._holding(name), name)
+            return self._opened[view]
         if name not in self._opened:
             path = table_path(self.landing, name)
             self._opened[name] = self.spark.read.schema(SCHEMAS[name]).parquet(path)
         return self._opened[name]
 
+    def deliveries(self) -> list[Delivery]:
+        """All attempts in a standing folder. Other kinds of landing have none."""
+        if isinstance(self.landing, Mapping):
+            return []
+        if self.landing not in self._listed:
+            self._listed.setdefault(self.landing, list_deliveries(self.spark, self.landing))
+        return self._listed[self.landing]
+
+    def _holding(self, name: str) -> list[Delivery]:
+        """The deliveries that this view needs of a table. The others' files are not even listed."""
+        needed = holding(self.spark, self.deliveries(), name, self.tolerated)
+        names = SCHEMAS[name].names
+        if self.run is not None and "run_no" in names:
+            needed = [one for one in needed if one.run == self.run]
+        if self.databases is not None and "source_db" in names:
+            needed = [one for one in needed if one.source in self.databases]
+        return needed
+
     def _lookup_table(self, name: str) -> DataFrame:
         """A table that is marked for broadcast if it is small enough."""
         if name in self._stand_ins:
@@ -112,7 +147,11 @@ class Sources:
         if isinstance(self.landing, Mapping):
             return self.landing[name]
         path = table_path(self.landing, name)
-        if not Folder(self.spark, path).exists():
+        if self.deliveries():
+            # The stream remembers files, not this pattern, so it may name more folders next time.
+            folders = ",".join(one.name for one in self._holding(name)) or "none"
+            path = f"{self.landing}/{DELIVERIES}/{{{folders}}}/{name}"
+        elif not Folder(self.spark, path).exists():
             # A stream takes a folder or a pattern. Braces make a pattern of a single file's name.
             path = f"{self.landing}/{{{name}.parquet}}"
         # By default Spark would skip a file that is a week older than the newest it has seen.

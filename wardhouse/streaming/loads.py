@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardhouse.defaults import HELPDESK_SOURCE
 from wardhouse.extracts.helpdesk import accepted, extract_rejects, page_items
 from wardhouse.extracts.ledger import extract_ledger
 from wardhouse.extracts.visits import labelled, site_visits, with_patient, with_performer
@@ -18,7 +19,7 @@ from wardhouse.sources.schemas import CODE, ID, columns
 from wardhouse.streaming.arrivals import recurring_load
 from wardhouse.warehouse.loads import Load, fold_rows, merge_rows
 from wardhouse.warehouse.store import Table, warehouse_or_trial
-from wardhouse.warehouse.tables import LEDGER, TICKET_QUARANTINE, TICKETS, VISITS, id_ranges
+from wardhouse.warehouse.tables import LEDGER, TICKET_QUARANTINE, TICKETS, VISITS
 
 RUN_SPAN = ("run_no AS first_run", "run_no AS last_run")
 
@@ -26,13 +27,14 @@ STREAMED_LEDGER = replace(
     LEDGER,
     name="lancamentos_streamed",
     schema=columns(*LEDGER.schema, first_run=CODE, last_run=CODE),
-    partition_by=id_ranges("cd_pagamento"),
 )
 
+# Ids that differ only in their last characters share a partition, so a page touches few of them.
 STREAMED_TICKETS = replace(
     TICKETS,
     name="chamados_streamed",
     schema=columns(*TICKETS.schema, run_no=CODE, fetch_id=ID, item_pos=CODE),
+    partition_by="pmod(xxhash64(left(idchamado, length(idchamado) - 4)), 256)",
 )
 
 
@@ -96,7 +98,8 @@ def stream_ticket_pages(
     """Parse newly landed helpdesk pages, and return the current version of every ticket ever seen.
 
     That is the first copy in the latest run that has the ticket. Whatever cannot be loaded goes
-    to the quarantine table and does not stop the stream.
+    to the quarantine table and does not stop the stream. No ticket is ever removed, so the pages
+    of a listing that landed short are taken too.
     """
     warehouse = warehouse_or_trial(spark, warehouse)
     table = Table(spark, warehouse, STREAMED_TICKETS)
@@ -112,5 +115,6 @@ def stream_ticket_pages(
         )
         return tickets
 
-    recurring_load(page_items(Sources(spark, landing).stream("ticket_pages")), table, merge)
+    pages = Sources(spark, landing, tolerated=(HELPDESK_SOURCE,)).stream("ticket_pages")
+    recurring_load(page_items(pages), table, merge)
     return table.read().drop("item_pos")

@@ -12,26 +12,32 @@ from wardhouse.extracts.change_log import (
     logged,
 )
 from wardhouse.functions.times import EPOCH, wall_clock
-from wardhouse.operators.events import with_request
+from wardhouse.operators.joins import join_parent
 from wardhouse.operators.ordered import min_before, ordered_scan, sum_before
+from wardhouse.operators.sizing import reusable
+from wardhouse.scratch import materialize, release
 from wardhouse.sources import Landing, Sources
 from wardhouse.sources.schemas import COUNT, FLAG, ID, TEXT, TIME, columns
 from wardhouse.streaming.arrivals import recurring_load
-from wardhouse.warehouse.loads import Load, fold_rows, merge_rows
+from wardhouse.warehouse.loads import Load, append_rows, merge_rows
 from wardhouse.warehouse.store import Table, TableSpec, warehouse_or_trial
 from wardhouse.warehouse.tables import id_ranges
 
+# Every id that has events, also one whose exam is not there yet or is gone.
 REPORT_MILESTONES = TableSpec(
     "report_milestones",
     columns(
-        cd_exame=ID,
-        requested_at=TIME,
-        integrated_at=TIME,
-        signature=columns(ds_after=TEXT, dt_log=TIME),
+        cd_exame=ID, has_exam=FLAG, requested_at=TIME, integrated_at=TIME, first_signed_at=TIME
     ),
     keys=("cd_exame",),
+    update=("has_exam", "requested_at", "integrated_at", "first_signed_at"),
     partition_by=id_ranges("cd_exame"),
 )
+MILESTONE_EVENTS = TableSpec(
+    "report_milestone_events",
+    columns(cd_exame=ID, dt_log=TIME, is_integration=FLAG, ds_after=TEXT),
+    partition_by=REPORT_MILESTONES.partition_by,
+)
 
 # Both tables are partitioned alike, so a partition of matches needs one partition of times.
 SIGNATURE_TIMES = TableSpec(
@@ -44,13 +50,35 @@ SIGNATURE_MATCHES = TableSpec(
     "signature_matches",
     columns(cd_laudo=ID, dt_assinado=TIME, logged_at=TIME, log_times=COUNT),
     keys=("cd_laudo", "dt_assinado"),
+    update=("logged_at", "log_times"),
     partition_by=SIGNATURE_TIMES.partition_by,
 )
 
 
-def _earliest(milestones: DataFrame) -> DataFrame:
-    firsts = (F.min(name).alias(name) for name in milestones.columns if name != "cd_exame")
-    return milestones.groupBy("cd_exame").agg(*firsts)
+def _rows_with_ids(table: Table, ids: DataFrame) -> DataFrame:
+    """The stored rows with the given distinct ids, read from only the partitions that have them."""
+    parts = [part for (part,) in ids.select(table.spec.partition()).distinct().collect()]
+    rows = table.read(parts)
+    return join_parent(rows, ids, ids.columns[:1], spread_by=rows.columns)
+
+
+def _recompute_milestones(table: Table, events: Table, ids: DataFrame, requests: DataFrame) -> Load:
+    """Work out the milestones of some ids again from all their events."""
+    exams = materialize(ids.select("cd_exame").distinct().join(requests, "cd_exame", "left"), "due")
+    is_after_request = F.isnotnull("ds_after") & (F.col("dt_log") > F.col("requested_at"))
+    signature = F.min(F.when(is_after_request, F.struct(*BY_LOGGED_VALUE)))
+    milestones = (
+        _rows_with_ids(events, exams)
+        .groupBy(*exams.columns)
+        .agg(
+            F.min(F.when(F.col("is_integration"), F.col("dt_log"))).alias("integrated_at"),
+            signature["dt_log"].alias("first_signed_at"),
+        )
+    )
+    load = merge_rows(table, milestones)
+    load.discard_extract()
+    release(exams)
+    return load
 
 
 def stream_report_milestones(
@@ -58,33 +86,36 @@ def stream_report_milestones(
 ) -> DataFrame:
     """Update each exam's integration and first signature from newly landed log rows; return all.
 
-    The rules are those of the production table. The stored row keeps the winning signature's
-    value, so a late row can displace it without the log being read again. Log rows are matched
-    with the exams of `run`, which must have landed before them.
+    The rules are those of the production table, for the exams of `run`. The few log rows that
+    matter are kept. An exam is worked out again from them when it gains one, and when it lands
+    later than they did or its request time changes, so the log itself is never read twice.
     """
-    sources = Sources(spark, landing, run)
-    table = Table(spark, warehouse_or_trial(spark, warehouse), REPORT_MILESTONES)
-
-    def merge(events: DataFrame) -> Load:
-        events = with_request(events, exam_requests(sources), "cd_exame")
-        is_after_request = F.isnotnull("ds_after") & (F.col("dt_log") > F.col("requested_at"))
-        milestones = events.where(F.col("is_integration") | is_after_request).withColumns(
-            {
-                "integrated_at": F.when(F.col("is_integration"), F.col("dt_log")),
-                "signature": F.when(is_after_request, F.struct(*BY_LOGGED_VALUE)),
-            }
-        )
-        return fold_rows(table, milestones, _earliest)
+    sources, warehouse = Sources(spark, landing, run), warehouse_or_trial(spark, warehouse)
+    table, events = (Table(spark, warehouse, one) for one in (REPORT_MILESTONES, MILESTONE_EVENTS))
+    requests = reusable(exam_requests(sources).withColumn("has_exam", F.lit(True)), "requests")
+
+    if table.version().partitions:
+        assumed = table.read().select("cd_exame", F.struct("has_exam", "requested_at").alias("was"))
+        is_outdated = ~F.equal_null("was", F.struct("has_exam", "requested_at"))
+        outdated = assumed.join(requests, "cd_exame", "left").where(is_outdated)
+        if (load := _recompute_milestones(table, events, outdated, requests)).extracted:
+            load.publish()
+
+    def merge(arrived: DataFrame) -> Load:
+        append_rows(events, arrived.distinct()).publish()
+        return _recompute_milestones(table, events, arrived, requests)
 
     log = logged(sources.stream("audit_log"), is_integration() | is_signature(), "cd_exame")
-    events = log.select(
+    stream = log.select(
         "cd_exame",
         "dt_log",
         is_integration().alias("is_integration"),
         F.when(is_signature(), F.col("ds_after")).alias("ds_after"),
     )
-    recurring_load(events, table, merge)
-    return table.read().withColumn("first_signed_at", F.col("signature.dt_log")).drop("signature")
+    recurring_load(stream, table, merge)
+    release(requests)
+    has_milestone = F.isnotnull(F.coalesce("integrated_at", "first_signed_at"))
+    return table.read().where(F.col("has_exam") & has_milestone).drop("has_exam")
 
 
 def match_signatures(times: DataFrame, within_seconds: int) -> DataFrame:
@@ -129,8 +160,11 @@ def stream_signature_matching(
     times = Table(spark, warehouse, SIGNATURE_TIMES)
 
     def merge(rows: DataFrame) -> Load:
-        touched = list(merge_rows(times, rows.distinct()).publish().extract)
-        return merge_rows(table, match_signatures(times.read(touched), within_seconds), touched)
+        merge_rows(times, rows.distinct()).publish().discard_extract()
+        of_touched_reports = _rows_with_ids(times, rows.select("cd_laudo").distinct())
+        load = merge_rows(table, match_signatures(of_touched_reports, within_seconds))
+        load.discard_extract()
+        return load
 
     signed = sources.stream("laudos_assinados").dropna()
     log = logged(sources.stream("audit_log"), is_signature(), "cd_laudo")

@@ -9,13 +9,13 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
-from typing import Literal, NamedTuple
+from typing import Literal, NamedTuple, TypeVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardhouse.operators.merge import new_keys, upsert_columns
-from wardhouse.warehouse.store import Mark, Partitions, Table, Version
+from wardhouse.operators.merge import keep_first, new_keys, upsert_columns
+from wardhouse.warehouse.store import Change, Mark, Partitions, Table, TableSpec, Version
 
 logger = logging.getLogger(__name__)
 
@@ -23,6 +23,11 @@ logger = logging.getLogger(__name__)
 # an empty extract more often means a broken source than a closed clinic.
 OnEmpty = Literal["keep", "clear"]
 
+# Among rows of one key in one batch, the first in this order wins. Without one they must be equal.
+Order = Sequence[Column | str]
+
+Staged = TypeVar("Staged")
+
 
 def clears(on_empty: OnEmpty) -> bool:
     """Whether an empty extract clears. A misspelt choice is an error, not a silent "keep"."""
@@ -73,30 +78,60 @@ class Load:
         }
         return self.table.rows_in(added)
 
-    def publish(self, mark: Mark | None = None) -> Load:
-        """Make the change visible, together with the job's progress if a mark is given."""
-        spec = self.table.spec
-        version = self.table.publish(self.before, self.changes, mark)
-        detail = f", by {spec.partition_by}: {self.extracted}" if spec.partition_by else ""
-        logger.info(
-            "%s v%d: %d rows extracted%s", spec.name, version.number, self.extracted_rows, detail
-        )
+    def publish(self, *marks: Mark, along: Sequence[Load] = ()) -> Load:
+        """Make the change visible, in one step with the marks and the loads that go `along`."""
+        others = [Change(load.table, load.before, load.changes) for load in along]
+        version = self.table.publish(self.before, self.changes, *marks, along=others)
+        for load in (self, *along):
+            spec, rows = load.table.spec, load.extracted_rows
+            detail = f", by {spec.partition_by}: {load.extracted}" if spec.partition_by else ""
+            logger.info("%s v%d: %d rows extracted%s", spec.name, version.number, rows, detail)
         return self
 
+    def discard_extract(self) -> None:
+        """Free the staged rows that were merged instead of becoming part of the table as they are.
 
-def stage_extract(table: Table, rows: DataFrame, check_keys: bool = True) -> Extract:
-    """Compute rows once, count them and check their keys. Equal rows of one key become one.
+        `incoming` cannot be read afterwards.
+        """
+        self.table.discard(
+            {
+                part: tuple(path for path in paths if path not in self.changes[part])
+                for part, paths in self.extract.items()
+            }
+        )
 
-    The rules do this themselves when they are given a DataFrame.
+
+def stage_unique(
+    spec: TableSpec,
+    rows: DataFrame,
+    order: Order,
+    write: Callable[[DataFrame], Staged],
+    read: Callable[[Staged], DataFrame],
+) -> tuple[Staged, dict[int, int]]:
+    """Write the rows with one row per key; return what `write` did and the rows per partition.
+
+    Equal rows of one key become one. Of differing ones the first under `order` wins, and without
+    an order they are an error, as is a null key. Every kind of warehouse stages through here.
     """
-    keys = table.spec.keys if check_keys else ()
-    staged = table.stage(rows)
-    counts, is_unique = _count(table, staged, keys)
+    staged = write(keep_first(rows, spec.keys, order) if order and spec.keys else rows)
+    counts, is_unique = _count(spec, read(staged))
     if not is_unique:
-        staged = table.stage(table.rows_in(staged).distinct())
-        counts, is_unique = _count(table, staged, keys)
+        staged = write(read(staged).distinct())
+        counts, is_unique = _count(spec, read(staged))
     if not is_unique:
-        raise DuplicateKeyError(f"{table.spec.name}: {keys} must be unique and not null")
+        raise DuplicateKeyError(f"{spec.name}: {spec.keys} must be unique and not null")
+    return staged, counts
+
+
+def stage_extract(
+    table: Table, rows: DataFrame, check_keys: bool = True, order: Order = ()
+) -> Extract:
+    """Compute rows once, count them and check their keys, as in `stage_unique`.
+
+    The rules do this themselves when they are given a DataFrame.
+    """
+    spec = table.spec if check_keys else replace(table.spec, keys=())
+    staged, counts = stage_unique(spec, rows, order, table.stage, table.rows_in)
     return Extract({part: staged[part] for part in counts}, counts)
 
 
@@ -118,24 +153,33 @@ def merge_rows(
     rows: DataFrame | Extract,
     replacing: Collection[int] = (),
     on_empty: OnEmpty = "keep",
+    order: Order = (),
 ) -> Load:
     """Upsert the rows by the table's keys, except in the partitions that they are `replacing`.
 
     New keys are inserted, stored keys take only the table's `update` columns, and no row is
-    deleted. Partitions without incoming rows are not read. A table without `update` columns is
-    insert-only, so its new rows are added beside the stored files.
+    deleted. Partitions without incoming rows are not read, and only those with a new or changed row
+    are rewritten. A table without `update` columns is insert-only, so its new rows are added beside
+    the stored files.
     """
     keys, update = table.spec.keys, table.spec.update
-    load = _emptying(_begin(table, rows), replacing if clears(on_empty) else ())
+    load = _emptying(_begin(table, rows, order), replacing if clears(on_empty) else ())
     shared = [part for part in _shared(load) if part not in replacing]
     if not shared:
         return load
     if not keys:
         raise ValueError(f"{table.spec.name} has no key to merge by")
     stored, incoming = load.stored(shared), load.incoming(shared)
-    if update:
-        return _changing(load, table.stage(upsert_columns(stored, incoming, keys, update)))
-    return _adding(load, table.stage(new_keys(stored, incoming, keys)), to=shared)
+    if not update:
+        return _adding(load, table.stage(new_keys(stored, incoming, keys)), to=shared)
+
+    news = incoming.select(*keys, *update).subtract(stored.select(*keys, *update))
+    changed = [part for (part,) in news.select(table.spec.partition()).distinct().collect()]
+    load = _adding(load, {}, to=shared)
+    if not changed:
+        return load
+    merged = upsert_columns(load.stored(changed), load.incoming(changed), keys, update)
+    return _changing(load, table.stage(merged))
 
 
 def fold_rows(table: Table, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> Load:
@@ -152,18 +196,17 @@ def fold_rows(table: Table, rows: DataFrame, reduce: Callable[[DataFrame], DataF
     return _changing(load, table.stage(reduce(together)))
 
 
-def _begin(table: Table, rows: DataFrame | Extract) -> Load:
+def _begin(table: Table, rows: DataFrame | Extract, order: Order = ()) -> Load:
     """A load that replaces exactly the partitions in which the extract has rows."""
-    partitions, counts = rows if isinstance(rows, Extract) else stage_extract(table, rows)
-    return Load(table, table.version(), partitions, counts, changes=partitions)
+    extract = rows if isinstance(rows, Extract) else stage_extract(table, rows, order=order)
+    return Load(table, table.version(), *extract, changes=extract.partitions)
 
 
-def _count(table: Table, staged: Partitions, keys: Sequence[str]) -> tuple[dict[int, int], bool]:
+def _count(spec: TableSpec, rows: DataFrame) -> tuple[dict[int, int], bool]:
     """The rows per partition, and whether each row has a key of its own."""
-    distinct_keys = F.count_distinct(*keys) if keys else F.count("*")
-    partitions = table.rows_in(staged).groupBy(table.spec.partition())
-    counts = sorted(partitions.agg(F.count("*"), distinct_keys).collect())
-    return {part: rows for part, rows, _ in counts}, all(rows == own for _, rows, own in counts)
+    distinct_keys = F.count_distinct(*spec.keys) if spec.keys else F.count("*")
+    counts = sorted(rows.groupBy(spec.partition()).agg(F.count("*"), distinct_keys).collect())
+    return {part: size for part, size, _ in counts}, all(size == own for _, size, own in counts)
 
 
 def _shared(load: Load) -> list[int]:

@@ -7,14 +7,16 @@ partition. Readers follow the latest version, so they never see a failed or unfi
     <warehouse>/<table>/batch-<id>/part=<n>/*.parquet
     <warehouse>/<table>/_versions/<number>.json
 
-Nothing is ever deleted. `Table.superseded` names the folders that a retention job may remove.
+Tables that must agree with each other share the version files of one of them.
+
+Nothing published is ever deleted. `Table.superseded` names what a retention job may remove.
 """
 
 from __future__ import annotations
 
 import json
 import threading
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 from uuid import uuid4
@@ -54,6 +56,7 @@ class TableSpec:
 
     `keys` are unique, if there are any. `update` lists the columns that a stored row takes from a
     newer row with its key. `partition_by` is a SQL expression that gives a non-null integer.
+    `published_with` names the table whose version files it shares.
     """
 
     name: str
@@ -61,6 +64,7 @@ class TableSpec:
     keys: tuple[str, ...] = ()
     update: tuple[str, ...] = ()
     partition_by: str | None = None
+    published_with: str | None = None
 
     def partition(self) -> Column:
         """The number of the partition that a row belongs in."""
@@ -83,6 +87,14 @@ class Version:
         return mark.job in self.marks and self.marks[mark.job] >= mark.position
 
 
+class Change(NamedTuple):
+    """New folders for some partitions of a table, and the version they were worked out from."""
+
+    table: Table
+    base: Version
+    partitions: Partitions
+
+
 class Table:
     """One table in the warehouse at a given location."""
 
@@ -90,17 +102,25 @@ class Table:
         self.spark = spark
         self.spec = spec
         self.location = f"{warehouse}/{spec.name}"
-        self._versions = Folder(spark, f"{self.location}/_versions")
+        self._versions = Folder(spark, f"{warehouse}/{spec.published_with or spec.name}/_versions")
 
     def version(self, number: int | None = None) -> Version:
         """The version with the given number, by default the latest."""
         if number is None:
             number = self._latest_number()
+        tables, marks = self._read_version(number)
+        return Version(number, tables.get(self.spec.name, {}), marks)
+
+    def _read_version(self, number: int) -> tuple[dict[str, Partitions], dict[str, int]]:
+        """The partitions of every table in a version file, and its marks."""
         if number == 0:
-            return Version()
+            return {}, {}
         record = json.loads(self._versions.read_text(_version_file(number)))
-        partitions = {int(part): tuple(paths) for part, paths in record["partitions"].items()}
-        return Version(number, partitions, record["marks"])
+        tables = {
+            name: {int(part): tuple(paths) for part, paths in partitions.items()}
+            for name, partitions in record["tables"].items()
+        }
+        return tables, record["marks"]
 
     def _latest_number(self) -> int:
         """Versions are numbered without gaps, so a few probes find the last of thousands."""
@@ -137,23 +157,34 @@ class Table:
         written = (name for name in Folder(self.spark, folder).names() if name.startswith("part="))
         return {int(name.removeprefix("part=")): (f"{batch}/{name}",) for name in written}
 
-    def publish(self, base: Version, changes: Partitions, mark: Mark | None = None) -> Version:
+    def discard(self, staged: Partitions) -> None:
+        """Remove folders that `stage` has just made, and that will never be published."""
+        for paths in staged.values():
+            for path in paths:
+                Folder(self.spark, f"{self.location}/{path}").remove()
+
+    def publish(
+        self, base: Version, changes: Partitions, *marks: Mark, along: Sequence[Change] = ()
+    ) -> Version:
         """Give partitions new folders, or none to empty them, in one atomic step.
 
         `base` is the version from which the changes were worked out. Loads of other partitions
-        may have been published since then, and are kept.
+        may have been published since then, and are kept. `along` are changes to tables that share
+        this one's version files.
         """
+        if any(other.table._versions.uri() != self._versions.uri() for other in along):
+            raise ValueError("only tables that share their version files can change together")
         with _publishing:
             while True:
-                latest = self.version()
-                if any(latest.partitions.get(p) != base.partitions.get(p) for p in changes):
-                    raise ConcurrentLoadError(f"{self.location} changed during this load")
-                merged = {**latest.partitions, **changes}
-                partitions = {part: merged[part] for part in sorted(merged) if merged[part]}
-                marks = {**latest.marks, **({mark.job: mark.position} if mark else {})}
-                record = json.dumps({"partitions": partitions, "marks": marks}, indent=1)
-                if self._versions.create_text(_version_file(latest.number + 1), record):
-                    return Version(latest.number + 1, partitions, marks)
+                latest = self._latest_number()
+                tables, reached = self._read_version(latest)
+                for change in (Change(self, base, changes), *along):
+                    name = change.table.spec.name
+                    tables[name] = _changed(tables.get(name, {}), change)
+                reached |= dict(marks)
+                record = json.dumps({"tables": tables, "marks": reached}, indent=1)
+                if self._versions.create_text(_version_file(latest + 1), record):
+                    return Version(latest + 1, tables[self.spec.name], reached)
 
     def superseded(self, keep_versions: int = 2) -> list[str]:
         """The folders that none of the last `keep_versions` versions needs.
@@ -174,6 +205,13 @@ class Table:
         ]
 
 
+def _changed(latest: Partitions, change: Change) -> Partitions:
+    if any(latest.get(part) != change.base.partitions.get(part) for part in change.partitions):
+        raise ConcurrentLoadError(f"{change.table.location} changed during this load")
+    merged = {**latest, **change.partitions}
+    return {part: merged[part] for part in sorted(merged) if merged[part]}
+
+
 def _grouped_for_writing(rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """Bring each partition's rows together, so that it gets a few full files and not many scraps.
 

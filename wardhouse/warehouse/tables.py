@@ -142,6 +142,7 @@ LEDGER = TableSpec(
     ),
     keys=("cd_lancamento", "cd_pagamento"),
     update=("ds_conta", "nr_realizado"),
+    partition_by=id_ranges("cd_pagamento"),
 )
 
 _PRODUCTION_COLUMNS = columns(
@@ -175,6 +176,7 @@ TELERADIOLOGY = TableSpec(
     _PRODUCTION_COLUMNS,
     keys=("cd_exame",),
     update=all_except(_PRODUCTION_COLUMNS, "cd_exame", "cd_empresa"),
+    partition_by=id_ranges("cd_exame"),
 )
 
 TICKETS = TableSpec("chamados", columns(**dict.fromkeys(TICKET_KEYS, TEXT)), keys=("idchamado",))
@@ -183,6 +185,7 @@ CUSTOM_FIELDS = TableSpec(
     "chamados_campos",
     columns(id=TEXT, idchamado=TEXT, label=TEXT, value=TEXT),
     keys=("id", "idchamado"),
+    published_with=TICKETS.name,
 )
 
 TICKET_QUARANTINE = TableSpec(
@@ -198,6 +201,7 @@ TICKET_QUARANTINE = TableSpec(
         raw_text=TEXT,
     ),
     partition_by="run_no",
+    published_with=TICKETS.name,
 )
 
 WAREHOUSE_TABLES = (
