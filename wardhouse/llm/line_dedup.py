@@ -58,7 +58,7 @@ def repeated_runs(documents: DataFrame, min_lines: int = MIN_LINES) -> DataFrame
     """
     if min_lines < 1:
         raise ValueError("a run needs at least one line")
-    suffixes = suffix_array(_repeated_lines(documents), min_stretch=min_lines)
+    suffixes = _suffixes_of_repeated_lines(documents, min_lines)
 
     opening = F.when(F.col("lcp") < min_lines, F.col("slot"))
     scanned = ordered_scan(suffixes, ["line_id"], ["slot"], opened=max_before(opening))
@@ -82,8 +82,8 @@ def repeated_runs(documents: DataFrame, min_lines: int = MIN_LINES) -> DataFrame
     )
 
 
-def _repeated_lines(documents: DataFrame) -> DataFrame:
-    """`PLACE` and `line_id` of the lines that occur more than once. No run crosses any other line.
+def _suffixes_of_repeated_lines(documents: DataFrame, min_lines: int) -> DataFrame:
+    """The suffix array over the lines that occur more than once. No run crosses any other line.
 
     Lines are told apart by a 128-bit digest, so their texts are never shuffled.
     """
@@ -96,7 +96,9 @@ def _repeated_lines(documents: DataFrame) -> DataFrame:
     repeated = digests.groupBy(*digest).count().where("count > 1")
     ids = stored(repeated.withColumn("line_id", F.monotonically_increasing_id()), "line-ids")
     identified = join_parent(digests, ids, list(digest), spread_by=PLACE)
-    return identified.select(*PLACE, "line_id").distinct()
+    suffixes = suffix_array(identified.select(*PLACE, "line_id").distinct(), min_stretch=min_lines)
+    release(digests, ids)
+    return suffixes
 
 
 def _without_lines(text: Column, numbers: Column) -> Column:
