@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tests.support import write_landing
-from wardhouse.models import detect_site_volume_anomalies
+from wardhouse.models import detect_partner_volume_anomalies, detect_site_volume_anomalies
 
 FIRST_MONDAY = date(2022, 1, 3)
 DAYS = 279
@@ -86,3 +86,17 @@ def test_an_extract_cut_short_at_all_sites_is_flagged_until_they_close(spark, si
 def test_a_run_of_unknown_date_needs_one(spark, awkward):
     with pytest.raises(ValueError, match="as_of"):
         detect_site_volume_anomalies(spark, awkward, run=3)
+
+
+def test_a_partner_day_is_the_sum_of_its_desks(spark, tmp_path):
+    totals = {"nr_atendimentos": 50, "nr_exames": 70, "nr_vl_faturado": Decimal(7_000)}
+    desks = [
+        totals | {"cd_empresa": 30, "dt_data": FIRST_MONDAY + timedelta(day)}
+        for day in range(70)
+        for _ in range({50: 0, 60: 1}.get(day, 4))
+    ]
+    landing = write_landing(tmp_path, fechamentos=[*desks, totals, {"cd_empresa": 30}])
+    days = detect_partner_volume_anomalies(spark, landing, FIRST_MONDAY + timedelta(71))
+    flags = [(day.visits, day.anomaly) for day in days.orderBy("dt_data").collect()]
+    planted = {50: (0, "outage"), 60: (50, "few_visits"), 70: (0, "outage")}
+    assert flags == [planted.get(day, (200, None)) for day in range(71)]

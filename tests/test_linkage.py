@@ -4,7 +4,7 @@ import random
 from datetime import date, timedelta
 
 from tests.support import largest_task_share, rows_of, write_landing
-from wardhouse.identity import probabilistic_patient_linkage
+from wardhouse.identity import link_partner_patients, probabilistic_patient_linkage
 from wardhouse.operators.joins import join_many
 
 PEOPLE = 3_000
@@ -93,3 +93,12 @@ def test_a_key_that_is_hot_on_both_sides_is_paired_in_many_tasks(spark):
     pairs = join_many(left, right, ["name"], tile=5)
     assert rows_of(pairs) == rows_of(left.join(right, "name"))
     assert largest_task_share(pairs) < 0.3
+
+
+def test_partner_records_are_scored_by_their_own_weights(spark, tmp_path):
+    truth, patients = register_with_look_alikes()
+    records = [record | {"cd_paciente": number} for number, record in enumerate(patients)]
+    pairs = link_partner_patients(spark, write_landing(tmp_path, pacientes_parceiros=records))
+    likely = pairs.where("match_probability > 0.5").select("patient_a", "patient_b")
+    same = [number for number, kind in enumerate(truth) if kind == "same person"]
+    assert rows_of(likely) == [(number, PEOPLE + number) for number in same]

@@ -8,13 +8,12 @@ import pytest
 from tests.support import all_at_once, frame, rows_of, selected
 from wardhouse import plans
 from wardhouse.plans.helpdesk import HelpdeskLoader
-from wardhouse.plans.loader import StaleRunError
 from wardhouse.plans.sites import SITE_TABLES, SiteLoader
 from wardhouse.plans.teleradiology import LOG_ARCHIVE, BatchConflictError, archive_log_batch
 from wardhouse.sources import Sources
 from wardhouse.sources.schemas import SCHEMAS
 from wardhouse.warehouse import tables
-from wardhouse.warehouse.store import Table
+from wardhouse.warehouse.store import StaleRunError, Table
 
 HELPDESK_TABLES = (tables.TICKETS, tables.CUSTOM_FIELDS)
 TABLES_OF = {

@@ -5,6 +5,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from datetime import date, datetime
 from pathlib import Path
 
@@ -13,7 +14,7 @@ from pyspark.sql import SparkSession
 from wardhouse.catalog import JOBS
 from wardhouse.defaults import NO_END, PRODUCTION_START
 from wardhouse.files import Folder
-from wardhouse.plans.admission import Verdicts, all_sources, raise_for, refusals
+from wardhouse.plans.admission import Admission, Gate, admit_all
 from wardhouse.plans.database import refresh_database, refresh_database_site
 from wardhouse.plans.extraction import LiveSources, land_run
 from wardhouse.plans.refresh import (
@@ -66,17 +67,12 @@ def _live_sources(spark: SparkSession, options: argparse.Namespace) -> LiveSourc
     )
 
 
-def _admitted(
-    spark: SparkSession, options: argparse.Namespace, needed: Sequence[str] = ()
-) -> tuple[Sources, int, Verdicts]:
-    """The landing, the run to load, and those of the `needed` sources, or of all, to refuse."""
-    sources = Sources(spark, options.landing, tolerated=tuple(options.accept))
-    run = options.run
-    if run is None:
-        landed = [one.run for one in sources.deliveries()] or sources.runs(*TABLES_WITH_RUNS)
-        run = max(landed, default=0)
-    checked = () if options.unchecked else needed or all_sources(sources)
-    return sources, run, refusals(sources, [run], checked)
+def _landed(spark: SparkSession, options: argparse.Namespace) -> Sources:
+    return Sources(spark, options.landing, tolerated=tuple(options.accept))
+
+
+def _gate(sources: Sources, options: argparse.Namespace) -> AbstractContextManager[Admission]:
+    return nullcontext(admit_all) if options.unchecked else Gate(sources)
 
 
 def land(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -90,31 +86,32 @@ def cycle(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def refresh(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Load a run's complete sources into the eight warehouse tables, as far as these lack it."""
-    sources, run, refused = _admitted(spark, options)
-    period = {"start": options.start, "end": options.end}
-    refresh_warehouse(sources, options.warehouse, [run], held_back=refused, **period)
-    stored_row_counts(spark, options.warehouse).show()
-    raise_for(refused)
+    """Load all complete landings that the eight warehouse tables do not have yet."""
+    sources, period = _landed(spark, options), {"start": options.start, "end": options.end}
+    runs = None if options.run is None else [options.run]
+    with _gate(sources, options) as admits:
+        refresh_warehouse(sources, options.warehouse, runs, admits=admits, **period)
+        stored_row_counts(spark, options.warehouse).show()
 
 
 def refresh_relational(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load a run's complete sources into a warehouse that lives in a relational database."""
-    sources, run, refused = _admitted(spark, options)
-    database = Database(**_config(options)["warehouse"])
-    refresh_database(sources, database, run, options.start, options.end, refused)
-    raise_for(refused)
+    sources, database = _landed(spark, options), Database(**_config(options)["warehouse"])
+    with _gate(sources, options) as admits:
+        refresh_database(sources, database, options.run, options.start, options.end, admits)
 
 
 def refresh_one(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load one run of one site into either kind of warehouse, leaving other sites as they are."""
     site = Site(options.site, options.source, options.company, clear_first=not options.merge)
-    sources, run, refused = _admitted(spark, options, [site.source_db])
-    raise_for(refused)
+    sources = _landed(spark, options)
+    with _gate(sources, options) as admits:
+        admits(options.run, site.source_db)
     if options.config:
-        refresh_database_site(sources, Database(**_config(options)["warehouse"]), run, site)
+        database = Database(**_config(options)["warehouse"])
+        refresh_database_site(sources, database, options.run, site, options.rewind)
     else:
-        refresh_site(sources, options.warehouse, run, site, options.rewind)
+        refresh_site(sources, options.warehouse, options.run, site, options.rewind)
 
 
 def run_job(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -188,7 +185,7 @@ def _parser() -> argparse.ArgumentParser:
 
     site = command("refresh-site", refresh_one, "landing")
     for load in (whole, relational, site):
-        load.add_argument("--run", type=int, help="by default the latest that was landed")
+        load.add_argument("--run", type=int, required=load is not whole)
         accepting = {"action": "append", "default": [], "metavar": "SOURCE"}
         load.add_argument("--accept", **accepting, help="load this source even if it is incomplete")
         load.add_argument("--unchecked", action="store_true", help="for a folder without manifests")

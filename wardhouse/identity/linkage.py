@@ -22,6 +22,7 @@ from wardhouse.operators.joins import join_many, join_parent
 from wardhouse.operators.merge import keep_first, nulls_last, union_all
 from wardhouse.operators.ordered import ordered_scan, previous
 from wardhouse.operators.similarity import MAX_EDITS, similar_strings
+from wardhouse.operators.sizing import reusable
 from wardhouse.scratch import materialize
 from wardhouse.sources import Landing, Sources
 
@@ -204,7 +205,18 @@ def probabilistic_patient_linkage(
     spark: SparkSession, landing: Landing, run: int = CURRENT_RUN
 ) -> DataFrame:
     """A work list for the registry desk: record pairs that may be one person, with the odds."""
-    records = comparable_records(Sources(spark, landing, run).table("pacientes"))
+    return _work_list(Sources(spark, landing, run).table("pacientes"))
+
+
+def link_partner_patients(spark: SparkSession, landing: Landing) -> DataFrame:
+    """Pairs of the partner hospitals' patient records that may be one person, with the odds."""
+    patients = Sources(spark, landing).table("pacientes_parceiros")
+    pairs = _work_list(patients.withColumn("source_db", F.lit("partners")))
+    return pairs.drop("source_a", "source_b")
+
+
+def _work_list(patients: DataFrame) -> DataFrame:
+    records = reusable(comparable_records(patients), "comparable-records")
     model = learn_match_model(records)
     logger.info("learned %s", model)
     return score_pairs(undecided_pairs(records), model)

@@ -40,24 +40,27 @@ def _recent(aggregate: Column, days: int = LEVEL_DAYS) -> Column:
     return aggregate.over(_by_day().rowsBetween(-days, -1))
 
 
-def daily_volumes(sources: Sources, as_of: date) -> DataFrame:
-    """Visits, exams and billing per site for every day from its first to the day before `as_of`.
-
-    The calendar does not depend on where the data end, so an extract that is cut short shows.
-    """
+def site_volumes(sources: Sources) -> DataFrame:
+    """A row of `MEASURES` for each visit to a registered site."""
     bills = (
         sources.registered("exames")
         .groupBy(*VISIT_KEY)
         .agg(F.count("*").alias("exams"), F.sum(billed_amount()).alias("billed"))
     )
+    return site_visits(sources).join(bills, VISIT_KEY, "left").withColumn("visits", F.lit(1))
+
+
+def daily_volumes(volumes: DataFrame, as_of: date) -> DataFrame:
+    """The summed `MEASURES` per site for every day from its first to the day before `as_of`.
+
+    The calendar does not depend on where the data end, so an extract that is cut short shows.
+    """
     active = materialize(
-        site_visits(sources)
-        .where(F.col("dt_data") < as_of)
-        .join(bills, VISIT_KEY, "left")
+        volumes.where(F.isnotnull("cd_empresa") & (F.col("dt_data") < as_of))
         .groupBy("cd_empresa", "dt_data")
         .agg(
-            F.count("*").alias("visits"),
-            F.sum(F.zeroifnull("exams")).alias("exams"),
+            F.sum(F.greatest("visits", F.lit(0))).alias("visits"),
+            F.sum(F.greatest("exams", F.lit(0))).alias("exams"),
             total_amount(F.col("billed")).alias("billed"),
         ),
         "daily-volumes",
@@ -158,6 +161,25 @@ def detect_site_volume_anomalies(
     After a year of silence a site's `status` is `closed`, and its days are no longer flagged.
     `as_of` is the day of the extraction, and must be given unless `RUN_DATES` has it.
     """
-    if not (as_of := as_of or RUN_DATES.get(run)):
+    volumes = site_volumes(Sources(spark, landing, run))
+    return flag_anomalies(daily_volumes(volumes, as_of or _day_of(run)), threshold)
+
+
+def detect_partner_volume_anomalies(
+    spark: SparkSession, landing: Landing, as_of: date | None = None, threshold: float = 4.0
+) -> DataFrame:
+    """The partner hospitals' days, flagged like the sites', from their front desks' closings.
+
+    `as_of` defaults to the day of the latest run in the landing, if `RUN_DATES` has it.
+    """
+    sources = Sources(spark, landing)
+    as_of = as_of or _day_of(max(sources.runs("atendimentos"), default=CURRENT_RUN))
+    totals = ("nr_atendimentos", "nr_exames", "nr_vl_faturado")
+    volumes = sources.table("fechamentos").withColumnsRenamed(dict(zip(totals, MEASURES)))
+    return flag_anomalies(daily_volumes(volumes, as_of), threshold)
+
+
+def _day_of(run: int) -> date:
+    if run not in RUN_DATES:
         raise ValueError(f"give as_of, the day on which run {run} was extracted")
-    return flag_anomalies(daily_volumes(Sources(spark, landing, run), as_of), threshold)
+    return RUN_DATES[run]

@@ -1,17 +1,13 @@
 """Keeping sources that did not land whole away from the warehouse."""
 
-from collections.abc import Iterable, Mapping
-from functools import partial
-from itertools import product
+from collections.abc import Callable, Mapping
 
 from wardhouse.defaults import (
     HELPDESK_SOURCE,
     LEDGER_SOURCE,
-    REGISTER_SOURCE,
     TELERADIOLOGY_SOURCE,
     VACCINATION_SOURCE,
 )
-from wardhouse.session import side_by_side
 from wardhouse.sources import Sources
 from wardhouse.sources.deliveries import Verdict, verify
 from wardhouse.warehouse import tables
@@ -25,14 +21,14 @@ FED_BY = {
     tables.CUSTOM_FIELDS.name: HELPDESK_SOURCE,
 }
 
-# Verdicts by run and source.
-Verdicts = Mapping[tuple[int, str], Verdict]
+# Says whether a run of a source may be loaded.
+Admission = Callable[[int, str], bool]
 
 
 class IncompleteLandingError(RuntimeError):
     """Some sources were `refused`, and their stored rows are as they were."""
 
-    def __init__(self, refused: Verdicts):
+    def __init__(self, refused: Mapping[tuple[int, str], Verdict]):
         self.refused = refused
         super().__init__(
             "; ".join(
@@ -42,20 +38,33 @@ class IncompleteLandingError(RuntimeError):
         )
 
 
-def all_sources(sources: Sources) -> list[str]:
-    """The names of the sources that a refresh of the whole warehouse needs."""
-    of_sites = (site.source_db for site in sources.sites())
-    return sorted({REGISTER_SOURCE, *FED_BY.values(), *of_sites})
+def admit_all(run: int, source: str) -> bool:
+    return True
 
 
-def refusals(sources: Sources, runs: Iterable[int], names: Iterable[str]) -> Verdicts:
-    """The verdicts on those runs of the named sources that are neither complete nor tolerated."""
-    wanted = list(product(runs, (name for name in names if name not in sources.tolerated)))
-    checks = (partial(verify, sources.spark, sources.deliveries(), *one) for one in wanted)
-    verdicts = zip(wanted, side_by_side(sources.spark, checks), strict=True)
-    return {one: verdict for one, verdict in verdicts if verdict.state != "complete"}
+class Gate:
+    """Admits a source's run if it agrees with its manifest, or if the sources tolerate it.
 
+    Each is checked once, when it is first asked about. Leaving the `with` block raises
+    `IncompleteLandingError` if any was refused.
+    """
 
-def raise_for(refused: Verdicts) -> None:
-    if refused:
-        raise IncompleteLandingError(refused)
+    def __init__(self, sources: Sources):
+        self._sources = sources
+        self._verdicts: dict[tuple[int, str], Verdict] = {}
+
+    def admits(self, run: int, source: str) -> bool:
+        sources = self._sources
+        if source in sources.tolerated:
+            return True
+        if (run, source) not in self._verdicts:
+            self._verdicts[run, source] = verify(sources.spark, sources.deliveries(), run, source)
+        return self._verdicts[run, source].state == "complete"
+
+    def __enter__(self) -> Admission:
+        return self.admits
+
+    def __exit__(self, failure: type | None, *_) -> None:
+        refused = {key: verdict for key, verdict in sorted(self._verdicts.items()) if verdict.gaps}
+        if refused and failure is None:
+            raise IncompleteLandingError(refused)

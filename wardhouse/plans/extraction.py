@@ -110,19 +110,19 @@ def _land_database(
     spark: SparkSession, delivery: Delivery, reader: SourceReader, before: Sequence[Delivery]
 ) -> Delivery:
     """Copy a source's tables. Of a log, keep each row as often as the runs `before` lack it."""
-    source_rows, arrived = {}, {}
+    source_rows, arrived, earlier = {}, {}, {}
     for table in tables_of(delivery.source):
         rows, source_rows[table] = reader.read(delivery.source, table, delivery.run)
         folder = f"{delivery.location}/{table}"
-        if table in LOG_TABLES and before:
+        earlier[table] = holding(spark, before, table) if table in LOG_TABLES else []
+        if earlier[table]:
             offered = materialize(rows, table)
             arrived[table] = offered.count()
-            known = delivered_rows(spark, holding(spark, before, table), table)
-            offered.exceptAll(known).write.parquet(folder)
+            offered.exceptAll(delivered_rows(spark, earlier[table], table)).write.parquet(folder)
             release(offered)
         else:
             rows.write.parquet(folder)
-    stored = stored_counts(spark, dict.fromkeys(source_rows, [delivery]))
+    stored = stored_counts(spark, {table: [*earlier[table], delivery] for table in earlier})
     landed = stored | arrived
     counts = {table: Counts(source_rows[table], landed[table], stored[table]) for table in stored}
     return delivery.finish(spark, counts, {})

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from wardhouse.session import side_by_side
 from wardhouse.sources import Sources
 from wardhouse.warehouse.loads import Extract, Load, merge_rows, stage_extract
-from wardhouse.warehouse.store import Mark, Table, TableSpec, warehouse_or_trial
+from wardhouse.warehouse.store import Mark, StaleRunError, Table, TableSpec, warehouse_or_trial
 
 logger = logging.getLogger(__name__)
 
@@ -26,10 +26,6 @@ RUN_MARK = "run"
 RETRIES = 1
 
 
-class StaleRunError(ValueError):
-    """The warehouse already holds a later run than the one that was to be loaded."""
-
-
 class Loader(ABC, Generic[Prepared, Outcome]):
     """Loads runs of the sources into some tables of a warehouse, by default a trial one."""
 

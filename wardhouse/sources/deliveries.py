@@ -32,7 +32,10 @@ LOG_TABLES = ("audit_log", "laudos_assinados")
 
 
 class Counts(NamedTuple):
-    """A table's rows as its source counted them, as they arrived, and as they are stored."""
+    """A table's rows as its source counted them, as they arrived, and as they are stored.
+
+    The stored rows of a log include those in the earlier deliveries.
+    """
 
     source_rows: int
     landed_rows: int
@@ -156,7 +159,7 @@ def verify(spark: SparkSession, deliveries: Sequence[Delivery], run: int, source
         table: holding(spark, finished if "run_no" in SCHEMAS[table].names else own, table)
         for table in finished[-1].tables
     }
-    due = {table: sum(one.tables[table].stored_rows for one in read[table]) for table in read}
+    due = {table: read[table][-1].tables[table].stored_rows for table in read}
     found = stored_counts(spark, read)
     gaps = [f"{name} has {n} of {due[name]} rows" for name, n in found.items() if n != due[name]]
     return Verdict("short" if gaps else "complete", gaps)

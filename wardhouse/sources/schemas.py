@@ -129,6 +129,22 @@ SCHEMAS = {
         nr_realizado=AMOUNT,
     ),
     "ticket_pages": columns(fetch_id=ID, account_id=ID, run_no=CODE, page_no=CODE, body=TEXT),
+    "pacientes_parceiros": columns(
+        cd_paciente=ID,
+        ds_paciente=TEXT,
+        dt_nascimento=DAY,
+        ds_cpf=TEXT,
+        ds_sexo=TEXT,
+        ds_cidade=TEXT,
+    ),
+    "fechamentos": columns(
+        cd_fechamento=ID,
+        cd_empresa=ID,
+        dt_data=DAY,
+        nr_atendimentos=COUNT,
+        nr_exames=COUNT,
+        nr_vl_faturado=AMOUNT,
+    ),
 }
 
 # The layout of a helpdesk page: its size, and where its total, tickets and custom fields are.

@@ -52,7 +52,7 @@ def recurring_load(stream: DataFrame, table: Table, merge: Callable[[DataFrame],
     if f"arrival={arrival}" in Folder(table.spark, inbox).names():
         received = table.spark.read.schema(numbered.schema).parquet(inbox)
         outstanding = received.where(F.col("arrival") == arrival).drop("arrival")
-        merge(outstanding).publish(Mark(STREAM_JOB, arrival))
+        merge(outstanding).publish(Mark(STREAM_JOB, arrival)).discard_extract()
 
 
 def merged_arrivals(table: Table) -> list[str]:

@@ -76,7 +76,6 @@ def _recompute_milestones(table: Table, events: Table, ids: DataFrame, requests:
         )
     )
     load = merge_rows(table, milestones)
-    load.discard_extract()
     release(exams)
     return load
 
@@ -99,7 +98,7 @@ def stream_report_milestones(
         is_outdated = ~F.equal_null("was", F.struct("has_exam", "requested_at"))
         outdated = assumed.join(requests, "cd_exame", "left").where(is_outdated)
         if (load := _recompute_milestones(table, events, outdated, requests)).extracted:
-            load.publish()
+            load.publish().discard_extract()
 
     def merge(arrived: DataFrame) -> Load:
         append_rows(events, arrived.distinct()).publish()
@@ -162,9 +161,7 @@ def stream_signature_matching(
     def merge(rows: DataFrame) -> Load:
         merge_rows(times, rows.distinct()).publish().discard_extract()
         of_touched_reports = _rows_with_ids(times, rows.select("cd_laudo").distinct())
-        load = merge_rows(table, match_signatures(of_touched_reports, within_seconds))
-        load.discard_extract()
-        return load
+        return merge_rows(table, match_signatures(of_touched_reports, within_seconds))
 
     signed = sources.stream("laudos_assinados").dropna()
     log = logged(sources.stream("audit_log"), is_signature(), "cd_laudo")
