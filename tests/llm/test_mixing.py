@@ -8,6 +8,7 @@ from tests.llm.corpora import ODD_TEXTS, bag, prose, with_clashing_columns, word
 from tests.support import frame
 from wardhouse.llm import mixing, queries
 from wardhouse.llm.apportionment import apportion
+from wardhouse.llm.corpus import stored
 
 SCHEMA = "doc_id long, text string, source string"
 FINE = mixing.Recipe(block_tokens=8, shard_tokens=500)
@@ -110,6 +111,20 @@ def test_the_mixed_corpus_has_exactly_the_words_taken(spark):
     ]
 
 
+def test_the_words_taken_fill_whole_blocks_without_gaps(spark, corpus):
+    recipe = mixing.Recipe(budget=1.2, max_epochs=9, block_tokens=8, shard_tokens=500)
+    documents = frame(spark, SCHEMA, corpus[:300])
+    mix = stored(mixing.mix_sources(documents, mixing.cycled_weights(2, 1), recipe), "mix")
+    filled, taken = Counter(), Counter()
+    for piece in mixing.mixed_blocks(mix, recipe).orderBy("position").collect():
+        assert piece.position == filled[piece[:3]]
+        filled[piece[:3]] += piece.end - piece.start
+        taken[piece.doc_id] += piece.end - piece.start
+    quotas = bag(mix, "source", "shard", "quota")
+    assert filled == {(*shard, block): 8 for *shard, quota in quotas for block in range(quota)}
+    assert taken == dict(list(bag(mix.where("taken > 0"), "doc_id", "taken")))
+
+
 @pytest.mark.parametrize("rows", [[], [(None, None, None)]])
 def test_nothing_is_taken_of_a_corpus_without_words(spark, rows):
     mix = mixing.mix_sources(frame(spark, SCHEMA, rows), mixing.cycled_weights(1))

@@ -72,7 +72,7 @@ def test_the_whole_run_ends_in_the_tokens_of_the_mix(spark, folder, outputs):
     assert bag(corpus_pipeline.run(spark, str(folder)), "doc_id", "token_ids") == wanted
 
 
-@pytest.mark.parametrize(("at", "rows_left"), enumerate([0, 12, 4, 0, 12]))
+@pytest.mark.parametrize(("at", "rows_left"), list(enumerate([0, 12, 4, 0, 12])))
 def test_every_stage_takes_odd_rows_and_none(spark, folder, at, rows_left):
     _, stage = corpus_pipeline.STAGES[at]
     odd = frame(spark, SCHEMA, [(None, text, None, None, None) for text in ODD_TEXTS] * 2)

@@ -57,8 +57,9 @@ def mix_sources(documents: DataFrame, weight: Column, recipe: Recipe = Recipe())
     """Add each document's `size`, its source's `source_size` and `target`, and the words `taken`.
 
     `weight` is an expression over `source` and `source_no`; null or less than zero counts as zero.
-    `taken` counts repeats. Also adds the document's `shard` within its source, and that shard's
-    `quota` of blocks. The result depends on the seed and the rows, not on how they are partitioned.
+    `taken` counts repeats. Also adds the document's `shard` within its source, its `offset` there,
+    the `shard_size`, and the shard's `quota` of blocks. The result depends on the seed and the
+    rows, not on how they are partitioned.
 
     A null source is a source. Null and empty texts have size 0, and nothing is taken of them. Every
     row counts, also a repeated one or one without an id, and no rows give no rows. If the repeat
@@ -86,9 +87,10 @@ def mix_sources(documents: DataFrame, weight: Column, recipe: Recipe = Recipe())
     in_full_laps = F.call_function("div", wanted, ring) * F.col("size")
     in_last_lap = F.least(F.greatest(wanted % ring - offset, F.lit(0)), "size")
 
-    added = ["size", "source_size", "target", "taken", "shard", "quota"]
+    added = ["size", "source_size", "target", "taken", "shard", "offset", "shard_size", "quota"]
     kept = [F.col("row")[c].alias(c) for c in documents.columns if c.lower() not in added]
-    return placed.withColumn("taken", in_full_laps + in_last_lap).select(*kept, *added)
+    selected = placed.withColumns({"offset": offset, "taken": in_full_laps + in_last_lap})
+    return selected.select(*kept, *added)
 
 
 def mixed_documents(mix: DataFrame) -> DataFrame:
@@ -96,11 +98,37 @@ def mixed_documents(mix: DataFrame) -> DataFrame:
 
     Where a shard's last block ends inside a document, that use has only the words taken.
     """
-    uses = F.ceil(F.col("taken") / F.col("size"))
-    used = mix.where("taken > 0").withColumn("epoch", F.explode(F.sequence(F.lit(0), uses - 1)))
-    left = F.col("taken") - F.col("epoch") * F.col("size")
-    opening = F.array_join(F.slice(F.split("text", AFTER_A_WORD), 1, left.cast("int")), "")
-    return used.withColumn("text", F.when(left < F.col("size"), opening).otherwise(F.col("text")))
+    opening = F.array_join(F.slice(F.split("text", AFTER_A_WORD), 1, F.col("n_used")), "")
+    is_cut = F.col("n_used") < F.col("size")
+    return _uses(mix).withColumn("text", F.when(is_cut, opening).otherwise(F.col("text")))
+
+
+def mixed_blocks(mix: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
+    """The selected blocks as a packing plan, with a row for each piece of a document in a block.
+
+    Gives `source`, `shard`, `block`, the piece's `position` in it, `doc_id`, and the `start` and
+    exclusive `end` of its words. Only a block that meets the repeat limit can be short.
+    """
+    width, begin = F.lit(recipe.block_tokens), F.expr("epoch * shard_size + offset")
+    first, last = (F.call_function("div", at, width) for at in (begin, begin + F.col("n_used") - 1))
+    lead = F.col("block") * width - begin
+    pieces = _uses(mix).withColumn("block", F.explode(F.sequence(first, last)))
+    return pieces.select(
+        "source",
+        "shard",
+        "block",
+        F.greatest(-lead, F.lit(0)).alias("position"),
+        "doc_id",
+        F.greatest(lead, F.lit(0)).alias("start"),
+        F.least(lead + width, "n_used").alias("end"),
+    )
+
+
+def _uses(mix: DataFrame) -> DataFrame:
+    """Each row once per `epoch` that uses it, with the number of words `n_used` then."""
+    epochs = F.sequence(F.lit(0), F.ceil(F.col("taken") / F.col("size")) - 1)
+    used = mix.where("taken > 0").withColumn("epoch", F.explode(epochs))
+    return used.withColumn("n_used", F.expr("int(least(size, taken - epoch * size))"))
 
 
 def _source_quotas(sizes: DataFrame, weight: Column, recipe: Recipe) -> DataFrame:
