@@ -14,7 +14,7 @@ from wardhouse.scratch import materialize
 ROWS_PER_SALT_SETTING = "spark.wardhouse.rowsPerSalt"
 DEFAULT_ROWS_PER_SALT = 50_000
 SAMPLES_PER_SALT = 50
-MAX_SALTED_KEYS = 1_000
+MAX_SALTED_KEYS = 100_000
 MAX_SALTS = 4_096
 
 
@@ -82,8 +82,8 @@ def join_parent(
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
     """The heaviest keys with their `_salts`, ready to broadcast; None if no key needs salting.
 
-    A key beyond the heaviest `MAX_SALTED_KEYS` holds under a thousandth of the rows and is joined
-    unsalted.
+    A key beyond the heaviest `MAX_SALTED_KEYS` holds under a hundred-thousandth of the rows, and is
+    joined unsalted.
     """
     spark = rows.sparkSession
     rows_per_salt = int(spark.conf.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))
