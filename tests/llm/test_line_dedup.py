@@ -1,4 +1,5 @@
 from collections import Counter
+from functools import partial
 from os.path import commonprefix
 
 import pytest
@@ -12,7 +13,7 @@ from tests.llm.corpora import (
     patchwork,
     with_clashing_columns,
 )
-from tests.support import frame
+from tests.support import all_at_once, frame, selected
 from wardhouse.llm import line_suffixes, queries
 from wardhouse.llm.corpus import WHITE_SPACE
 from wardhouse.llm.line_dedup import remove_repeated_lines, repeated_runs
@@ -50,14 +51,23 @@ def test_the_suffix_array_is_sorted_and_its_common_prefixes_are_exact(either_spa
     assert [row.lcp for row in array] == [len(commonprefix(pair)) for pair in neighbours]
 
 
-@pytest.mark.parametrize(("alphabet", "min_lines"), [(400, 1), (400, 2), (3, 7), (30, 3)])
-def test_later_copies_go_as_by_brute_force(spark, alphabet, min_lines):
-    texts = ["\n".join(items) for items in patchwork(min_lines, 60, alphabet, 14)]
-    rows = list(enumerate([*texts, *ODD_TEXTS, *ODD_TEXTS, "same\n" * 40]))
-    alone = (-1, "p\nq\nr")
-    rows += [alone, alone, (None, texts[1]), (None, texts[2]), (3, texts[4]), (None, None)]
-    table = with_clashing_columns(documents(spark, rows))
-    assert outcomes(remove_repeated_lines(table, min_lines)) == brute_force(table, min_lines)
+@pytest.fixture(scope="module")
+def on_patchwork(request, spark):
+    def found_and_wanted(alphabet: int, min_lines: int) -> tuple[Counter, Counter]:
+        texts = ["\n".join(items) for items in patchwork(min_lines, 60, alphabet, 14)]
+        rows = list(enumerate([*texts, *ODD_TEXTS, *ODD_TEXTS, "same\n" * 40]))
+        alone = (-1, "p\nq\nr")
+        rows += [alone, alone, (None, texts[1]), (None, texts[2]), (3, texts[4]), (None, None)]
+        table = with_clashing_columns(documents(spark, rows))
+        return outcomes(remove_repeated_lines(table, min_lines)), brute_force(table, min_lines)
+
+    return all_at_once({one: partial(found_and_wanted, *one) for one in selected(request, "shape")})
+
+
+@pytest.mark.parametrize("shape", [(400, 1), (400, 2), (3, 7), (30, 3)])
+def test_later_copies_go_as_by_brute_force(on_patchwork, shape):
+    found, wanted = on_patchwork[shape].result()
+    assert found == wanted
 
 
 def test_a_hot_line_and_a_very_long_copy(spark_at_scale):

@@ -1,6 +1,8 @@
 """The two operators that remove repeated passages: every copy, or all but the first."""
 
 from collections import Counter
+from functools import partial
+from itertools import product
 
 import pytest
 
@@ -15,10 +17,12 @@ from tests.llm.corpora import (
     with_clashing_columns,
     words,
 )
+from tests.support import all_at_once, selected
 from wardhouse.llm import minimisers, queries, substring_dedup
 from wardhouse.llm.substring_dedup import compacted_paths, remove_repeated_substrings
 from wardhouse.llm.suffix_dedup import remove_later_copies, sparse_suffix_array
 
+OPERATORS = [remove_repeated_substrings, remove_later_copies]
 # Seed, number of distinct words, and window: from constant branching to long clean copies.
 SHAPES = [(1, 2, 9), (2, 4, 2), (3, 500, 35), (4, 3, 26)]
 
@@ -60,11 +64,22 @@ def without_later_copies(table, window: int) -> Counter:
     return Counter(outcome(*row, removed[row]) for row in bag(table, "doc_id", "text").elements())
 
 
-@pytest.mark.parametrize("shape", SHAPES)
-def test_every_copy_goes_as_by_brute_force(either_spark, shape):
-    rows, window = corpus(*shape), shape[-1]
-    table = with_clashing_columns(documents(either_spark, rows))
-    assert outcomes(remove_repeated_substrings(table, window)) == without_any_copy(rows, window)
+@pytest.fixture(scope="module")
+def on_patchwork(request, spark, spark_at_scale):
+    def found_and_wanted(operator, is_large: bool, shape: tuple) -> tuple[Counter, Counter]:
+        rows, window = corpus(*shape), shape[-1]
+        table = with_clashing_columns(documents(spark_at_scale if is_large else spark, rows))
+        if operator is remove_later_copies:
+            return outcomes(operator(table, window)), without_later_copies(table, window)
+        return outcomes(operator(table, window)), without_any_copy(rows, window)
+
+    return all_at_once({one: partial(found_and_wanted, *one) for one in selected(request, "case")})
+
+
+@pytest.mark.parametrize("case", list(product(OPERATORS, [False, True], SHAPES)))
+def test_copies_go_as_by_brute_force(on_patchwork, case):
+    found, wanted = on_patchwork[case].result()
+    assert found == wanted
 
 
 def test_colliding_nodes_change_nothing(spark, monkeypatch):
@@ -88,12 +103,6 @@ def test_a_long_copy_is_one_path_and_few_suffixes(spark):
     assert sorted(bag(remove_later_copies(table), "doc_id", "n_removed")) == [(1, 0), (2, 40_000)]
 
 
-@pytest.mark.parametrize("shape", SHAPES)
-def test_later_copies_go_as_by_brute_force(spark, shape):
-    table, window = with_clashing_columns(documents(spark, corpus(*shape))), shape[-1]
-    assert outcomes(remove_later_copies(table, window)) == without_later_copies(table, window)
-
-
 @pytest.mark.parametrize("shape", [SHAPES[0], SHAPES[2]])
 def test_a_phrase_that_spans_many_stretches_loses_no_copy(spark_at_scale, shape):
     table, window = documents(spark_at_scale, corpus(*shape)), shape[-1]
@@ -113,7 +122,7 @@ def test_white_space_outside_the_removed_words_stays(spark):
     ]
 
 
-@pytest.mark.parametrize("operator", [remove_repeated_substrings, remove_later_copies])
+@pytest.mark.parametrize("operator", OPERATORS)
 def test_an_empty_table_gives_no_rows(spark, operator):
     assert operator(documents(spark, [])).collect() == []
 
