@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
         "spark.executorEnv.PYTHONPATH": str(Path(__file__).resolve().parents[1]),
         # The tests run thousands of tiny tasks, for which large buffers and full JIT do not pay.
         "spark.buffer.pageSize": "1m",
+        "spark.sql.leafNodeDefaultParallelism": "3",
         "spark.driver.extraJavaOptions": (
             "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
         ),

@@ -1,13 +1,15 @@
 """Repeating a load, whether it fails or not, never brings back old rows or doubles any."""
 
 from datetime import datetime
+from decimal import Decimal
 from functools import partial
 
 import pytest
 
-from tests.support import all_at_once, frame, rows_of, selected
+from tests.support import all_at_once, frame, rows_of, selected, write_landing
 from wardhouse import plans
 from wardhouse.plans.helpdesk import HelpdeskLoader
+from wardhouse.plans.ledger import ledger_loader
 from wardhouse.plans.sites import SITE_TABLES, SiteLoader
 from wardhouse.plans.teleradiology import LOG_ARCHIVE, BatchConflictError, archive_log_batch
 from wardhouse.sources import Sources
@@ -76,6 +78,26 @@ def test_each_site_remembers_its_own_run(spark, awkward, tmp_path):
     assert one.lacking(3).sites == [ahead]
 
 
+def test_the_ledger_rewrites_only_the_id_ranges_that_changed(spark, tmp_path):
+    lookups = ("fornecedores", "empresas", "contas", "contas_grupos")
+    entry = dict.fromkeys(["cd_lancamento", "cd_fornecedor", "cd_conta", "cd_empresa"], 1)
+    amounts = {1: [5, 5, 5], 2: [5, 6, 5]}
+    landing = write_landing(
+        tmp_path / "landing",
+        cadastros=[dict(source_db="A", ds_tabela=name, cd_item=1, cd_pai=1) for name in lookups],
+        lancamentos=[entry | {"run_no": run} for run in amounts],
+        pagamentos=[
+            entry | dict(run_no=run, cd_pagamento=part << 22, nr_realizado=Decimal(amount))
+            for run in amounts
+            for part, amount in enumerate(amounts[run])
+        ],
+    )
+    loader = ledger_loader(Sources(spark, landing), str(tmp_path / "warehouse"))
+    first, second, repeated = (loader.load(run).table.version().partitions for run in (1, 2, 2))
+    assert [first[part] == second[part] for part in range(3)] == [True, False, True]
+    assert repeated == second and len(loader.table.superseded(keep_versions=1)) == 1
+
+
 def test_tickets_and_their_fields_change_in_one_version(spark, awkward, tmp_path):
     loader = HelpdeskLoader(Sources(spark, awkward), str(tmp_path))
     loader.load_all([1, 2])
