@@ -46,6 +46,7 @@ CASES = {
     "This work is not licensed under the MIT License.": NOTHING,
     "Copyright 2031 Ana": NOTHING,
     "*** --- ***": NOTHING,
+    "\r" * 500_000: NOTHING,
     **dict.fromkeys(ODD_TEXTS, NOTHING),
 }
 RESULT = ("licenses", "license_category", "is_license_text")

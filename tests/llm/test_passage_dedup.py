@@ -122,6 +122,13 @@ def test_white_space_outside_the_removed_words_stays(spark):
     ]
 
 
+def test_bytes_that_are_not_utf8_pass_through(spark):
+    # The byte FF is a corruption made on purpose.
+    table = spark.range(2).selectExpr("id AS doc_id", "CAST(X'FF2061' AS STRING) AS text")
+    cut = remove_later_copies(table, 2).selectExpr("doc_id", "hex(text)")
+    assert sorted(bag(cut)) == [(0, "FF2061"), (1, "")]
+
+
 @pytest.mark.parametrize("operator", OPERATORS)
 def test_an_empty_table_gives_no_rows(spark, operator):
     assert operator(documents(spark, [])).collect() == []

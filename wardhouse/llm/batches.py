@@ -33,6 +33,13 @@ def python_values(column: pa.Array) -> Sequence:
     return column.to_pylist()
 
 
+def _arrow_array(values: Sequence, kind: pa.DataType) -> pa.Array:
+    """Strings are built as bytes, because Spark's may hold invalid UTF-8 and must go back as is."""
+    if pa.types.is_string(kind):
+        return pa.array(values, pa.binary()).view(kind)
+    return pa.array(values, kind)
+
+
 def row_by_row(compute: Callable[..., tuple]) -> Callable[..., Iterable]:
     """Turn a function from one row's inputs to its new values into one on whole columns."""
     return lambda *columns: zip(*map(compute, *columns))
@@ -57,7 +64,7 @@ def with_computed_columns(
     def add_columns(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             computed = compute(*(python_values(batch[at]) for at in read))
-            columns = [*(batch[at] for at in kept), *map(pa.array, computed, types)]
+            columns = [*(batch[at] for at in kept), *map(_arrow_array, computed, types)]
             yield pa.record_batch(columns, names=result.names)
 
     kept_names = [rows.columns[at] for at in kept]

@@ -15,7 +15,7 @@ from wardhouse.operators.sizing import broadcast_within
 
 # After any comment marks: the word or a sign, followed by a sign, a year or a placeholder for one.
 COPYRIGHT_LINE = (
-    r"(?m)^[^\p{L}\p{N}\n©(]*+(?:(?:copyright|\(c\))[ \t:]*+(?:\(c\)|©|\d{4}|[\[<{])|©).*+"
+    r"(?md)^[^\p{L}\p{N}\n©(]*+(?:(?:copyright|\(c\))[ \t:]*+(?:\(c\)|©|\d{4}|[\[<{])|©).*+"
     r"(?:\R[^\p{L}\p{N}\n]*+all rights reserved\.?)?"
 )
 PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"

@@ -112,8 +112,8 @@ def _page_record(
     head = HTTP_HEAD % len(payload)
     if original is None:
         return fields, head + payload
-    reference = {"WARC-Profile": REVISIT_PROFILE, "WARC-Refers-To": _record_id(original, digest)}
-    return fields | reference, head
+    revisit = {"WARC-Profile": REVISIT_PROFILE, "WARC-Refers-To": _record_id(original, digest)}
+    return fields | revisit, head
 
 
 def _record_id(page_id: int | None, digest: str) -> str:
