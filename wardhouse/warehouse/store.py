@@ -18,6 +18,7 @@ import json
 import threading
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import chain
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -107,6 +108,7 @@ class Table:
         self.spec = spec
         self.location = f"{warehouse}/{spec.name}"
         self._versions = Folder(spark, f"{warehouse}/{spec.published_with or spec.name}/_versions")
+        self._staged: set[str] = set()
 
     def version(self, number: int | None = None) -> Version:
         """The version with the given number, by default the latest."""
@@ -158,14 +160,14 @@ class Table:
         else:
             rows = rows.withColumn("part", self.spec.partition())
             _grouped_for_writing(rows, self.spec.keys).write.partitionBy("part").parquet(folder)
-        written = (name for name in Folder(self.spark, folder).names() if name.startswith("part="))
+        written = [name for name in Folder(self.spark, folder).names() if name.startswith("part=")]
+        self._staged.update(f"{batch}/{name}" for name in written)
         return {int(name.removeprefix("part=")): (f"{batch}/{name}",) for name in written}
 
     def discard(self, staged: Partitions) -> None:
-        """Remove folders that `stage` has just made, and that will never be published."""
-        for paths in staged.values():
-            for path in paths:
-                Folder(self.spark, f"{self.location}/{path}").remove()
+        """Remove folders that will never be published, if this very object has staged them."""
+        for path in self._staged.intersection(chain.from_iterable(staged.values())):
+            Folder(self.spark, f"{self.location}/{path}").remove()
 
     def publish(
         self, base: Version, changes: Partitions, *marks: Mark, along: Sequence[Change] = ()
