@@ -11,7 +11,7 @@ stand at two coordinates. Nodes whose hashes collide merely cut paths shorter, a
 """
 
 import hashlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import pairwise
 
 import numpy as np
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from wardhouse.llm.batches import expand_rows
 from wardhouse.llm.corpus import KEY, stored
 from wardhouse.llm.minimisers import HASH_BASE, repeatable_regions, sequence_hashes, word_hashes
-from wardhouse.llm.spans import merge_spans, remove_spans
+from wardhouse.llm.spans import remove_spans
 from wardhouse.operators.joins import join_parent
 from wardhouse.scratch import release
 
@@ -94,11 +94,16 @@ def _visits(words: bytes, window: int) -> tuple[np.ndarray, ...]:
 
 
 def _paths(words: bytes, start: int, stops: np.ndarray | None, window: int) -> tuple:
+    """Cut a walk at its stops. Overlapping walks of one path, as in a loop, make a single span."""
     tokens, node_words = words.split(), window - 1
     cuts = sorted({0, *(() if stops is None else stops.tolist()), len(tokens) - node_words})
-    walks = defaultdict(list)
+    walks, starts, ends = Counter(), defaultdict(list), defaultdict(list)
     for first, last in pairwise(cuts):
-        source = b" ".join(tokens[first : last + node_words])
-        walks[hashlib.sha256(source).digest()].append((first, last + node_words))
-    covered = (merge_spans(*(np.array(spans, np.int32) + start).T) for spans in walks.values())
-    return list(walks), list(map(len, walks.values())), *zip(*covered)
+        digest = hashlib.sha256(b" ".join(tokens[first : last + node_words])).digest()
+        walks[digest] += 1
+        if ends[digest] and ends[digest][-1] >= start + first:
+            ends[digest].pop()
+        else:
+            starts[digest].append(start + first)
+        ends[digest].append(start + last + node_words)
+    return list(walks), *(list(column.values()) for column in (walks, starts, ends))
