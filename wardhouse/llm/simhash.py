@@ -46,7 +46,9 @@ def near_duplicate_groups(
     fingerprint zero. Repeated rows give repeated results, and no rows give no rows. `component_id`
     is null only if no member has an id. Other columns are ignored.
     """
-    return _with_leaders(documents, shingle_words, max_distance).select(
+    prints = _fingerprints(documents, shingle_words)
+    leaders = stored(_leaders(prints, max_distance).drop("first"), "fingerprint-leaders")
+    return join_parent(prints, leaders, ["fingerprint"], spread_by=KEY).select(
         "doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id")
     )
 
@@ -71,11 +73,6 @@ def drop_near_duplicates(
     )
 
 
-def _with_leaders(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    prints = _fingerprints(documents, shingle_words)
-    return join_parent(prints, _leaders(prints, max_distance), ["fingerprint"], spread_by=KEY)
-
-
 def _fingerprints(documents: DataFrame, shingle_words: int) -> DataFrame:
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
