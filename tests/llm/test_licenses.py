@@ -1,14 +1,24 @@
+from pathlib import Path
+from textwrap import indent
+
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, bag, documents, prose, with_clashing_columns
 from tests.support import frame, plan_of
 from wardhouse.llm import queries
-from wardhouse.llm.license_catalog import ALL_RIGHTS_RESERVED, TEXT_FOLDER, known_licenses
+from wardhouse.llm.license_catalog import (
+    ALL_RIGHTS_RESERVED,
+    LONG_LICENSE_DIGESTS,
+    TEXT_FOLDER,
+    known_licenses,
+)
 from wardhouse.llm.licenses import canonical_digest, scan_licenses
 
-MIT, BSD, MPL = (
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
+MIT, BSD, SHORT_BSD, MPL, APACHE = (
     (TEXT_FOLDER / f"{name}.txt").read_text(encoding="utf-8")
-    for name in ("MIT", "BSD-3-Clause", "MPL-2.0")
+    for name in ("MIT", "BSD-3-Clause", "BSD-2-Clause", "MPL-2.0", "Apache-2.0")
 )
 NOTHING = ((), None, False)
 # The copyright holders and the surrounding texts are made up for the test.
@@ -59,6 +69,41 @@ def test_variants_of_a_text_match_and_changed_texts_do_not(either_spark):
     assert "Python" not in plan_of(scanned) and "Arrow" not in plan_of(scanned)
 
 
+def test_a_licence_inside_a_text_matches_only_with_all_its_paragraphs_in_a_row(either_spark):
+    grant, condition, disclaimer = MIT.split("\n\n")
+    header = indent(f"Copyright 2031 Ana\n\n{APACHE}", " * ", lambda line: True)
+    wanted = {
+        (f"/*\n{header} */\npackage demo;", "class Demo {}"): ("Apache-2.0",),
+        ("A tool.", MIT.replace("\n", "\r\n"), "Thanks."): ("MIT",),
+        ("Bundled:", SHORT_BSD, "Also bundled:", BSD): ("BSD-2-Clause", "BSD-3-Clause"),
+        ("Bundled:", BSD): ("BSD-3-Clause",),
+        ("A tool.", grant, "* * *", condition, disclaimer): ("MIT",),
+        ("A tool.", grant, condition): (),
+        ("A tool.", grant, condition, "No commercial use.", disclaimer): (),
+        ("A tool.", condition, grant, disclaimer): (),
+        (grant, grant, grant): (),
+    }
+    texts = {"\n\n".join(paragraphs): found for paragraphs, found in wanted.items()}
+    scanned = scan_licenses(documents(either_spark, [(1, text) for text in texts] * 3))
+    assert bag(scanned, "text", "licenses", "is_license_text") == {
+        (text, found, False): 3 for text, found in texts.items()
+    }
+
+
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="this system ships no licence texts")
+def test_long_licences_match_in_full_however_they_are_spelled(spark):
+    rows, wanted = [], {}
+    for key, name in enumerate(LONG_LICENSE_DIGESTS, start=1):
+        file = SYSTEM_LICENSES / (name.removesuffix(".0") if "GPL" in name else name)
+        text = file.read_text(encoding="utf-8")
+        rows += [(key, text), (key, text.upper().replace("LICENSE", "LICENCE"))]
+        rows += [(-key, text.replace(" not ", " ", 1))]
+        wanted |= {(key, True): 2, (-key, False): 1}
+    name = F.element_at(F.lit(list(LONG_LICENSE_DIGESTS)), F.abs("doc_id").cast("int"))
+    is_named = F.col("is_license_text") & F.array_contains("licenses", name)
+    assert bag(scan_licenses(documents(spark, rows)).select("doc_id", is_named)) == wanted
+
+
 def test_no_text_of_the_catalogue_stands_for_two_licences(spark):
     by_digest = known_licenses(spark).groupBy(canonical_digest(F.col("text")))
     assert by_digest.agg(F.count_distinct("license_id").alias("ids")).where("ids > 1").isEmpty()

@@ -1,4 +1,4 @@
-"""Texts that state a licence: short licences and standard headers in full, and one-line notices."""
+"""Texts that state a licence: short licences, headers and notices in full, long ones as digests."""
 
 from itertools import product
 from pathlib import Path
@@ -45,6 +45,20 @@ CREATIVE_COMMONS = (
 )
 CREATIVE_COMMONS_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
 
+# `licenses.canonical_digest` of each long licence, as its steward publishes it.
+LONG_LICENSE_DIGESTS = {
+    "Apache-2.0": "6143bef1d1029e4b1164eb0883da072914e5829c61c7fe5315220d8aab1a5ee6",
+    "CC0-1.0": "a1c5451395262a9c57097cf8ed1be6259bce24f74691c20b350916c920658336",
+    "GFDL-1.2": "e74fc7b564a6a060b01406d178bf8047d1948e418c0afecc4a4f628b5e4110de",
+    "GFDL-1.3": "af030cf9d06dc0fc02ed9b70a4be6da4b274e2fe946a622cc398a964015b5723",
+    "GPL-2.0": "6b0593b5fafa9ab7a6f7dbaabdb9ef339a4011dafc15d1a157cd626b5adac273",
+    "GPL-3.0": "2fe58acda8859c9d9cf46f53ea713acce089c9fab234ea62bec59dbef9594004",
+    "LGPL-2.1": "ceb95aaf1adefb337fe6c3450256bdb78f977c63191e58fd106b5090a34528fb",
+    "LGPL-3.0": "9da940a5cdd0ef8c6da67bf24cbe851115f32bfcb87aa56b7dec93a85f943e6d",
+    "MPL-1.1": "94ff42a0ae3e7e9c907d3cfdddf16d991c10dc22cc8214498902fd03bdc34847",
+    "MPL-2.0": "38012e6a06af79770946c2e6f2ab20888eaeaa97943326ae9bf6a7a7bacc9a61",
+}
+
 HEADINGS = ("", "{id} License\n", "The {id} License\n", "The {id} License ({id})\n")
 TITLE_FORMS = (
     "{name} {version}",
@@ -76,6 +90,16 @@ def known_licenses(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(pa.table(list(columns), ["license_id", "category", "text"]))
 
 
+def long_licenses(spark: SparkSession) -> DataFrame:
+    """The licences that are known only by their `digest`, with `license_id` and `category`."""
+    categories = {license_id: category for license_id, category, _ in _titles()}
+    entries = [
+        {"license_id": name, "category": categories[name], "digest": bytes.fromhex(digest)}
+        for name, digest in LONG_LICENSE_DIGESTS.items()
+    ]
+    return spark.createDataFrame(pa.Table.from_pylist(entries))
+
+
 def _titles():
     """Each licence's id and category, with every title that its names and version make."""
     for license_id, (category, *names) in UNVERSIONED.items():

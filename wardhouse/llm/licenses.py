@@ -2,15 +2,21 @@
 
 A text is reduced to a form that ignores what does not change its meaning, much as the SPDX matching
 guidelines describe, and the SHA-256 of that form is joined to those of known licences. Only entire
-texts match: a whole document, a whole paragraph or a whole line. A licence with one changed
-condition, or a sentence that merely mentions one, is therefore never taken for it.
+texts match: a whole document, a whole line, or whole paragraphs in a row, like the header of a
+source file. A licence with one changed condition, or a sentence that merely mentions one, is
+therefore never taken for it.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.llm.corpus import KEY, attach, keyed, stored
-from wardhouse.llm.license_catalog import ALL_RIGHTS_RESERVED, CATEGORIES, known_licenses
+from wardhouse.llm.license_catalog import (
+    ALL_RIGHTS_RESERVED,
+    CATEGORIES,
+    known_licenses,
+    long_licenses,
+)
 from wardhouse.operators.sizing import broadcast_within
 
 # After any comment marks: the word or a sign, followed by a sign, a year or a placeholder for one.
@@ -37,6 +43,7 @@ EQUIVALENT_SPELLINGS = {
     "wilful": "willful",
 }
 MAX_BROADCAST_BYTES = 32 * 2**20
+ENTRY = ["license_id", "category", "text_digest"]
 
 
 def canonical_text(text: Column) -> Column:
@@ -58,8 +65,8 @@ def scan_licenses(documents: DataFrame, catalog: DataFrame | None = None) -> Dat
 
     `licenses` is a sorted array of ids. "All rights reserved" is listed only if nothing else is,
     because many licensed works say it too. `is_license_text` tells that the document as a whole is
-    a known text. `catalog` has `license_id`, `category` and `text`, and defaults to
-    `known_licenses`. A category that is not among `CATEGORIES` counts as the strictest.
+    a known text. `catalog` has `license_id`, `category` and `text`, and replaces `known_licenses`
+    and `long_licenses`. A category that is not among `CATEGORIES` counts as the strictest.
 
     Documents without a match, null and empty texts among them, get no licences and a null category.
     Repeated rows get equal results, and no rows give no rows. Catalogue rows with a null, or with
@@ -75,19 +82,14 @@ def scan_licenses(documents: DataFrame, catalog: DataFrame | None = None) -> Dat
 
 def _findings(documents: DataFrame, catalog: DataFrame | None) -> DataFrame:
     """One row per `KEY` with a match. Only the matches are shuffled, if the catalogue is small."""
-    if catalog is None:
-        catalog = known_licenses(documents.sparkSession)
-    digested = catalog.withColumn("digest", canonical_digest(F.col("text")))
-    known = stored(digested.select("license_id", "category", "digest").distinct(), "licenses")
-    usable = known.dropna().where(F.col("digest") != canonical_digest(F.lit("")))
-
-    parts = F.concat(F.array("text"), F.split("text", PARAGRAPH_BREAK), F.split("text", "\n"))
-    # Exploding digests, not texts, keeps the join's null check from computing them a second time.
-    digests = F.transform(F.array_distinct(parts), canonical_digest)
-    units = keyed(documents.select("doc_id", "text")).select(
-        *KEY, F.posexplode(digests).alias("part", "digest")
+    known = stored(_known_pieces(documents.sparkSession, catalog), "licenses")
+    found = _pieces(documents).join(broadcast_within(known, MAX_BROADCAST_BYTES), "digest")
+    matches = (
+        found.withColumn("start", F.col("place") - F.col("piece"))
+        .groupBy(*KEY, *ENTRY, "pieces", "start")
+        .agg(F.collect_set("piece").alias("found"))
+        .where(F.size("found") == F.col("pieces"))
     )
-    matches = units.join(broadcast_within(usable, MAX_BROADCAST_BYTES), "digest")
 
     is_grant = F.col("license_id") != ALL_RIGHTS_RESERVED
     granted = F.sort_array(F.collect_set(F.when(is_grant, F.col("license_id"))))
@@ -96,5 +98,54 @@ def _findings(documents: DataFrame, catalog: DataFrame | None) -> DataFrame:
     return matches.groupBy(*KEY).agg(
         stated.alias("licenses"),
         F.min(F.struct(~is_grant, leniency, "category"))["category"].alias("license_category"),
-        F.bool_or(F.col("part") == 0).alias("is_license_text"),
+        F.bool_or(F.col("start") == 0).alias("is_license_text"),
+    )
+
+
+def _known_pieces(spark: SparkSession, catalog: DataFrame | None) -> DataFrame:
+    """Each `ENTRY` in one piece and in paragraphs: the `digest` of each `piece` of its `pieces`."""
+    texts = known_licenses(spark) if catalog is None else catalog
+    entries = texts.select(
+        "license_id",
+        "category",
+        canonical_digest(F.col("text")).alias("text_digest"),
+        _digests(_paragraphs(F.col("text"))).alias("paragraphs"),
+    )
+    if catalog is None:
+        entries = entries.unionByName(long_licenses(spark).toDF(*ENTRY), allowMissingColumns=True)
+    cuts = entries.withColumn("cut", F.explode(F.array(F.array("text_digest"), "paragraphs")))
+    pieces = cuts.select(
+        *ENTRY, F.size("cut").alias("pieces"), F.posexplode("cut").alias("piece", "digest")
+    )
+    return pieces.dropna().where(_has_content(F.col("digest"))).distinct()
+
+
+def _pieces(documents: DataFrame) -> DataFrame:
+    """The `digest` of each text at `place` 0, then those of its paragraphs, then of its lines.
+
+    Only neighbouring paragraphs have neighbouring places.
+    """
+    text, gap = F.col("text"), F.lit(None)
+    lines = F.array_except(F.split(text, "\n"), F.array_append(_paragraphs(text), text))
+    digests = F.concat(
+        F.array(canonical_digest(text), gap),
+        _digests(_paragraphs(text)),
+        F.flatten(F.transform(_digests(lines), lambda digest: F.array(gap, digest))),
     )
+    # Exploding digests, not texts, keeps the join's null check from computing them a second time.
+    return keyed(documents.select("doc_id", "text")).select(
+        *KEY, F.posexplode(digests).alias("place", "digest")
+    )
+
+
+def _paragraphs(text: Column) -> Column:
+    """None if the text is all one paragraph, since the whole text is looked up anyway."""
+    return F.array_remove(F.split(text, PARAGRAPH_BREAK), text)
+
+
+def _digests(texts: Column) -> Column:
+    return F.filter(F.transform(texts, canonical_digest), _has_content)
+
+
+def _has_content(digest: Column) -> Column:
+    return digest != canonical_digest(F.lit(""))
