@@ -27,7 +27,7 @@ def test_production_reads_only_its_source_run_and_period(either_spark, awkward,
     monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
     result = extracts.teleradiology_production(either_spark, awkward)
     visits = [scan for rows in (result, *written) for scan in scans_of(rows, "atendimentos")]
-    assert len(visits) == (1 if written else 2)
+    assert len(visits) == 1
     for wanted in ("EqualTo(run_no,2)", "EqualTo(source_db,T)", "Equal(dt_data,2019-01-01)"):
         assert all(wanted in scan for scan in visits)
 

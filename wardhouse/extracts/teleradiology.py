@@ -14,7 +14,8 @@ from wardhouse.functions.text import complement_label
 from wardhouse.functions.times import request_time
 from wardhouse.operators.events import first_event, first_event_after
 from wardhouse.operators.joins import join_optional, join_required
-from wardhouse.operators.sizing import is_small, reusable
+from wardhouse.operators.sizing import is_small
+from wardhouse.scratch import materialize
 from wardhouse.sources import Landing, Sources
 from wardhouse.sources.schemas import EXAM_AMOUNTS, MILESTONES
 from wardhouse.warehouse.tables import TELERADIOLOGY
@@ -64,7 +65,7 @@ def with_report_times(sources: Sources, exams: DataFrame) -> DataFrame:
     signature after the request, the exam's latest signature stands in for the first.
     """
     timed = exams.withColumn("dthora_pedido_cliente", request_time())
-    exams = reusable(timed.drop(*EXAM_AMOUNTS, *MILESTONES), "reported-exams")
+    exams = materialize(timed.drop(*EXAM_AMOUNTS, *MILESTONES), "reported-exams")
     log = sources.table("audit_log")
     if not is_small(log):
         # Ids rise with time, so the range of a short period lets the scans skip most of the log.

@@ -49,6 +49,14 @@ def pair_up(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def new_or_changed(
+    stored: DataFrame, batch: DataFrame, keys: Sequence[str], update: Sequence[str]
+) -> DataFrame:
+    """The keys and `update` columns of the rows of `batch` that are not stored just so."""
+    pairs = pair_up(stored.select(*keys, *update), batch, keys)
+    return pairs.where(F.isnotnull("new") & ~F.equal_null("old", "new")).select(*keys, "new.*")
+
+
 def changed_columns(columns: Iterable[str]) -> Column:
     """For a row of `pair_up` with both sides: the names of the differing columns, else null."""
     old, new = F.col("old"), F.col("new")

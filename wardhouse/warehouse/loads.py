@@ -14,7 +14,7 @@ from typing import Literal, NamedTuple, TypeVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardhouse.operators.merge import keep_first, new_keys, upsert_columns
+from wardhouse.operators.merge import keep_first, new_keys, new_or_changed, upsert_columns
 from wardhouse.warehouse.store import Change, Mark, Partitions, Table, TableSpec, Version
 
 logger = logging.getLogger(__name__)
@@ -173,7 +173,7 @@ def merge_rows(
     if not update:
         return _adding(load, table.stage(new_keys(stored, incoming, keys)), to=shared)
 
-    news = incoming.select(*keys, *update).subtract(stored.select(*keys, *update))
+    news = new_or_changed(stored, incoming, keys, update)
     changed = [part for (part,) in news.select(table.spec.partition()).distinct().collect()]
     load = _adding(load, {}, to=shared)
     if not changed:
