@@ -15,7 +15,8 @@ LINE_END = b"\r\n"
 BLANK_LINE = 2 * LINE_END
 VERSION_LINES = (b"WARC/1.0\r\n", b"WARC/1.1\r\n")
 FIELD = re.compile(rb"([\w!#$%&'*+.^`|~-]+):(.*)\r\n")
-INFLATE_STEP = 8_192
+DEFLATED_STEP = 2**13
+INFLATED_STEP = 2**16
 
 
 class Record(NamedTuple):
@@ -61,25 +62,50 @@ class Archive:
 
     def record_at(self, offset: int) -> tuple[Record, int] | None:
         """The well-formed record that begins there, if any, with the offset of its successor."""
+        return self._read(offset, keep_block=True)
+
+    def successor_of(self, offset: int) -> int | None:
+        """Only the successor. No block is held, however large a false record claims to be."""
+        found = self._read(offset, keep_block=False)
+        return found and found[1]
+
+    def _read(self, offset: int, keep_block: bool) -> tuple[Record, int] | None:
         self._file.seek(offset)
         if not self._is_compressed:
-            record = _parse(self._file, self._length)
+            record = _parse(self._file, keep_block, self._length)
             return record and (record, self._file.tell())
-        inflater, member = zlib.decompressobj(GZIP_CONTAINER), io.BytesIO()
+        member = io.BufferedReader(GzipMember(self._file), INFLATED_STEP)
         try:
-            while not inflater.eof and (step := self._file.read(INFLATE_STEP)):
-                member.write(inflater.decompress(step))
-        except zlib.error:
-            return None
-        length = member.tell()
-        member.seek(0)
-        record = _parse(member, length) if inflater.eof else None
-        if record is None or member.tell() < length:
+            record = _parse(member, keep_block)
+            return (record, member.raw.end()) if record and not member.read(1) else None
+        except (zlib.error, EOFError):
             return None
-        return record, self._file.tell() - len(inflater.unused_data)
 
 
-def _parse(stream: BinaryIO, end: int) -> Record | None:
+class GzipMember(io.RawIOBase):
+    """The gzip member at a file's position, inflated only as far as it is read."""
+
+    def __init__(self, file: BinaryIO):
+        self._file, self._inflater = file, zlib.decompressobj(GZIP_CONTAINER)
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        inflated = b""
+        while not inflated and not self._inflater.eof:
+            if not (step := self._inflater.unconsumed_tail or self._file.read(DEFLATED_STEP)):
+                raise EOFError("the file ends inside a gzip member")
+            inflated = self._inflater.decompress(step, len(buffer))
+        buffer[: len(inflated)] = inflated
+        return len(inflated)
+
+    def end(self) -> int:
+        """The offset in the file behind a member that has been read in full."""
+        return self._file.tell() - len(self._inflater.unused_data)
+
+
+def _parse(stream: BinaryIO, keep_block: bool, end: int | None = None) -> Record | None:
     if stream.read(len(VERSION_LINES[0])) not in VERSION_LINES:
         return None
     fields, name = {}, None
@@ -92,7 +118,20 @@ def _parse(stream: BinaryIO, end: int) -> Record | None:
         else:
             return None
     length = fields.get("content-length", "")
-    if not re.fullmatch("[0-9]{1,19}", length) or stream.tell() + int(length) > end:
+    if not re.fullmatch("[0-9]{1,19}", length) or (end and stream.tell() + int(length) > end):
         return None
-    block = stream.read(int(length))
+    block = _block(stream, int(length), keep_block)
     return Record(fields, block) if stream.read(len(BLANK_LINE)) == BLANK_LINE else None
+
+
+def _block(stream: BinaryIO, length: int, keep: bool) -> bytes:
+    """Pass over a block, in steps since its length may be a lie. It is empty unless kept."""
+    if not keep and stream.seekable():
+        stream.seek(length, io.SEEK_CUR)
+        return b""
+    kept = []
+    while step := stream.read(min(length, INFLATED_STEP)):
+        length -= len(step)
+        if keep:
+            kept.append(step)
+    return b"".join(kept)

@@ -133,8 +133,8 @@ def _candidates(uri: str, length: int, start: int, end: int) -> tuple[np.ndarray
     A chain that breaks inside the range has its exit at the break.
     """
     with _opened(uri, length) as archive:
-        parsed = ((at, archive.record_at(at)) for at in archive.magic_offsets(start, end))
-        links = [(at, found[1]) for at, found in parsed if found]
+        magic = archive.magic_offsets(start, end)
+        links = [(at, successor) for at in magic if (successor := archive.successor_of(at))]
     offsets, successors = np.array(links, np.int64).reshape(-1, 2).T
     exits = successors
     while True:
