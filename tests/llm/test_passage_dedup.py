@@ -19,6 +19,7 @@ from tests.llm.corpora import (
 )
 from tests.support import all_at_once, selected
 from wardhouse.llm import minimisers, queries, substring_dedup
+from wardhouse.llm.corpus import single_spaced
 from wardhouse.llm.substring_dedup import compacted_paths, remove_repeated_substrings
 from wardhouse.llm.suffix_dedup import remove_later_copies, sparse_suffix_array
 
@@ -122,6 +123,14 @@ def test_white_space_outside_the_removed_words_stays(spark):
     ]
 
 
+def test_single_spacing_keeps_exactly_the_words(spark):
+    texts = [*ODD_TEXTS, "\0a \n b\t\tc\x0bd  e\x1f ", *map("".join, product("a \n", repeat=4))]
+    table = documents(spark, list(enumerate(texts)))
+    assert dict(table.select("text", single_spaced("text")).collect()) == {
+        text: " ".join(words(text)) for text in texts
+    }
+
+
 def test_bytes_that_are_not_utf8_pass_through(spark):
     # The byte FF is a corruption made on purpose.
     table = spark.range(2).selectExpr("id AS doc_id", "CAST(X'FF2061' AS STRING) AS text")

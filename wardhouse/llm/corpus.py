@@ -13,6 +13,8 @@ from wardhouse.session import default_setting
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
+# White space other than a single space.
+IRREGULAR_GAP = r"\s(?:\s+|(?<! ))"
 KEY = ["_doc_no", "_text_hash"]
 MAX_LONG = 2**63 - 1
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -27,6 +29,11 @@ def word_count(text: Column | str) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def single_spaced(text: Column | str) -> Column:
+    """The words joined by one space each. Null becomes empty."""
+    return F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), IRREGULAR_GAP, " "))
+
+
 def keyed(documents: DataFrame) -> DataFrame:
     """Add the `KEY` columns, which are never null and identify and order the documents."""
     number = F.coalesce(F.col("doc_id").cast("long"), F.lit(MAX_LONG))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.llm import bpe, mixing, quality_rules
-from wardhouse.llm.corpus import WORD, read_table, stored
+from wardhouse.llm.corpus import read_table, single_spaced, stored
 from wardhouse.llm.licenses import scan_licenses
 from wardhouse.llm.line_dedup import remove_repeated_lines
 from wardhouse.llm.simhash import near_duplicate_groups
@@ -78,12 +78,11 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_substring_removal(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document lie in repeated windows, with a digest of the others."""
-    kept_words = F.coalesce(F.regexp_extract_all("text", F.lit(WORD), 0), F.array())
     return remove_repeated_substrings(_texts(spark, folder)).select(
         "doc_id",
         "n_words",
         "n_removed",
-        F.sha2(F.array_join(kept_words, " "), 256).alias("kept_sha256"),
+        F.sha2(single_spaced("text"), 256).alias("kept_sha256"),
     )
 
 

@@ -12,13 +12,14 @@ stand at two coordinates. Nodes whose hashes collide merely cut paths shorter, a
 
 import hashlib
 from collections import Counter, defaultdict
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardhouse.llm.batches import expand_rows
+from wardhouse.llm.batches import expand_rows, row_by_row, with_computed_columns
 from wardhouse.llm.corpus import KEY, stored
 from wardhouse.llm.minimisers import HASH_BASE, repeatable_regions, sequence_hashes, word_hashes
 from wardhouse.llm.spans import remove_spans
@@ -64,10 +65,13 @@ def compacted_paths(regions: DataFrame, window: int) -> DataFrame:
     Gives the `digest` of the path's words, the number of `walks`, and the `starts` and `ends` of
     the spans that these cover in the document.
     """
-    schema = "step int, node long, way long"
-    visits = expand_rows(regions, ["words"], lambda words: _visits(words, window), schema, REGION)
-    ways = visits.groupBy("node").agg((F.min("way") < F.max("way")).alias("branches"))
-    junctions = stored(ways.where("branches").select("node"), "junctions")
+    ways = expand_rows(regions, ["words"], partial(_ways, window=window), "node long, way long")
+    nodes = ways.groupBy("node").agg((F.min("way") < F.max("way")).alias("branches"))
+    junctions = stored(nodes.where("branches").select("node"), "junctions")
+
+    walk = row_by_row(lambda words: (sequence_hashes(word_hashes(words.split()), window - 1),))
+    walks = with_computed_columns(regions, ["words"], walk, "nodes array<long>")
+    visits = walks.select(*REGION, F.posexplode("nodes").alias("step", "node"))
     at_junctions = join_parent(visits, junctions, ["node"], "left_semi", spread_by=[*KEY, "step"])
     stops = at_junctions.groupBy(*REGION).agg(F.collect_set("step").alias("stops"))
     stops = stored(stops, "stops")
@@ -84,13 +88,13 @@ def compacted_paths(regions: DataFrame, window: int) -> DataFrame:
     return paths
 
 
-def _visits(words: bytes, window: int) -> tuple[np.ndarray, ...]:
+def _ways(words: bytes, window: int) -> tuple[np.ndarray, np.ndarray]:
     """A walk's nodes in order, each with a hash of the words before and after it; 0 at the ends."""
     hashes = word_hashes(words.split())
     nodes = sequence_hashes(hashes, window - 1)
     padded = np.pad(hashes, 1)
     ways = padded[: len(nodes)] * np.uint64(HASH_BASE) + padded[window:]
-    return np.arange(len(nodes)), nodes, ways.view(np.int64)
+    return nodes, ways.view(np.int64)
 
 
 def _paths(words: bytes, start: int, stops: np.ndarray | None, window: int) -> tuple:
