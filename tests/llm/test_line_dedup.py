@@ -70,20 +70,37 @@ def test_later_copies_go_as_by_brute_force(on_patchwork, shape):
     assert found == wanted
 
 
-def test_a_hot_line_and_a_very_long_copy(spark_at_scale):
+def test_a_repeated_line_goes_even_if_it_stands_alone(spark):
+    texts = ["a\nmenu\nb", "c\nmenu\nd", "only line", "only line", "e\nf\ne"]
+    result = remove_repeated_lines(documents(spark, enumerate(texts)))
+    assert bag(result, "doc_id", "text", "n_removed_lines", "longest_removed_run") == {
+        (0, "a\nmenu\nb", 0, 0): 1,
+        (1, "c\nd", 1, 1): 1,
+        (2, "only line", 0, 0): 1,
+        (3, "", 1, 1): 1,
+        (4, "e\nf", 1, 1): 1,
+    }
+
+
+@pytest.mark.parametrize("min_lines", [1, 2])
+def test_a_hot_line_and_a_very_long_copy(spark_at_scale, min_lines):
     long = "\n".join(map(str, range(5_000)))
     texts = [f"menu\nitem {at % 50}\nmenu\nown {at}" for at in range(300)] + [long, f"new\n{long}"]
     table = documents(spark_at_scale, enumerate(texts))
-    result = remove_repeated_lines(table)
-    assert outcomes(result) == brute_force(table, 2)
+    result = remove_repeated_lines(table, min_lines)
+    assert outcomes(result) == brute_force(table, min_lines)
     assert bag(result.where("doc_id = 301"), "text", "longest_removed_run") == {("new", 5_000): 1}
 
 
-def test_runs_are_maximal_and_blank_lines_go_with_the_line_above(spark):
+@pytest.mark.parametrize(
+    ("min_lines", "wanted", "text"),
+    [(1, [(2, 3, 2, 1), (2, 1, 2, 1)], "\n y\n\nz"), (2, [(2, 3, 2, 1)], "\n y\n\nz\nx\n")],
+)
+def test_runs_are_maximal_and_blank_lines_go_with_the_line_above(spark, min_lines, wanted, text):
     table = documents(spark, [(1, "a\nb\nc\nx"), (2, "\n y\n\n a\r\n\n\nb\nc\n \nz\nx\n")])
-    runs = repeated_runs(table).selectExpr("_doc_no", "length", "copies", "first._doc_no")
-    assert bag(runs) == {(2, 3, 2, 1): 1}
-    assert bag(remove_repeated_lines(table).where("doc_id = 2"), "text") == {("\n y\n\nz\nx\n",): 1}
+    runs = repeated_runs(table, min_lines)
+    assert bag(runs.selectExpr("_doc_no", "length", "copies", "first._doc_no")) == Counter(wanted)
+    assert bag(remove_repeated_lines(table, min_lines).where("doc_id = 2"), "text") == {(text,): 1}
 
 
 def test_an_empty_table_gives_no_rows(spark):
@@ -92,5 +109,5 @@ def test_an_empty_table_gives_no_rows(spark):
 
 def test_the_lines_of_a_whole_table(spark, data_dir):
     folder = str(data_dir / "sf0.01")
-    wanted = brute_force(spark.read.parquet(f"{folder}/documents.parquet"), 2)
+    wanted = brute_force(spark.read.parquet(f"{folder}/documents.parquet"), 1)
     assert outcomes(queries.texts_without_repeated_lines(spark, folder)) == wanted

@@ -14,7 +14,7 @@ from wardhouse.operators.joins import join_parent
 from wardhouse.operators.ordered import max_before, ordered_scan
 from wardhouse.scratch import release
 
-MIN_LINES = 2
+MIN_LINES = 1
 # A line feed before a line with a word. Blank lines stay with the line above them.
 LINE_BREAK = r"\n(?=[^\S\n]*+\S)"
 
@@ -27,6 +27,9 @@ def remove_repeated_lines(documents: DataFrame, min_lines: int = MIN_LINES) -> D
     count nor break a run, and go with the line above. `text` is replaced, and `n_removed_lines` and
     `longest_removed_run` are added.
 
+    By default one line is a run too, so only the first copy of each line stays. A run is as long as
+    all places that start with its first `min_lines` lines agree.
+
     Null and empty texts stay as they are; a text that loses all lines becomes empty. Rows equal in
     id and text are one document, so they get equal results and do not erase each other. No rows
     give no rows. Other columns pass through unless they are named like a new one.
