@@ -27,7 +27,7 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of runs of lines, and the documents that this leaves without a word."""
+    """Delete every later copy of a line, and the documents that this leaves without a word."""
     stays = (F.col("n_removed_lines") == 0) | F.col("text").rlike(WORD)
     return _applied(lambda rows: remove_repeated_lines(rows).where(stays), docs)
 

@@ -51,6 +51,19 @@ def test_each_filter_drops_what_it_should_and_nothing_else(outputs):
     assert bag(outputs[2].where("doc_id IN (3, 4)"), "text") == {(TEXTS[3],): 1, (prose(4, 80),): 1}
 
 
+def test_single_lines_that_different_documents_share_stay_only_in_the_first(spark, folder):
+    passage, footer = prose("passage", 60), "Share this page."
+    own = {key: [prose(f"{key}-{at}", 80) for at in range(2)] for key in (1, 2)}
+    texts = {key: "\n".join([head, passage, tail, footer]) for key, (head, tail) in own.items()}
+    docs = frame(spark, SCHEMA, [(key, text, None, "s", len(text)) for key, text in texts.items()])
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        docs = stage(spark, docs, str(folder))
+    wanted = {1: texts[1], 2: "\n".join(own[2])}
+    assert bag(docs, "doc_id", "text", "n_chars") == {
+        (key, text, len(text)): 1 for key, text in wanted.items()
+    }
+
+
 def test_columns_pass_through_and_lengths_follow_the_texts(outputs):
     for table in outputs[1:5]:
         assert table.schema == outputs[0].schema
