@@ -102,3 +102,34 @@ def test_partner_records_are_scored_by_their_own_weights(spark, tmp_path):
     likely = pairs.where("match_probability > 0.5").select("patient_a", "patient_b")
     same = [number for number, kind in enumerate(truth) if kind == "same person"]
     assert rows_of(likely) == [(number, PEOPLE + number) for number in same]
+
+
+def test_partner_records_meet_despite_changed_names_and_two_slips(either_spark, tmp_path):
+    def record(name, born=None, tax=None, sex=None, city=None):
+        born = born and date.fromisoformat(born)
+        return dict(ds_paciente=name, dt_nascimento=born, ds_cpf=tax, ds_sexo=sex, ds_cidade=city)
+
+    here = dict(sex="F", city="Anápolis")
+    alike = [
+        (record("Ana Borges Lima", "1950-01-01"), record("Ana Lima", "1950-01-01")),
+        (record("Bruno Castro Melo", "1951-02-02"), record("Bruno C. Melo")),
+        (record("Carla Nunes", "1952-03-03"), record("Carla Pacheco", "1952-03-03")),
+        (record("Davi Esteves Rocha", "1953-04-04"), record("Dvai Rocha", "1953-04-04")),
+        (record("Elisa Faria Sales", "1954-12-28"), record("Elisa Faria Toledo", "1955-01-09")),
+        (record("Fabio Gomes", "1956-05-05"), record("Fabbio Gomes")),
+        (record("Gilda Horta"), record("Gilda Hortta", "1957-06-06")),
+        (record("Hugo Ivo", "1958-07-29"), record("Hugo Iwo", "1958-08-02")),
+        (record("Iara Jardim Vaz", "1959-08-08", **here), record("Iara Vaz", "1995-08-08", **here)),
+        (record("Joel Krause", tax="12345678901"), record(None, tax="12345678902")),
+        (record(None, "1961-09-09", **here), record(None, "1961-09-09", **here)),
+        (record("Lia Matos", "1962-10-10", "22233344455"), record("Zoe Uchoa", tax="98765432100")),
+    ]
+    others = [
+        record("Lia Matos", "1962-10-10", "98765432109"),
+        record("Ana Queiroz Lima", "2001-11-11", city="Catalão"),
+    ]
+    records = [*(one for pair in alike for one in pair), *others]
+    numbered = [one | {"cd_paciente": number} for number, one in enumerate(records)]
+    landing = write_landing(tmp_path, pacientes_parceiros=numbered)
+    pairs = link_partner_patients(either_spark, landing).select("patient_a", "patient_b")
+    assert rows_of(pairs) == [(2 * at, 2 * at + 1) for at in range(len(alike))]

@@ -8,7 +8,7 @@ pairs that a fixed rule links, and from pairs drawn at random.
 import logging
 import math
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -154,8 +154,13 @@ def undecided_pairs(records: DataFrame) -> DataFrame:
     )
 
     missing_dates = _undated_pairs(named.where(birth.isNull()), people)
+    return _open_pairs(name_typos, date_typos, missing_dates)
+
+
+def _open_pairs(*candidates: DataFrame) -> DataFrame:
+    """The candidates that share no tax number, each with its smaller record as `a`."""
     in_order = (F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    pairs = union_all(found.select(*in_order) for found in (name_typos, date_typos, missing_dates))
+    pairs = union_all(found.select(*in_order) for found in candidates)
     return pairs.where(F.isnull("a.tax") | ~F.equal_null("a.tax", "b.tax"))
 
 
@@ -180,6 +185,83 @@ def _undated_pairs(undated: DataFrame, people: DataFrame) -> DataFrame:
     return among_undated.union(dated.select("a", "b"))
 
 
+def look_alike_pairs(records: DataFrame) -> DataFrame:
+    """`undecided_pairs`, and the pairs whose names are shortened or changed, or that slip twice.
+
+    Two records meet if they share one of their `_traits`, or if their names are alike and they
+    share one of their `_circumstances`. Names are alike if they share a form or differ by a typo.
+    The same records speak for a group as in `undecided_pairs`, but any member can make it meet.
+    """
+    is_partial = F.isnull("name") | F.isnull("birth")
+    group = F.struct("name", "birth", F.when(is_partial, F.struct(*FIELDS)).alias("profile"))
+    grouped = records.withColumns({"group": group, "b": _whole_record()})
+    best = F.min_by("b", F.struct(F.isnull("tax"), "tax", *RECORD))
+    speakers = grouped.groupBy("group").agg(best.alias("a"))
+    members = join_parent(grouped, speakers, ["group"], spread_by=RECORD)
+    members = materialize(members.select(*FIELDS, "a", "b"), "group-members")
+
+    def filed(side: str, meets_all: Column) -> DataFrame:
+        places = _circumstances(meets_all)
+        by_name = (F.concat(form, F.lit("|"), place) for form in _name_forms() for place in places)
+        block = F.explode(F.array_compact(F.array(*_traits(), *by_name)))
+        entries = members.select(block.alias("block"), F.col("a").alias(side))
+        return materialize(entries.distinct(), "blocks")
+
+    in_blocks = join_many(filed("a", F.isnull("birth")), filed("b", F.lit(True)), ["block"])
+    nameless_copies = members.where(F.isnull("name") & F.isnotnull(F.coalesce(*_traits())))
+    found = (undecided_pairs(records), in_blocks, _mistyped_pairs(members), nameless_copies)
+    return _open_pairs(*found).where("a < b").distinct()
+
+
+def _block(label: str, *values: Column | str) -> Column:
+    """A text that is equal where the label and all values are; null if a value is unknown."""
+    return F.concat(F.lit(label), *(part for value in values for part in (F.lit("|"), value)))
+
+
+def _name_word(at: int) -> Column:
+    return F.try_element_at(F.split("name", " "), F.lit(at))
+
+
+def _traits() -> list[Column]:
+    """What few strangers share, whatever else differs."""
+    return [
+        _block("birth, first name", "birth", _name_word(1)),
+        _block("birth, last name", "birth", _name_word(-1)),
+        _block("birth, sex, city", "birth", "sex", "city"),
+        *(_block("tax", F.overlay("tax", F.lit("_"), digit)) for digit in range(1, 12)),
+    ]
+
+
+def _name_forms() -> list[Column]:
+    """What stays of a name when its middle is dropped or cut, and when its end is changed."""
+    return [_block("name", _name_word(1), _name_word(at)) for at in (-1, 2)]
+
+
+def _circumstances(meets_all: Column) -> list[Column]:
+    """Blocks for a city, for births in the same or adjacent years, and one where `meets_all`.
+
+    An undated record may be of any age, so it looks in that last block, where all are filed.
+    """
+    year = F.col("birth").substr(1, 4).try_cast("int")
+    years = (_block("year", (year + ahead).cast("string")) for ahead in (0, 1))
+    return [_block("city", "city"), *years, F.when(meets_all, "all")]
+
+
+def _mistyped_pairs(members: DataFrame) -> DataFrame:
+    """The speakers of members whose names differ by a typo and that share a circumstance."""
+    names = members.select(F.lit(0).alias("block"), "name").dropna().distinct()
+    typos = materialize(similar_strings(names, "block", "name"), "name-typos")
+    both_ways = typos.select("text_a", "text_b").union(typos.select("text_b", "text_a"))
+
+    def placed(side: str, meets_all: Column) -> DataFrame:
+        place = F.explode(F.array_compact(F.array(*_circumstances(meets_all))))
+        return members.select("name", place, "a").toDF(f"text_{side}", "place", side).distinct()
+
+    seeking = join_many(placed("a", F.isnull("birth")), both_ways, ["text_a"])
+    seeking = materialize(seeking, "sought-names")
+    return join_many(seeking, placed("b", F.lit(True)), ["text_b", "place"])
+
+
 def score_pairs(pairs: DataFrame, model: MatchModel) -> DataFrame:
     """Each pair's ids, outcomes, total weight of evidence, and probability of being one person."""
     outcomes = _outcomes()
@@ -205,18 +287,18 @@ def probabilistic_patient_linkage(
     spark: SparkSession, landing: Landing, run: int = CURRENT_RUN
 ) -> DataFrame:
     """A work list for the registry desk: record pairs that may be one person, with the odds."""
-    return _work_list(Sources(spark, landing, run).table("pacientes"))
+    return _work_list(Sources(spark, landing, run).table("pacientes"), undecided_pairs)
 
 
 def link_partner_patients(spark: SparkSession, landing: Landing) -> DataFrame:
     """Pairs of the partner hospitals' patient records that may be one person, with the odds."""
     patients = Sources(spark, landing).table("pacientes_parceiros")
-    pairs = _work_list(patients.withColumn("source_db", F.lit("partners")))
+    pairs = _work_list(patients.withColumn("source_db", F.lit("partners")), look_alike_pairs)
     return pairs.drop("source_a", "source_b")
 
 
-def _work_list(patients: DataFrame) -> DataFrame:
+def _work_list(patients: DataFrame, candidates: Callable[[DataFrame], DataFrame]) -> DataFrame:
     records = reusable(comparable_records(patients), "comparable-records")
     model = learn_match_model(records)
     logger.info("learned %s", model)
-    return score_pairs(undecided_pairs(records), model)
+    return score_pairs(candidates(records), model)
