@@ -98,7 +98,7 @@ def all_at_once(tasks: Mapping[object, Callable]) -> dict[object, Future]:
 def selected(request, parameter: str) -> list:
     """The values of a parameter among the tests selected to run that use the calling fixture."""
     tests = (test for test in request.session.items if request.fixturename in test.fixturenames)
-    return [test.callspec.params[parameter] for test in tests]
+    return [test.callspec.params[parameter] for test in tests if test.module is request.module]
 
 
 def plan_of(rows: DataFrame) -> str:

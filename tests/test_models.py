@@ -6,6 +6,8 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from tests.awkward import awkward_tables
 from tests.support import all_at_once, page_body, run_sql, ticket, write_landing
@@ -76,6 +78,19 @@ def test_cancellations_are_ranked_well_above_chance(on_sample):
     assert scored.probability.mean() == pytest.approx(scored.cancelled.mean(), abs=0.02)
 
 
+def test_cancellations_are_scored_in_a_session_that_has_observed_metrics(spark, tmp_path):
+    session = spark.newSession()
+    session.range(1).observe(Observation(), F.count("*")).collect()
+    visits = [
+        dict(source_db="A", run_no=2, cd_atendimento=number, cd_sala=number % 2)
+        | {"ds_status": number % 2, "dt_data": date(2022, 1 if number < 20 else 8, 3)}
+        for number in range(22)
+    ]
+    scored = models.predict_cancellations(session, write_landing(tmp_path, atendimentos=visits))
+    kept, cancelled = scored.orderBy("cd_atendimento").collect()
+    assert kept.probability < 0.5 < cancelled.probability
+
+
 def test_turnaround_beats_the_median(on_sample):
     scored = on_sample(models.predict_report_turnaround)
     actual, predicted = np.log(scored.actual_minutes), np.log(scored.predicted_minutes)

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from wardhouse.defaults import CURRENT_RUN, TELERADIOLOGY_SOURCE, TRAINING_CUTOF
 from wardhouse.functions.codes import CANCELLED_STATUS
 from wardhouse.functions.times import minutes_between, request_time
 from wardhouse.models.features import with_features
+from wardhouse.scratch import scratch_path
 from wardhouse.sources import Landing, Sources
 
 # The strength of the ridge penalty against the whole training set, so it fades as that grows.
@@ -40,6 +41,18 @@ def _booking_features(visits: DataFrame) -> DataFrame:
     return with_features(visits, categories, {"log_lead": log_lead})
 
 
+def _without_summary(
+    spark: SparkSession, model: LogisticRegressionModel
+) -> LogisticRegressionModel:
+    """The same model, saved and loaded again to leave its training summary behind.
+
+    The summary holds the session, which cannot be sent to tasks once it has observed any metrics.
+    """
+    path = scratch_path(spark, "cancellation-model")
+    model.write().session(spark).save(path)
+    return LogisticRegressionModel.read().session(spark).load(path)
+
+
 def predict_cancellations(
     spark: SparkSession, landing: Landing, run: int = CURRENT_RUN, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:
@@ -62,7 +75,8 @@ def predict_cancellations(
             regParam=PENALTY / examples, standardization=False, maxIter=MAX_ITERATIONS
         )
         model = learner.fit(past.selectExpr("features", "double(cancelled) AS label"))
-        coming, probability = model.transform(coming), vector_to_array(F.col("probability"))[1]
+        coming = _without_summary(spark, model).transform(coming)
+        probability = vector_to_array(F.col("probability"))[1]
     else:
         probability = F.lit(cancellations / examples if examples else 0.5)
     return coming.select(
