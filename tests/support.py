@@ -1,9 +1,12 @@
 """Building landing folders from a few rows, and comparing results with plain SQL."""
 
+import io
 import json
 import math
+import re
 from collections.abc import Callable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -106,6 +109,14 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def largest_shuffle(rows: DataFrame) -> float:
+    """The most rows that one shuffle passed on. Ask once the rows have been collected."""
+    with redirect_stdout(io.StringIO()) as plan:
+        rows.explain("formatted")
+    counts = re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", plan.getvalue())
+    return max(map(float, counts), default=0)
+
+
 def largest_task_share(rows: DataFrame) -> float:
     """The share of the rows that the busiest task produces."""
     sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]

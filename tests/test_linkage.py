@@ -2,8 +2,9 @@
 
 import random
 from datetime import date, timedelta
+from itertools import combinations
 
-from tests.support import largest_task_share, rows_of, write_landing
+from tests.support import largest_shuffle, largest_task_share, rows_of, write_landing
 from wardhouse.identity import link_partner_patients, probabilistic_patient_linkage
 from wardhouse.operators.joins import join_many
 
@@ -133,3 +134,33 @@ def test_partner_records_meet_despite_changed_names_and_two_slips(either_spark,
     landing = write_landing(tmp_path, pacientes_parceiros=numbered)
     pairs = link_partner_patients(either_spark, landing).select("patient_a", "patient_b")
     assert rows_of(pairs) == [(2 * at, 2 * at + 1) for at in range(len(alike))]
+
+
+def test_the_pairs_of_a_crowded_block_come_once_without_being_shuffled(spark, tmp_path):
+    rng = random.Random(3)
+    shared = dict(dt_nascimento=date(1970, 3, 4), ds_sexo="F", ds_cidade="Anápolis")
+    names = (f"Ana {''.join(rng.choices('BCDFGHJKLMNP', k=12))} Lima" for _ in range(200))
+    records = [shared | dict(cd_paciente=n, ds_paciente=name) for n, name in enumerate(names)]
+    pairs = link_partner_patients(spark, write_landing(tmp_path, pacientes_parceiros=records))
+    found = sorted(pair[:2] for pair in pairs.collect())
+    assert found == list(combinations(range(200), 2))
+    assert 0 < largest_shuffle(pairs) < len(found) / 4
+
+
+def test_any_member_makes_its_group_meet_another(spark, tmp_path):
+    fields = ("ds_paciente", "dt_nascimento", "ds_cpf", "ds_cidade")
+    records = [
+        ("Ana Borges Lima", date(1950, 1, 1), "10000000012", "Goiás"),
+        ("Ana Borges Lima", date(1950, 1, 1), "55544433322", "Catalão"),
+        ("Ana Queiroz Lima", date(1980, 2, 2), None, "Catalão"),
+        ("Ana Lima Toledo", date(1990, 3, 3), None, "Anápolis"),
+        ("Ana Lima Toledo", date(1990, 3, 3), None, "Catalão"),
+        ("Joel Krause", date(2000, 4, 4), "55544433322", None),
+        ("Zoe Uchoa", date(2010, 5, 5), "55544433321", None),
+        ("Lia Matos", None, None, "Goiás"),
+        ("Lia Matos", None, None, "Goiás"),
+    ]
+    numbered = [dict(zip(fields, one), cd_paciente=n) for n, one in enumerate(records)]
+    pairs = link_partner_patients(spark, write_landing(tmp_path, pacientes_parceiros=numbered))
+    wanted = [(0, 2), (0, 3), (0, 5), (0, 6), (2, 3), (5, 6), (7, 8)]
+    assert rows_of(pairs.select("patient_a", "patient_b")) == wanted
