@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.defaults import HELPDESK_SOURCE, REGISTER_SOURCE
+from wardhouse.operators.increments import added_rows
 from wardhouse.operators.schema import conform
 from wardhouse.scratch import materialize, release
 from wardhouse.session import side_by_side
@@ -118,7 +119,8 @@ def _land_database(
         if earlier[table]:
             offered = materialize(rows, table)
             arrived[table] = offered.count()
-            offered.exceptAll(delivered_rows(spark, earlier[table], table)).write.parquet(folder)
+            held = delivered_rows(spark, earlier[table], table)
+            added_rows(offered, held, LOG_TABLES[table]).write.parquet(folder)
             release(offered)
         else:
             rows.write.parquet(folder)

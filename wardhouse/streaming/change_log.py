@@ -10,7 +10,7 @@ from wardhouse.functions.times import hour_start, seconds_between, time_slot
 from wardhouse.sources import Landing, Sources
 from wardhouse.sources.schemas import BYTES, CODE, COUNT, FLAG, ID, TEXT, TIME, columns
 from wardhouse.streaming.arrivals import open_arrival, recurring_load
-from wardhouse.warehouse.loads import Load, append_rows, fold_rows
+from wardhouse.warehouse.loads import Load, append_rows, fold_rows, stage_extract
 from wardhouse.warehouse.store import Table, TableSpec, warehouse_or_trial
 from wardhouse.warehouse.tables import id_ranges
 
@@ -77,7 +77,8 @@ def stream_log_activity(
         tally = rows.groupBy(*EVENT).agg(
             F.count("*").alias("copies"), F.lit(arrival).alias("arrival")
         )
-        events = append_rows(seen, tally).publish()
+        quarters = SEEN_EVENTS.partitions_of(rows)
+        events = append_rows(seen, stage_extract(seen, tally, into=quarters)).publish()
         # Rows with this arrival's number can only be left from an attempt that was stopped.
         earlier = events.stored(events.extract).where(F.col("arrival") < arrival)
         event = F.struct(*EVENT).alias("event")

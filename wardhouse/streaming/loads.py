@@ -11,13 +11,14 @@ from wardhouse.extracts.helpdesk import accepted, extract_rejects, page_items
 from wardhouse.extracts.ledger import extract_ledger
 from wardhouse.extracts.visits import labelled, site_visits, with_patient, with_performer
 from wardhouse.functions.codes import decode
+from wardhouse.operators.increments import reduce_repeats
 from wardhouse.operators.merge import collapse_runs, keep_first
 from wardhouse.plans.sites import replaced_sites
 from wardhouse.session import side_by_side
 from wardhouse.sources import Landing, Sources
 from wardhouse.sources.schemas import CODE, ID, columns
 from wardhouse.streaming.arrivals import recurring_load
-from wardhouse.warehouse.loads import Load, fold_rows, merge_rows
+from wardhouse.warehouse.loads import Load, fold_rows, merge_rows, stage_extract
 from wardhouse.warehouse.store import Table, warehouse_or_trial
 from wardhouse.warehouse.tables import LEDGER, TICKET_QUARANTINE, TICKETS, VISITS
 
@@ -59,7 +60,10 @@ def stream_site_visit_loads(
         last_runs = dict(visits.where(site.isin(replaced)).groupBy(site).agg(F.max(run)).collect())
         if last_runs:
             visits = visits.where(run == F.coalesce(decode(site, last_runs), run))
-        return merge_rows(table, collapse_runs(visits, VISITS.keys, VISITS.update), replaced)
+        upsert = partial(collapse_runs, keys=VISITS.keys, update=VISITS.update)
+        visits = reduce_repeats(visits, VISITS.keys, upsert)
+        extract = stage_extract(table, visits, into=[one.warehouse_id for one in sites])
+        return merge_rows(table, extract, replaced)
 
     stream = site_visits(sources.with_table("atendimentos", sources.stream("atendimentos")))
     stream = labelled(sources, with_performer(sources, stream))
@@ -89,7 +93,8 @@ def stream_ledger_upserts(
 
 
 def _current_versions(tickets: DataFrame) -> DataFrame:
-    return keep_first(tickets, TICKETS.keys, [-F.col("run_no"), "fetch_id", "item_pos"])
+    order = [-F.col("run_no"), "fetch_id", "item_pos"]
+    return reduce_repeats(tickets, TICKETS.keys, lambda rows: keep_first(rows, TICKETS.keys, order))
 
 
 def stream_ticket_pages(

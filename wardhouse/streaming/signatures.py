@@ -19,7 +19,7 @@ from wardhouse.scratch import materialize, release
 from wardhouse.sources import Landing, Sources
 from wardhouse.sources.schemas import COUNT, FLAG, ID, TEXT, TIME, columns
 from wardhouse.streaming.arrivals import recurring_load
-from wardhouse.warehouse.loads import Load, append_rows, merge_rows
+from wardhouse.warehouse.loads import Load, append_rows, merge_rows, stage_extract
 from wardhouse.warehouse.store import Table, TableSpec, warehouse_or_trial
 from wardhouse.warehouse.tables import id_ranges
 
@@ -55,9 +55,8 @@ SIGNATURE_MATCHES = TableSpec(
 )
 
 
-def _rows_with_ids(table: Table, ids: DataFrame) -> DataFrame:
-    """The stored rows with the given distinct ids, read from only the partitions that have them."""
-    parts = [part for (part,) in ids.select(table.spec.partition()).distinct().collect()]
+def _rows_with_ids(table: Table, ids: DataFrame, parts: list[int]) -> DataFrame:
+    """The stored rows with the given distinct ids, read from only the `parts` that have them."""
     rows = table.read(parts)
     return join_parent(rows, ids, ids.columns[:1], spread_by=rows.columns)
 
@@ -65,17 +64,18 @@ def _rows_with_ids(table: Table, ids: DataFrame) -> DataFrame:
 def _recompute_milestones(table: Table, events: Table, ids: DataFrame, requests: DataFrame) -> Load:
     """Work out the milestones of some ids again from all their events."""
     exams = materialize(ids.select("cd_exame").distinct().join(requests, "cd_exame", "left"), "due")
+    parts = table.spec.partitions_of(exams)
     is_after_request = F.isnotnull("ds_after") & (F.col("dt_log") > F.col("requested_at"))
     signature = F.min(F.when(is_after_request, F.struct(*BY_LOGGED_VALUE)))
     milestones = (
-        _rows_with_ids(events, exams)
+        _rows_with_ids(events, exams, parts)
         .groupBy(*exams.columns)
         .agg(
             F.min(F.when(F.col("is_integration"), F.col("dt_log"))).alias("integrated_at"),
             signature["dt_log"].alias("first_signed_at"),
         )
     )
-    load = merge_rows(table, milestones)
+    load = merge_rows(table, stage_extract(table, milestones, into=parts))
     release(exams)
     return load
 
@@ -101,7 +101,8 @@ def stream_report_milestones(
             load.publish().discard_extract()
 
     def merge(arrived: DataFrame) -> Load:
-        append_rows(events, arrived.distinct()).publish()
+        parts = events.spec.partitions_of(arrived)
+        append_rows(events, stage_extract(events, arrived.distinct(), into=parts)).publish()
         return _recompute_milestones(table, events, arrived, requests)
 
     log = logged(sources.stream("audit_log"), is_integration() | is_signature(), "cd_exame")
@@ -159,9 +160,12 @@ def stream_signature_matching(
     times = Table(spark, warehouse, SIGNATURE_TIMES)
 
     def merge(rows: DataFrame) -> Load:
-        merge_rows(times, rows.distinct()).publish().discard_extract()
-        of_touched_reports = _rows_with_ids(times, rows.select("cd_laudo").distinct())
-        return merge_rows(table, match_signatures(of_touched_reports, within_seconds))
+        parts = times.spec.partitions_of(rows)
+        arrived = stage_extract(times, rows.distinct(), check_keys=False, into=parts)
+        merge_rows(times, arrived).publish().discard_extract()
+        of_touched_reports = _rows_with_ids(times, rows.select("cd_laudo").distinct(), parts)
+        matches = match_signatures(of_touched_reports, within_seconds)
+        return merge_rows(table, stage_extract(table, matches, into=parts))
 
     signed = sources.stream("laudos_assinados").dropna()
     log = logged(sources.stream("audit_log"), is_signature(), "cd_laudo")
