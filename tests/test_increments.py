@@ -3,12 +3,14 @@
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import DataFrame
 
 from tests.support import frame, largest_shuffle, rows_of
 from wardhouse.functions.digests import row_digest
 from wardhouse.operators.increments import added_rows, reduce_repeats
 from wardhouse.operators.merge import keep_first
 from wardhouse.sources.schemas import ID, columns
+from wardhouse.warehouse.loads import fold_rows
 from wardhouse.warehouse.store import MAX_FILES_PER_TASK, Table, TableSpec
 
 LOG = "id long, at timestamp_ntz, value string"
@@ -56,3 +58,13 @@ def test_rows_are_regrouped_only_for_many_partitions(spark_at_scale, tmp_path, p
     staged = table.rows_in(table.stage(rows, into=spec.partitions_of(rows)))
     assert rows_of(staged) == rows_of(rows)
     assert len(staged.inputFiles()) == parts * writers
+
+
+def test_a_fold_writes_only_the_partitions_it_touches_and_these_once(either_spark, tmp_path):
+    spec = TableSpec("numbers", columns(id=ID), partition_by="id div 10")
+    table = Table(either_spark, str(tmp_path), spec)
+    for ids in (either_spark.range(15), either_spark.range(12, 25)):
+        fold_rows(table, ids, DataFrame.distinct).publish()
+    assert rows_of(table.read()) == rows_of(either_spark.range(25))
+    written = sorted(folder.name for folder in tmp_path.glob("numbers/batch-*/part=*"))
+    assert written == ["part=0", "part=1", "part=1", "part=2"]
