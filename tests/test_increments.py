@@ -3,13 +3,30 @@
 from datetime import datetime, timedelta
 
 import pytest
-from pyspark.sql import DataFrame
-
-from tests.support import frame, largest_shuffle, rows_of
+from pyspark.sql import DataFrame, DataFrameWriter
+
+from tests.support import (
+    assert_same,
+    expected,
+    frame,
+    land,
+    largest_shuffle,
+    page_body,
+    rows_of,
+    ticket,
+    write_landing,
+)
 from wardhouse.functions.digests import row_digest
-from wardhouse.operators.increments import added_rows, reduce_repeats
+from wardhouse.operators import increments
+from wardhouse.operators.increments import added_rows, drop_outranked, reduce_repeats
 from wardhouse.operators.merge import keep_first
+from wardhouse.operators.sizing import repeatable
+from wardhouse.plans.extraction import LiveSources, land_run
+from wardhouse.sources import Sources
+from wardhouse.sources.clinic_databases import RecordedDatabases
+from wardhouse.sources.jdbc import embedded_database
 from wardhouse.sources.schemas import ID, columns
+from wardhouse.streaming import stream_edit_sessions, stream_ticket_pages
 from wardhouse.warehouse.loads import fold_rows
 from wardhouse.warehouse.store import MAX_FILES_PER_TASK, Table, TableSpec
 
@@ -68,3 +85,96 @@ def test_a_fold_writes_only_the_partitions_it_touches_and_these_once(either_spar
     assert rows_of(table.read()) == rows_of(either_spark.range(25))
     written = sorted(folder.name for folder in tmp_path.glob("numbers/batch-*/part=*"))
     assert written == ["part=0", "part=1", "part=1", "part=2"]
+
+
+@pytest.fixture
+def staged(monkeypatch):
+    """The rows that were last staged for each table, by its name."""
+    seen, stage = {}, Table.stage
+
+    def remember(table, rows, into=None):
+        seen[table.spec.name] = rows
+        return stage(table, rows, into)
+
+    monkeypatch.setattr(Table, "stage", remember)
+    return seen
+
+
+def test_sessions_that_no_new_row_can_reach_are_not_shuffled(spark_at_scale, tmp_path, staged):
+    landing, warehouse = write_landing(tmp_path / "landing"), str(tmp_path / "stored")
+    last, gap, instant = datetime(2018, 11, 4), timedelta(minutes=30), timedelta(microseconds=1)
+    history = [(key, START) for key in range(300)]
+    history += [(1, last + instant), (2, last), (3, last + instant), (3, last + 2 * gap)]
+    for arrival in (history, [(key, last + instant + gap) for key in (1, 2, 3)]):
+        log = [dict(ds_table="exames", cd_key=key, dt_log=at) for key, at in arrival]
+        land(landing, "audit_log", log)
+        sessions = stream_edit_sessions(spark_at_scale, landing, warehouse)
+        assert_same(sessions, expected(landing, "stream_edit_sessions"))
+    assert len(rows_of(staged["edit_sessions"])) == 304
+    assert 0 < largest_shuffle(staged["edit_sessions"]) < 10
+
+
+def test_tickets_of_a_new_run_replace_stored_ones_unshuffled(spark_at_scale, tmp_path, staged):
+    landing, warehouse = write_landing(tmp_path / "landing"), str(tmp_path / "stored")
+    for run, ids in ((1, range(100)), (2, [*range(10, 120), 15])):
+        # These tickets are made up for the test.
+        items = (ticket(f"ch{key}", titulo=f"{run}.{at}") for at, key in enumerate(ids))
+        land(landing, "ticket_pages", [dict(fetch_id=run, run_no=run, body=page_body(*items))])
+        tickets = stream_ticket_pages(spark_at_scale, landing, warehouse)
+    assert_same(tickets, expected(landing, "stream_ticket_pages"))
+    assert len(rows_of(staged["chamados_streamed"])) == 120
+    assert largest_shuffle(staged["chamados_streamed"]) == 0
+
+
+def test_every_row_in_a_first_place_stays(spark_at_scale, monkeypatch):
+    firsts = [("a", 1, 0), ("a", 1, 0), ("b", 1, 63), ("c", 1, 65), ("d", None, None), (None, 2, 1)]
+    outranked = [("a", 1, 1), ("a", 1, 64), ("b", 2, 63), ("d", 2, 0), (None, 3, 1)]
+    rows = frame(spark_at_scale, "key string, page long, at int", firsts + outranked)
+
+    def kept() -> list[tuple]:
+        found = drop_outranked(rows, ["key"], ["page", "at"], ["page"], "at")
+        return sorted(rows_of(found), key=repr)
+
+    assert kept() == sorted(firsts, key=repr)
+    monkeypatch.setattr(increments, "BITMAP_BYTES", 0)
+    assert kept() == sorted(firsts + outranked, key=repr)
+
+
+@pytest.mark.parametrize("partition_by, writers", [("id div 10", 4), ("id % 40", 1)])
+def test_rows_that_arrive_grouped_stay_as_they_lie(spark_at_scale, tmp_path, partition_by, writers):
+    spec = TableSpec("numbers", columns(id=ID), partition_by=partition_by, arrives_grouped=True)
+    table, rows = Table(spark_at_scale, str(tmp_path), spec), spark_at_scale.range(0, 400, 1, 4)
+    written = table.rows_in(table.stage(rows, into=range(40)))
+    assert rows_of(written) == rows_of(rows)
+    tasks = [path.rpartition("/")[2].split("-")[1] for path in written.inputFiles()]
+    assert (len(tasks), len(set(tasks))) == (40, writers)
+
+
+def test_a_log_in_files_is_not_copied_to_find_its_new_rows(spark, tmp_path, monkeypatch):
+    source, landing = write_landing(tmp_path / "source"), str(tmp_path / "landing")
+    folders, write = [], DataFrameWriter.parquet
+
+    def remember(writer, path):
+        folders.append(path)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", remember)
+    for run in (1, 2):
+        land(source, "audit_log", [dict(cd_key=key, dt_log=START) for key in (0, run)])
+        reader = RecordedDatabases(Sources(spark, source))
+        land_run(spark, landing, run, LiveSources([], ["T"], reader))
+    landed, offered = (Sources(spark, one).table("audit_log") for one in (landing, source))
+    assert rows_of(landed) == rows_of(offered)
+    assert all(folder.startswith(landing) for folder in folders)
+
+
+def test_a_database_is_asked_only_once(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "numbers"))
+    in_files = spark.read.parquet(str(tmp_path / "numbers"))
+    with embedded_database(spark) as database:
+        database.create_table(spark, "numbers", in_files.schema)
+        database.append(in_files, "numbers")
+        live = spark.read.jdbc(database.url, "numbers")
+        kept = [repeatable(rows, "numbers") for rows in (live, live.union(in_files))]
+        database.append(in_files, "numbers")
+        assert [rows.count() for rows in kept] == [3, 6]

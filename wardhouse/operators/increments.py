@@ -6,9 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.functions.digests import row_digest
-from wardhouse.operators.sizing import is_small
+from wardhouse.operators.merge import keep_first
+from wardhouse.operators.sizing import input_bytes, is_small
 from wardhouse.scratch import materialize
 
+# Bitmaps of places are broadcast while their files are within this size: about a million pages.
+BITMAP_BYTES = 16 * 1024 * 1024
+
 
 def added_rows(offered: DataFrame, stored: DataFrame, time: str) -> DataFrame:
     """Each offered row as often as the stored rows lack it, like `exceptAll`.
@@ -44,6 +48,34 @@ def added_rows(offered: DataFrame, stored: DataFrame, time: str) -> DataFrame:
     return late.union(within(offered, "NOT is_stored"))
 
 
+def drop_outranked(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    page: Sequence[str],
+    position: str,
+) -> DataFrame:
+    """Thin out wide rows, without shuffling them, so that `keep_first` still gives the same.
+
+    A row's place is its `position` on its `page`, and `order` may use only these columns. The
+    places of each key's first row are broadcast as a bitmap per page. All rows in such a place
+    stay, so a page that came twice still repeats its keys. If there are too many pages, all stay.
+    """
+    if is_small(rows):
+        return rows
+    # Two blocks of 64 places with one hash merely keep some rows without need.
+    block = F.xxhash64(*page, F.shiftright(position, 6))
+    offset = F.pmod(F.coalesce(position, F.lit(0)), F.lit(64)).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), offset)
+    firsts = keep_first(rows.select(*keys, *page, position), keys, order)
+    bitmaps = firsts.groupBy(block.alias("_block")).agg(F.bit_or(bit).alias("_places"))
+    bitmaps = materialize(bitmaps, "first-places")
+    if input_bytes(bitmaps) > BITMAP_BYTES:
+        return rows
+    is_first = (block == F.col("_block")) & (bit.bitwiseAND(F.col("_places")) != 0)
+    return rows.join(F.broadcast(bitmaps), is_first, "left_semi")
+
+
 def reduce_repeats(
     rows: DataFrame, keys: Sequence[str], reduce: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from wardhouse.defaults import HELPDESK_SOURCE, REGISTER_SOURCE
 from wardhouse.operators.increments import added_rows
 from wardhouse.operators.schema import conform
-from wardhouse.scratch import materialize, release
+from wardhouse.operators.sizing import repeatable
+from wardhouse.scratch import release
 from wardhouse.session import side_by_side
 from wardhouse.sources import Site
 from wardhouse.sources.clinic_databases import SourceReader, tables_of
@@ -117,11 +118,12 @@ def _land_database(
         folder = f"{delivery.location}/{table}"
         earlier[table] = holding(spark, before, table) if table in LOG_TABLES else []
         if earlier[table]:
-            offered = materialize(rows, table)
+            offered = repeatable(rows, table)
             arrived[table] = offered.count()
             held = delivered_rows(spark, earlier[table], table)
             added_rows(offered, held, LOG_TABLES[table]).write.parquet(folder)
-            release(offered)
+            if offered is not rows:
+                release(offered)
         else:
             rows.write.parquet(folder)
     stored = stored_counts(spark, {table: [*earlier[table], delivery] for table in earlier})

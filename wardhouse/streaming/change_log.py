@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardhouse.extracts.change_log import is_signature, value_digest
@@ -120,6 +120,16 @@ def merge_sessions(sessions: DataFrame, gap_seconds: int) -> DataFrame:
     )
 
 
+def _merge_since(sessions: DataFrame, since: Column, gap_seconds: int) -> DataFrame:
+    """`merge_sessions`, if the sessions that start before `since` are united already.
+
+    Those that ended more than the gap before then cannot change, and are not shuffled.
+    """
+    is_over = seconds_between(F.col("session_end"), since) > gap_seconds
+    united = merge_sessions(sessions.where(~is_over), gap_seconds)
+    return sessions.where(is_over).unionByName(united)
+
+
 def stream_edit_sessions(
     spark: SparkSession, landing: Landing, warehouse: str | None = None, gap_minutes: int = 30
 ) -> DataFrame:
@@ -135,8 +145,12 @@ def stream_edit_sessions(
         .select(*RECORD, "dt_log", is_signature().alias("signed"))
     )
     as_sessions = ("*", "dt_log AS session_start", "dt_log AS session_end", "1 AS log_rows")
-    unite = partial(merge_sessions, gap_seconds=60 * gap_minutes)
-    recurring_load(
-        changes, table, lambda rows: fold_rows(table, rows.selectExpr(*as_sessions), unite)
-    )
+
+    def merge(rows: DataFrame) -> Load:
+        (earliest,) = rows.agg(F.min("dt_log").cast("string")).first()
+        since = F.lit(earliest).cast("timestamp_ntz")
+        unite = partial(_merge_since, since=since, gap_seconds=60 * gap_minutes)
+        return fold_rows(table, rows.selectExpr(*as_sessions), unite)
+
+    recurring_load(changes, table, merge)
     return table.read()

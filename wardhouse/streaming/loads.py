@@ -11,7 +11,7 @@ from wardhouse.extracts.helpdesk import accepted, extract_rejects, page_items
 from wardhouse.extracts.ledger import extract_ledger
 from wardhouse.extracts.visits import labelled, site_visits, with_patient, with_performer
 from wardhouse.functions.codes import decode
-from wardhouse.operators.increments import reduce_repeats
+from wardhouse.operators.increments import drop_outranked, reduce_repeats
 from wardhouse.operators.merge import collapse_runs, keep_first
 from wardhouse.plans.sites import replaced_sites
 from wardhouse.session import side_by_side
@@ -36,6 +36,7 @@ STREAMED_TICKETS = replace(
     name="chamados_streamed",
     schema=columns(*TICKETS.schema, run_no=CODE, fetch_id=ID, item_pos=CODE),
     partition_by="pmod(xxhash64(left(idchamado, length(idchamado) - 4)), 256)",
+    arrives_grouped=True,
 )
 
 
@@ -94,6 +95,7 @@ def stream_ledger_upserts(
 
 def _current_versions(tickets: DataFrame) -> DataFrame:
     order = [-F.col("run_no"), "fetch_id", "item_pos"]
+    tickets = drop_outranked(tickets, TICKETS.keys, order, ["run_no", "fetch_id"], "item_pos")
     return reduce_repeats(tickets, TICKETS.keys, lambda rows: keep_first(rows, TICKETS.keys, order))
 
 

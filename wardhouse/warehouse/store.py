@@ -62,7 +62,8 @@ class TableSpec:
 
     `keys` are unique, if there are any. `update` lists the columns that a stored row takes from a
     newer row with its key. `partition_by` is a SQL expression that gives a non-null integer.
-    `published_with` names the table whose version files it shares.
+    `published_with` names the table whose version files it shares. With `arrives_grouped`, rows of
+    one partition tend to come together, so a load checks whether it has to regroup them at all.
     """
 
     name: str
@@ -71,6 +72,7 @@ class TableSpec:
     update: tuple[str, ...] = ()
     partition_by: str | None = None
     published_with: str | None = None
+    arrives_grouped: bool = False
 
     def partition(self) -> Column:
         """The number of the partition that a row belongs in."""
@@ -167,7 +169,7 @@ class Table:
             rows.write.parquet(f"{folder}/part={WHOLE_TABLE}")
         else:
             rows = rows.withColumn("part", self.spec.partition())
-            rows = _grouped_for_writing(rows, self.spec.keys, into)
+            rows = _grouped_for_writing(rows, self.spec, into)
             rows.write.partitionBy("part").parquet(folder)
         written = [name for name in Folder(self.spark, folder).names() if name.startswith("part=")]
         self._staged.update(f"{batch}/{name}" for name in written)
@@ -228,22 +230,31 @@ def _changed(latest: Partitions, change: Change) -> Partitions:
 
 
 def _grouped_for_writing(
-    rows: DataFrame, keys: tuple[str, ...], into: Collection[int] | None
+    rows: DataFrame, spec: TableSpec, into: Collection[int] | None
 ) -> DataFrame:
     """Bring each partition's rows together, so that it gets a few full files and not many scraps.
 
     A small load writes one file per partition. In a large one every partition has several
     writers, and rebalancing splits those of a very large partition further. That shuffle is spared
-    if the rows go `into` so few partitions that every task can write a file for each.
+    if the rows go `into` so few partitions that every task can write a file for each, or if they
+    turn out to have arrived so well grouped that a task holds no more partitions than that.
     """
     if is_small(rows):
         return on_all_cores(rows, "part")
     if into is not None and len(into) <= MAX_FILES_PER_TASK:
         return rows
-    writer = F.pmod(F.xxhash64(*(keys or rows.columns)), F.lit(WRITERS_PER_PARTITION))
+    if spec.arrives_grouped and _files_per_task(rows) <= MAX_FILES_PER_TASK:
+        return rows
+    writer = F.pmod(F.xxhash64(*(spec.keys or rows.columns)), F.lit(WRITERS_PER_PARTITION))
     return rows.withColumn("_writer", writer).hint("rebalance", "part", "_writer").drop("_writer")
 
 
+def _files_per_task(rows: DataFrame) -> float:
+    """How many files a task would write on average, with the rows as they lie."""
+    files = rows.select(F.spark_partition_id().alias("task"), "part").distinct()
+    return files.groupBy("task").count().agg(F.avg("count")).first()[0] or 0
+
+
 def _version_file(number: int) -> str:
     return f"{number:010d}.json"
 
